@@ -194,8 +194,10 @@ def enrich_book(book: DataFrame, scope: str = "stock", block_width: int = DEFAUL
             "vol2": F.sqrt(F.sum(F.col("log_return2") * F.col("log_return2")).over(bucket)),
         }
     )
+    snapshot_cols = ["stock_id", "time_id", "seconds_in_bucket", "seq"]
     return r.select(
-        *book.columns,
+        *snapshot_cols,
+        *[c for c in book.columns if c not in snapshot_cols],
         "wap1",
         "wap2",
         "log_return1",
@@ -247,13 +249,16 @@ def bucket_mean(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy(*KEYS).agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols])
 
 
-def rank_by_stock_and_time(df: DataFrame, tiebreak: list[str] | None = None, name: str = "pos") -> DataFrame:
+def rank_by_stock_and_time(
+    df: DataFrame, tiebreak: list[str] | None = None, name: str = "pos", with_total: str | None = None
+) -> DataFrame:
     """Adds ``name``: the 1-based rank of each row ordered by ``stock_id``, ``time_id``, then ``tiebreak``.
 
     A global rank needs every earlier row's count. Rows are ranked inside
     blocks of (stock, time_id range), which spreads the work over many tasks,
     and one small ordered window over the table of block sizes (one row per
-    stock and block) gives each block its offset.
+    stock and block) gives each block its offset. ``with_total`` names an
+    optional column holding the total row count, taken from the same table.
     """
     order = ["time_id", *(tiebreak or [])]
     blk = F.floor(F.col("time_id") / F.lit(DEFAULT_BLOCK_WIDTH)).cast("long")
@@ -261,7 +266,10 @@ def rank_by_stock_and_time(df: DataFrame, tiebreak: list[str] | None = None, nam
     f = f.withColumn("_rank_in_block", F.row_number().over(Window.partitionBy("stock_id", "_blk").orderBy(*order)))
     sizes = f.groupBy("stock_id", "_blk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("stock_id", "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("stock_id", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    extra = [F.sum("_n").over(Window.partitionBy()).alias(with_total)] if with_total else []
+    offsets = sizes.select(
+        "stock_id", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"), *extra
+    )
     out = f.join(offsets, ["stock_id", "_blk"], "inner")
     out = out.withColumn(name, (F.col("_offset") + F.col("_rank_in_block")).cast("long"))
     return out.drop("_blk", "_rank_in_block", "_offset")
