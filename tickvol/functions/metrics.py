@@ -21,16 +21,19 @@ def _pair(y: str, p: str) -> tuple[Column, Column]:
     return F.when(both, F.col(y)), F.when(both, F.col(p))
 
 
-def rmspe(y: str = "target", p: str = "prediction") -> Column:
+def rmspe(y: str = "target", p: str = "prediction", weight: str | None = None) -> Column:
     """``sqrt(mean(((p - y) / y)^2))`` as a fraction.
 
     A term with ``y = 0`` and ``p = 0`` is skipped; any ``y = 0`` with
     ``p != 0`` makes the score positive infinity; NULL when no term remains.
+    With ``weight`` each row counts as that many identical rows.
     """
     yy, pp = _pair(y, p)
     term = F.when(yy != 0, F.pow((pp - yy) / yy, 2))
-    blow_up = F.count_if((yy == 0) & (pp != 0)) > 0
-    return F.when(blow_up, F.lit(INF)).otherwise(F.sqrt(F.avg(term)))
+    w = F.col(weight) if weight else F.lit(1.0)
+    blow_up = F.count_if((yy == 0) & (pp != 0) & (w > 0)) > 0
+    mean = F.sum(w * term) / F.sum(F.when(term.isNotNull(), w))
+    return F.when(blow_up, F.lit(INF)).otherwise(F.sqrt(mean))
 
 
 def mae(y: str = "target", p: str = "prediction") -> Column:

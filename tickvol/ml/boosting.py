@@ -34,7 +34,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.ml.rows import WEIGHT, collapse_rows
+from tickvol.ml.rows import WEIGHT
 from tickvol.schemas import FEATURE_COLUMNS
 
 
@@ -105,9 +105,9 @@ def gbt_estimator(params: BoostingParams, rounds: int, total_weight: float, labe
 def fit_rounds(
     train: DataFrame, params: BoostingParams, rounds: int, label: str = "target", features: list[str] | None = None
 ) -> PipelineModel:
-    """Fits exactly ``rounds`` trees on (possibly repeated) training rows."""
+    """Fits exactly ``rounds`` trees on weighted rows (see :func:`tickvol.ml.rows.collapse_rows`)."""
     features = features or FEATURE_COLUMNS
-    collapsed = _assembler(features).transform(collapse_rows(train, label, features)).persist()
+    collapsed = _assembler(features).transform(train).persist()
     try:
         total = collapsed.agg(F.sum(WEIGHT)).first()[0] or 0.0
         model = gbt_estimator(params, rounds, total, label).fit(collapsed)
@@ -121,14 +121,14 @@ def validation_curves(
 ) -> list[tuple[int, float, float]]:
     """Per round ``(round, rmse, rmspe)`` of the model truncated to its first ``round`` trees.
 
-    RMSE is the weighted loss over the collapsed rows. RMSPE is the same loss
+    ``valid`` holds weighted rows. RMSE is the weighted loss over the collapsed rows. RMSPE is the same loss
     with weights ``copies / y^2`` over rows with ``y != 0``, rescaled to a mean
     over those rows; any row with ``y = 0`` and a non-zero prediction at a
     round makes that round's RMSPE infinite.
     """
     features = features or FEATURE_COLUMNS
     gbt: GBTRegressionModel = model.stages[-1]
-    rows = _assembler(features).transform(collapse_rows(valid, label, features)).persist()
+    rows = _assembler(features).transform(valid).persist()
     try:
         n_rounds = gbt.getNumTrees
         mse = gbt.evaluateEachIteration(rows, "squared")
@@ -199,9 +199,12 @@ def fit_early_stopping(
     features: list[str] | None = None,
     first_rounds: int | None = None,
 ) -> BoostingFit:
-    """Fits with early stopping on ``valid`` (default: the training rows themselves)."""
+    """Fits weighted rows with early stopping on ``valid`` (default: the training rows themselves).
+
+    The first fit has ``patience + 1`` rounds, the fewest that can reveal a stop.
+    """
     valid = train if valid is None else valid
-    rounds = min(params.max_rounds, first_rounds or max(2 * patience, 32))
+    rounds = min(params.max_rounds, first_rounds or patience + 1)
     while True:
         model = fit_rounds(train, params, rounds, label, features)
         curves = validation_curves(model, valid, label, features)

@@ -67,3 +67,11 @@ def local_session(app_name: str = "tickvol", cores: str = "*", shuffle_partition
     spark.sparkContext.setLogLevel("ERROR")
     shared_dir(spark)
     return spark
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, through Hadoop's FileSystem so any shared store works."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))
