@@ -308,3 +308,72 @@ MODEL_ROUNDTRIP_SQL = f"""WITH {_TRAINING}, {_TAIL}, {_COMPLEMENT}, {_ols('trn')
 tf AS (SELECT * FROM ({TEST_FEATURES_SQL}))
 SELECT tf.row_id, w_vol * tf.vol + w_vol2 * tf.vol2 + intercept AS before,
        w_vol * tf.vol + w_vol2 * tf.vol2 + intercept AS after FROM tf, coef"""
+
+
+_BOOK_COLUMNS = [
+    ("stock_id", "int"), ("time_id", "int"), ("seconds_in_bucket", "int"),
+    ("bid_price1", "double"), ("ask_price1", "double"), ("bid_price2", "double"), ("ask_price2", "double"),
+    ("bid_size1", "int"), ("ask_size1", "int"), ("bid_size2", "int"), ("ask_size2", "int"), ("seq", "bigint"),
+]
+_TRADE_COLUMNS = [
+    ("stock_id", "int"), ("time_id", "int"), ("seconds_in_bucket", "int"),
+    ("price", "double"), ("size", "int"), ("order_count", "int"),
+]
+
+
+def _present_sql(c: str, kind: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if kind == "double" else c
+
+
+def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    """One row per column: min, max, missing, infinite and fractional counts, integer typing."""
+    parts = []
+    for c, kind in columns:
+        v = f"CAST({_present_sql(c, kind)} AS DOUBLE)"
+        frac = f"COUNT(CASE WHEN {v} <> FLOOR({v}) OR ABS({v}) = 'inf'::DOUBLE THEN 1 END)" if kind == "double" else "0"
+        parts.append(
+            f"SELECT '{c}' AS \"column\", {'FALSE' if kind == 'double' else 'TRUE'} AS int_typed, MIN({v}) AS min, MAX({v}) AS max, "
+            f"COUNT(*) - COUNT({v}) AS n_missing, COUNT(CASE WHEN ABS({v}) = 'inf'::DOUBLE THEN 1 END) AS n_infinite, "
+            f"{frac} AS n_fractional FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _narrow_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    lo = "CASE WHEN n_missing > 0 THEN min - 1 ELSE min END"
+    return f"""WITH p AS ({_profile_sql(table, columns)}),
+q AS (SELECT *, int_typed OR n_fractional = 0 AS integral, {lo} AS lo FROM p)
+SELECT "column", n_missing > 0 AS flagged, n_missing AS n_filled,
+       CASE WHEN NOT integral THEN 'FLOAT'
+            WHEN lo IS NULL OR (lo >= -128 AND max <= 127) THEN 'TINYINT'
+            WHEN lo >= -32768 AND max <= 32767 THEN 'SMALLINT'
+            WHEN lo >= -2147483648 AND max <= 2147483647 THEN 'INT'
+            WHEN lo >= -9223372036854775808 AND max <= 9223372036854775807 THEN 'BIGINT'
+            ELSE 'FLOAT' END AS spark_type
+FROM q"""
+
+
+# Min, max and missing or non-finite values of every snapshot column.
+PROFILE_COLUMNS_SQL = f"""WITH p AS ({_profile_sql('book_train', _BOOK_COLUMNS)})
+SELECT "column", min, max, n_missing, n_missing + n_infinite > 0 AS nonfinite FROM p"""
+
+# Whole-number columns of the book and trade tables.
+DETECT_INTEGRAL_SQL = f"""WITH p AS (
+  SELECT 'book_train' AS "table", * FROM ({_profile_sql('book_train', _BOOK_COLUMNS)})
+  UNION ALL SELECT 'trade_train', * FROM ({_profile_sql('trade_train', _TRADE_COLUMNS)}))
+SELECT "table", "column", int_typed OR n_fractional = 0 AS integral FROM p"""
+
+# Narrow types of the book and trade columns after the sentinel fill.
+NARROW_TYPES_SQL = f"""SELECT 'book_train' AS "table", "column", spark_type, flagged FROM ({_narrow_sql('book_train', _BOOK_COLUMNS)})
+UNION ALL SELECT 'trade_train', "column", spark_type, flagged FROM ({_narrow_sql('trade_train', _TRADE_COLUMNS)})"""
+
+# The per-column compaction plan of the trade table.
+COMPACT_TABLE_SQL = f"SELECT \"column\", spark_type, flagged, n_filled FROM ({_narrow_sql('trade_train', _TRADE_COLUMNS)})"
+
+# The trade table with missing values replaced by the column minimum minus one.
+SENTINEL_FILL_SQL = "WITH m AS (SELECT " + ", ".join(
+    f"MIN({_present_sql(c, k)}) AS m_{c}" for c, k in _TRADE_COLUMNS
+) + " FROM trade_train)\nSELECT " + ", ".join(
+    f"CASE WHEN {_present_sql(c, k)} IS NULL THEN CAST(m_{c} - 1 AS {'DOUBLE' if k == 'double' else 'INTEGER'}) ELSE {c} END AS {c}"
+    for c, k in _TRADE_COLUMNS
+) + "\nFROM trade_train, m"
