@@ -42,7 +42,7 @@ r AS (
   FROM l WINDOW s AS (PARTITION BY {partition} ORDER BY time_id, seconds_in_bucket, seq))"""
 
 
-def _features(table: str = "book_train", partition: str = "stock_id") -> str:
+def features_cte(table: str = "book_train", partition: str = "stock_id") -> str:
     return f"""{_returns(table, partition)},
 f AS (
   SELECT time_id, stock_id,
@@ -56,7 +56,7 @@ _LABELS = """lab AS (
   FROM targets WHERE target IS NOT NULL AND NOT isnan(target) GROUP BY stock_id, time_id),
 tc AS (SELECT stock_id, time_id, COUNT(*) AS n_trades FROM trade_train GROUP BY stock_id, time_id)"""
 
-_TRAINING = f"""{_features()},
+TRAINING_CTE = f"""{features_cte()},
 {_LABELS},
 tb AS (
   SELECT f.time_id, f.stock_id, f.vol, f.vol2, f.row_id, lab.target, tc.n_trades
@@ -73,7 +73,7 @@ def _unit(purpose: str, key: str, split: str | None = None) -> str:
     return f"(('0x' || substr(md5(concat_ws(':', {', '.join(parts)})), 1, 8))::BIGINT / 4294967296.0)"
 
 
-def _metrics(y: str = "target", p: str = "prediction") -> dict[str, str]:
+def metric_sql(y: str = "target", p: str = "prediction") -> dict[str, str]:
     term = f"CASE WHEN {y} <> 0 THEN POW(({p} - {y}) / {y}, 2) END"
     ss_res = f"SUM(POW({y} - {p}, 2))"
     ss_tot = f"(VAR_POP({y}) * COUNT({y}))"
@@ -89,8 +89,8 @@ def _metrics(y: str = "target", p: str = "prediction") -> dict[str, str]:
 
 
 def _naive(metric: str) -> str:
-    return f"""WITH {_TRAINING}
-SELECT stock_id, {_metrics('target', 'vol')[metric]} AS {metric} FROM t GROUP BY stock_id"""
+    return f"""WITH {TRAINING_CTE}
+SELECT stock_id, {metric_sql('target', 'vol')[metric]} AS {metric} FROM t GROUP BY stock_id"""
 
 
 def _ols(rows: str, weight: str | None = None) -> str:
@@ -120,13 +120,13 @@ _TAIL = """ts AS (
 _COMPLEMENT = """trn AS (SELECT * FROM ts WHERE NOT is_validation)"""
 
 # Realized volatility per bucket, returns crossing bucket boundaries per stock.
-BOOK_FEATURES_SQL = f"WITH {_features()} SELECT * FROM f"
+BOOK_FEATURES_SQL = f"WITH {features_cte()} SELECT * FROM f"
 
 # Realized volatility per bucket, returns starting afresh in every bucket.
-BOOK_FEATURES_BUCKET_SCOPE_SQL = f"WITH {_features('book_train', 'stock_id, time_id')} SELECT * FROM f"
+BOOK_FEATURES_BUCKET_SCOPE_SQL = f"WITH {features_cte('book_train', 'stock_id, time_id')} SELECT * FROM f"
 
 # Realized volatility of the test book, by the same rules.
-TEST_FEATURES_SQL = f"WITH {_features('book_test')} SELECT * FROM f"
+TEST_FEATURES_SQL = f"WITH {features_cte('book_test')} SELECT * FROM f"
 
 # The snapshot table as declared, NaN prices as NULL.
 SCAN_BOOK_SQL = f"""WITH {_clean('book_train')}
@@ -149,20 +149,20 @@ LOG_RETURN_BUCKET_SCOPE_SQL = f"""WITH {_returns('book_train', 'stock_id, time_i
 SELECT stock_id, time_id, seconds_in_bucket, seq, log_return1, log_return2 FROM r"""
 
 # Realized volatility from per-snapshot returns.
-REALIZED_VOLATILITY_SQL = f"WITH {_features()} SELECT stock_id, time_id, vol, vol2 FROM f"
+REALIZED_VOLATILITY_SQL = f"WITH {features_cte()} SELECT stock_id, time_id, vol, vol2 FROM f"
 
 # Every snapshot with WAPs, returns and its bucket's volatilities.
-ENRICH_BOOK_SQL = f"""WITH {_features()}
+ENRICH_BOOK_SQL = f"""WITH {features_cte()}
 SELECT r.stock_id, r.time_id, seconds_in_bucket, seq, bid_price1, ask_price1, bid_price2, ask_price2,
        bid_size1, ask_size1, bid_size2, ask_size2, wap1, wap2, log_return1, log_return2, f.vol, f.vol2
 FROM r JOIN f USING (stock_id, time_id)"""
 
 # Every snapshot with its own bucket's volatilities.
-ATTACH_VOLATILITY_SQL = f"""WITH {_features()}
+ATTACH_VOLATILITY_SQL = f"""WITH {features_cte()}
 SELECT r.stock_id, r.time_id, seconds_in_bucket, seq, f.vol, f.vol2 FROM r JOIN f USING (stock_id, time_id)"""
 
 # Keys and volatilities of every enriched snapshot.
-PROJECT_COLUMNS_SQL = f"""WITH {_features()}
+PROJECT_COLUMNS_SQL = f"""WITH {features_cte()}
 SELECT r.time_id, r.stock_id, f.vol, f.vol2 FROM r JOIN f USING (stock_id, time_id)"""
 
 # Every NULL or NaN in the snapshot table replaced by 0.
@@ -177,10 +177,10 @@ FILL_MISSING_SQL = """SELECT COALESCE(stock_id, 0) AS stock_id, COALESCE(time_id
 FROM book_train"""
 
 # The text key of every bucket.
-ROW_ID_SQL = f"WITH {_features()} SELECT stock_id, time_id, row_id FROM f"
+ROW_ID_SQL = f"WITH {features_cte()} SELECT stock_id, time_id, row_id FROM f"
 
 # Mean of every snapshot column per bucket.
-BUCKET_MEAN_SQL = f"""WITH {_features()}
+BUCKET_MEAN_SQL = f"""WITH {features_cte()}
 SELECT r.stock_id, r.time_id, AVG(bid_price1) AS bid_price1, AVG(ask_price1) AS ask_price1,
        AVG(bid_price2) AS bid_price2, AVG(ask_price2) AS ask_price2,
        AVG(CAST(bid_size1 AS DOUBLE)) AS bid_size1, AVG(CAST(ask_size1 AS DOUBLE)) AS ask_size1,
@@ -189,7 +189,7 @@ SELECT r.stock_id, r.time_id, AVG(bid_price1) AS bid_price1, AVG(ask_price1) AS
 FROM r JOIN f USING (stock_id, time_id) GROUP BY r.stock_id, r.time_id"""
 
 # Feature rows numbered by stock then bucket.
-ORDER_FEATURES_SQL = f"""WITH {_features()}
+ORDER_FEATURES_SQL = f"""WITH {features_cte()}
 SELECT ROW_NUMBER() OVER (ORDER BY stock_id, time_id) AS pos, time_id, stock_id, vol, vol2, row_id FROM f"""
 
 # Per-stock feed quality.
@@ -200,13 +200,13 @@ SELECT stock_id, COUNT(*) AS rows, COUNT(DISTINCT seq) AS snapshots, COUNT(*) -
 FROM w GROUP BY stock_id"""
 
 # One row per labelled trade with its bucket's features.
-TRAINING_TABLE_SQL = f"WITH {_TRAINING} SELECT * FROM t"
+TRAINING_TABLE_SQL = f"WITH {TRAINING_CTE} SELECT * FROM t"
 
 # The stored features joined to labelled trades: the same rows.
 JOIN_FEATURES_LABELS_SQL = TRAINING_TABLE_SQL
 
 # One row per labelled bucket with trades.
-TRAINING_TABLE_BUCKET_GRAIN_SQL = f"WITH {_TRAINING} SELECT * FROM tb"
+TRAINING_TABLE_BUCKET_GRAIN_SQL = f"WITH {TRAINING_CTE} SELECT * FROM tb"
 
 # Every trade of a labelled bucket with its label.
 LABEL_TRADES_SQL = f"""WITH {_LABELS}
@@ -234,33 +234,33 @@ SELECT COUNT(CASE WHEN b THEN 1 END) AS book_buckets, COUNT(CASE WHEN t THEN 1 E
 FROM a"""
 
 # Shuffled 70/30 holdout of the training rows.
-HOLDOUT_SPLIT_SQL = f"""WITH {_TRAINING}
+HOLDOUT_SPLIT_SQL = f"""WITH {TRAINING_CTE}
 SELECT stock_id, time_id, dup, {_unit('holdout', 'stock_id, time_id, dup')} < 0.3 AS is_test FROM t"""
 
 # Five independent shuffled 80/20 splits.
-SHUFFLE_SPLIT_SQL = f"""WITH {_TRAINING},
+SHUFFLE_SPLIT_SQL = f"""WITH {TRAINING_CTE},
 s AS (SELECT t.*, CAST(unnest(generate_series(0, 4)) AS INT) AS split_id FROM t)
 SELECT stock_id, time_id, dup, split_id, {_unit('shuffle', 'stock_id, time_id, dup', 'split_id')} < 0.2 AS is_test FROM s"""
 
 # Five shuffled disjoint folds.
-KFOLD_SPLIT_SQL = f"""WITH {_TRAINING}
+KFOLD_SPLIT_SQL = f"""WITH {TRAINING_CTE}
 SELECT stock_id, time_id, dup, CAST(LEAST(FLOOR({_unit('kfold', 'stock_id, time_id, dup')} * 5), 4) AS INT) AS fold FROM t"""
 
 # Roles of fold 0.
-SELECT_FOLD_SQL = f"""WITH {_TRAINING}
+SELECT_FOLD_SQL = f"""WITH {TRAINING_CTE}
 SELECT stock_id, time_id, dup,
        CASE WHEN LEAST(FLOOR({_unit('kfold', 'stock_id, time_id, dup')} * 5), 4) = 0 THEN 'test' ELSE 'train' END AS role
 FROM t"""
 
 # Validation on the last 30% of rows by stock then bucket.
-TAIL_SPLIT_SQL = f"WITH {_TRAINING}, {_TAIL} SELECT stock_id, time_id, dup, is_validation FROM ts"
+TAIL_SPLIT_SQL = f"WITH {TRAINING_CTE}, {_TAIL} SELECT stock_id, time_id, dup, is_validation FROM ts"
 
 # Shuffled 70/30 holdout of labelled buckets.
-BUCKET_HOLDOUT_SPLIT_SQL = f"""WITH {_TRAINING}
+BUCKET_HOLDOUT_SPLIT_SQL = f"""WITH {TRAINING_CTE}
 SELECT stock_id, time_id, {_unit('holdout', 'stock_id, time_id')} < 0.3 AS is_test FROM tb"""
 
 # Feature list and label of every training row.
-ASSEMBLE_FEATURES_SQL = f"""WITH {_TRAINING}
+ASSEMBLE_FEATURES_SQL = f"""WITH {TRAINING_CTE}
 SELECT stock_id, time_id, dup, [vol, vol2] AS features, target AS label FROM t"""
 
 # The naive forecast p = vol scored per stock.
@@ -271,40 +271,40 @@ R2_EPSILON_SQL = _naive("r2_epsilon")
 MAPE_SQL = _naive("mape")
 
 # The naive forecast scored by RMSPE per stock and overall.
-NAIVE_VOL_BASELINE_SQL = f"""WITH {_TRAINING}
-SELECT stock_id, {_metrics('target', 'vol')['rows']} AS rows, {_metrics('target', 'vol')['rmspe']} AS rmspe
+NAIVE_VOL_BASELINE_SQL = f"""WITH {TRAINING_CTE}
+SELECT stock_id, {metric_sql('target', 'vol')['rows']} AS rows, {metric_sql('target', 'vol')['rmspe']} AS rmspe
 FROM t GROUP BY ROLLUP (stock_id)"""
 
 # Every metric of the naive forecast per stock and overall.
-REGRESSION_REPORT_SQL = f"""WITH {_TRAINING}
-SELECT stock_id, {', '.join(f'{v} AS {k}' for k, v in _metrics('target', 'vol').items())}
+REGRESSION_REPORT_SQL = f"""WITH {TRAINING_CTE}
+SELECT stock_id, {', '.join(f'{v} AS {k}' for k, v in metric_sql('target', 'vol').items())}
 FROM t GROUP BY ROLLUP (stock_id)"""
 
 # Least squares over all training rows.
-LINEAR_FIT_SQL = f"WITH {_TRAINING}, {_ols('t')} SELECT w_vol, w_vol2, intercept, rows FROM coef"
+LINEAR_FIT_SQL = f"WITH {TRAINING_CTE}, {_ols('t')} SELECT w_vol, w_vol2, intercept, rows FROM coef"
 
 # Least squares at bucket grain weighted by trade counts.
-WEIGHTED_LINEAR_FIT_SQL = f"WITH {_TRAINING}, {_ols('tb', 'n_trades')} SELECT w_vol, w_vol2, intercept, rows FROM coef"
+WEIGHTED_LINEAR_FIT_SQL = f"WITH {TRAINING_CTE}, {_ols('tb', 'n_trades')} SELECT w_vol, w_vol2, intercept, rows FROM coef"
 
 # Least-squares prediction of every training row.
-PREDICT_SQL = f"""WITH {_TRAINING}, {_ols('t')}
+PREDICT_SQL = f"""WITH {TRAINING_CTE}, {_ols('t')}
 SELECT stock_id, time_id, dup, w_vol * vol + w_vol2 * vol2 + intercept AS prediction FROM t, coef"""
 
 # Linear baseline fitted on the first 70% of rows, scored on both parts.
-LINEAR_JOB_SQL = f"""WITH {_TRAINING}, {_TAIL}, {_COMPLEMENT}, {_ols('trn')},
+LINEAR_JOB_SQL = f"""WITH {TRAINING_CTE}, {_TAIL}, {_COMPLEMENT}, {_ols('trn')},
 p AS (SELECT CASE WHEN is_validation THEN 'validation' ELSE 'train' END AS part, target,
              w_vol * vol + w_vol2 * vol2 + intercept AS prediction FROM ts, coef)
-SELECT part, COUNT(*) AS rows, {_metrics()['mae']} AS mae, {_metrics()['mse']} AS mse,
-       {_metrics()['mape']} AS mape, {_metrics()['r2_epsilon']} AS r2
+SELECT part, COUNT(*) AS rows, {metric_sql()['mae']} AS mae, {metric_sql()['mse']} AS mse,
+       {metric_sql()['mape']} AS mape, {metric_sql()['r2_epsilon']} AS r2
 FROM p GROUP BY part"""
 
 # Test buckets scored with the linear baseline.
-SCORE_BOOK_LINEAR_SQL = f"""WITH {_TRAINING}, {_TAIL}, {_COMPLEMENT}, {_ols('trn')},
+SCORE_BOOK_LINEAR_SQL = f"""WITH {TRAINING_CTE}, {_TAIL}, {_COMPLEMENT}, {_ols('trn')},
 tf AS (SELECT * FROM ({TEST_FEATURES_SQL}))
 SELECT tf.row_id, w_vol * tf.vol + w_vol2 * tf.vol2 + intercept AS target FROM tf, coef"""
 
 # The linear baseline's test predictions before and after a save and load.
-MODEL_ROUNDTRIP_SQL = f"""WITH {_TRAINING}, {_TAIL}, {_COMPLEMENT}, {_ols('trn')},
+MODEL_ROUNDTRIP_SQL = f"""WITH {TRAINING_CTE}, {_TAIL}, {_COMPLEMENT}, {_ols('trn')},
 tf AS (SELECT * FROM ({TEST_FEATURES_SQL}))
 SELECT tf.row_id, w_vol * tf.vol + w_vol2 * tf.vol2 + intercept AS before,
        w_vol * tf.vol + w_vol2 * tf.vol2 + intercept AS after FROM tf, coef"""
