@@ -111,7 +111,7 @@ def previous_bucket(buckets: DataFrame, cols: list[str], block_width: int = DEFA
     return out.drop("_blk", "_blk_first", "_carry", *[f"_in_prev_{c}" for c in cols])
 
 
-def _return_between(current: str, previous: str) -> Column:
+def return_between(current: str, previous: str) -> Column:
     """A return of 0 whenever either log price is undefined."""
     return F.coalesce(F.col(current) - F.col(previous), F.lit(0.0))
 
@@ -126,7 +126,7 @@ def linked_summaries(
     if scope == "bucket":
         return s.withColumns({f"entry_r{k}": F.lit(0.0) for k in LEVELS})
     s = previous_bucket(s, [f"last_lw{k}" for k in LEVELS], block_width)
-    return s.withColumns({f"entry_r{k}": _return_between(f"first_lw{k}", f"prev_last_lw{k}") for k in LEVELS})
+    return s.withColumns({f"entry_r{k}": return_between(f"first_lw{k}", f"prev_last_lw{k}") for k in LEVELS})
 
 
 def volatility_from_summaries(linked: DataFrame) -> DataFrame:
