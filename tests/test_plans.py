@@ -24,9 +24,16 @@ def test_features_plan_is_jvm_only(ds):
         assert python_node not in plan
 
 
-def test_snapshot_window_is_per_bucket(ds):
+def test_link_does_not_rescan_the_book(ds):
+    """The bucket summaries are materialized once; linking them reads no snapshot file."""
     plan = _plan(B.book_features(ds.book_train()))
+    assert "FileScan" not in plan
+
+
+def test_snapshot_window_is_per_bucket(ds):
+    plan = _plan(B.bucket_summaries(ds.book_train()))
     assert "hashpartitioning(stock_id#" in plan
+    assert "SortAggregate" not in plan
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows
     per_bucket = [w for w in windows if "lag(lw1" in w]

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvol.functions.prices import log_price, row_id, wap_level
+from tickvol.session import shared_dir
 
 KEYS = ["stock_id", "time_id"]
 ORDER_IN_BUCKET = ["seconds_in_bucket", "seq"]
@@ -55,7 +56,12 @@ def with_inner_returns(book: DataFrame) -> DataFrame:
     w = _bucket_window()
     df = with_wap(book).withColumns({f"lw{k}": log_price(f"wap{k}") for k in LEVELS})
     df = df.withColumns({f"inner_r{k}": F.col(f"lw{k}") - F.lag(f"lw{k}").over(w) for k in LEVELS})
-    return df.withColumn("_first_in_bucket", F.row_number().over(w) == 1)
+    return df.withColumns(
+        {
+            "_first_in_bucket": F.row_number().over(w) == 1,
+            "_last_in_bucket": F.lead("seq").over(w).isNull(),
+        }
+    )
 
 
 def bucket_summaries(book: DataFrame) -> DataFrame:
@@ -67,14 +73,15 @@ def bucket_summaries(book: DataFrame) -> DataFrame:
     buckets needs, and they are also the state kept by the streaming job.
     """
     df = with_inner_returns(book)
-    order = F.struct(*ORDER_IN_BUCKET)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for k in LEVELS:
         r = F.coalesce(F.col(f"inner_r{k}"), F.lit(0.0))
+        # Exactly one row of a bucket is first and one is last, so max() just picks its value;
+        # plain double aggregates keep the hash aggregate (no sort-based min_by on structs).
         aggs += [
             F.sum(r * r).alias(f"ss{k}"),
-            F.min_by(F.col(f"lw{k}"), order).alias(f"first_lw{k}"),
-            F.max_by(F.col(f"lw{k}"), order).alias(f"last_lw{k}"),
+            F.max(F.when(F.col("_first_in_bucket"), F.col(f"lw{k}"))).alias(f"first_lw{k}"),
+            F.max(F.when(F.col("_last_in_bucket"), F.col(f"lw{k}"))).alias(f"last_lw{k}"),
         ]
     return df.groupBy(*KEYS).agg(*aggs)
 
@@ -93,12 +100,10 @@ def previous_bucket(buckets: DataFrame, cols: list[str], block_width: int = DEFA
     blk = F.floor(F.col("time_id") / F.lit(block_width)).cast("long")
     w_in = Window.partitionBy("stock_id", "_blk").orderBy("time_id")
     b = buckets.withColumn("_blk", blk)
-    b = b.withColumns({f"_in_prev_{c}": F.lag(c).over(w_in) for c in cols}).withColumn(
-        "_blk_first", F.row_number().over(w_in) == 1
-    )
-    ends = b.groupBy("stock_id", "_blk").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("time_id")).alias("_end")
+    b = b.withColumns({f"_in_prev_{c}": F.lag(c).over(w_in) for c in cols}).withColumns(
+        {"_blk_first": F.row_number().over(w_in) == 1, "_blk_last": F.lead("time_id").over(w_in).isNull()}
     )
+    ends = b.where(F.col("_blk_last")).select("stock_id", "_blk", F.struct(*[F.col(c) for c in cols]).alias("_end"))
     w_blk = Window.partitionBy("stock_id").orderBy("_blk")
     carry = ends.select("stock_id", "_blk", F.lag("_end").over(w_blk).alias("_carry"))
     out = b.join(carry, ["stock_id", "_blk"], "left")
@@ -108,7 +113,7 @@ def previous_bucket(buckets: DataFrame, cols: list[str], block_width: int = DEFA
             for c in cols
         }
     )
-    return out.drop("_blk", "_blk_first", "_carry", *[f"_in_prev_{c}" for c in cols])
+    return out.drop("_blk", "_blk_first", "_blk_last", "_carry", *[f"_in_prev_{c}" for c in cols])
 
 
 def return_between(current: str, previous: str) -> Column:
@@ -117,14 +122,24 @@ def return_between(current: str, previous: str) -> Column:
 
 
 def linked_summaries(
-    book: DataFrame, scope: str = "stock", block_width: int = DEFAULT_BLOCK_WIDTH
+    book: DataFrame, scope: str = "stock", block_width: int = DEFAULT_BLOCK_WIDTH, materialize: bool = True
 ) -> DataFrame:
-    """Bucket summaries plus ``entry_r{k}``, the return into the bucket's first snapshot."""
+    """Bucket summaries plus ``entry_r{k}``, the return into the bucket's first snapshot.
+
+    The link reads the summaries twice (the buckets themselves and the block
+    endings that carry values across blocks). With ``materialize`` the
+    summaries are computed once and written with a reliable ``checkpoint()``
+    to the shared checkpoint folder, so the snapshot table is scanned and
+    shuffled once; without it both branches recompute them from the book.
+    """
     if scope not in ("stock", "bucket"):
         raise ValueError(f"scope must be 'stock' or 'bucket', not {scope!r}")
     s = bucket_summaries(book)
     if scope == "bucket":
         return s.withColumns({f"entry_r{k}": F.lit(0.0) for k in LEVELS})
+    if materialize:
+        shared_dir(book.sparkSession)
+        s = s.checkpoint(eager=True)
     s = previous_bucket(s, [f"last_lw{k}" for k in LEVELS], block_width)
     return s.withColumns({f"entry_r{k}": return_between(f"first_lw{k}", f"prev_last_lw{k}") for k in LEVELS})
 
