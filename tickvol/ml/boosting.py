@@ -1,6 +1,6 @@
 """Squared-error gradient-boosted trees with early stopping, on MLlib.
 
-Settings are given in the terms of the original jobs (learning rate, depth,
+Settings are given in the usual boosting vocabulary (learning rate, depth,
 leaves, leaf minimum, rounds) and mapped onto ``GBTRegressor``:
 
 * MLlib gives the first tree weight 1 and fits later trees to twice the
@@ -14,7 +14,7 @@ leaves, leaf minimum, rounds) and mapped onto ``GBTRegressor``:
 * L1/L2 leaf penalties have no MLlib counterpart; they are kept in the trial
   table and reported as not applied.
 
-Early stopping follows the rule of the original jobs: track validation RMSE
+Early stopping: track validation RMSE
 and RMSPE per round and stop at the first metric that has not improved for
 ``patience`` rounds, keeping that metric's best round. MLlib has no patience
 setting, so the model is fitted for a number of rounds, the validation curves

@@ -1,11 +1,11 @@
 """Cross-validation and random search for the boosted model.
 
-The search space is that of the original tuning job (two features, so a base
+The search space is the tuning job's (two features, so a base
 depth of 2). Trials are drawn by hashing ``(seed, parameter, trial_id)`` in a
 Spark DataFrame: the draw of a trial never depends on the others, so a search
 can be extended or resumed and always gives the same candidates. The sampled
 boosting mode is recorded but always replaced by plain boosting, and the
-learning rate, loss and seed are overlaid, as in the original job.
+learning rate, loss and seed are overlaid.
 
 Fits are independent Spark jobs; a small thread pool runs several at once so
 that the cluster stays busy while each one waits on its many short rounds.

@@ -1,6 +1,6 @@
 """Boosted-tree jobs: holdout training, scoring, cross-validation, k-fold and tuning.
 
-Settings follow the original jobs: squared error, learning rate 1, plain
+Settings: squared error, learning rate 1, plain
 boosting, seed 42; the holdout job uses depth 1 (two leaves), at most 2000
 rounds and a patience of 100 rounds, validating on its training rows unless
 told otherwise; cross-validation and k-fold use a patience of 20 on the
@@ -60,7 +60,7 @@ def run_train_holdout(
 ) -> HoldoutRun:
     """Shuffled holdout: fit with early stopping, save the model, score the test rows.
 
-    ``validate_on="train"`` (the default of the original job) stops on the
+    ``validate_on="train"`` (the default) stops on the
     training rows, which is optimistic; ``"test"`` stops on the test rows.
     """
     out_dir = out_dir or new_work_dir(spark, "holdout")
