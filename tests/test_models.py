@@ -1,5 +1,6 @@
 """Boosting and linear fits: hand cases, early stopping, weighting and model round trips."""
 
+import math
 import random
 
 import pytest
@@ -83,3 +84,14 @@ def test_boosted_model_round_trip(spark, tmp_path):
     a = [r["prediction"] for r in model.transform(rows).orderBy("time_id").collect()]
     b = [r["prediction"] for r in loaded.transform(rows).orderBy("time_id").collect()]
     assert a == b
+
+
+def test_rmspe_evaluator(spark):
+    from tickvol.ml.evaluation import RmspeEvaluator
+
+    rows = spark.createDataFrame(
+        [(0.002, 0.003, 3.0), (0.004, 0.003, 1.0), (0.0, 0.0, 1.0)], "target double, prediction double, w double"
+    )
+    assert RmspeEvaluator().evaluate(rows) == pytest.approx(math.sqrt((0.25 + 0.0625) / 2))
+    assert RmspeEvaluator(weightCol="w").evaluate(rows) == pytest.approx(math.sqrt((3 * 0.25 + 0.0625) / 4))
+    assert RmspeEvaluator().isLargerBetter() is False
