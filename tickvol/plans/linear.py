@@ -110,7 +110,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{out_dir}/model"
     model.write().save(path)
     other = spark.newSession()
-    loaded = PipelineModel.load(path)
+    loaded = PipelineModel.read().session(other).load(path)
     features = write_table(B.book_features(Dataset(spark, data_dir).book_test()), f"{out_dir}/test_features.parquet")
     before = model.transform(features).select("row_id", F.col("prediction").alias("before"))
     after = loaded.transform(other.read.parquet(f"{out_dir}/test_features.parquet")).select(
