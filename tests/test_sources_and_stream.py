@@ -66,7 +66,8 @@ def test_predictions_csv_round_trip(spark, ds, tmp_path):
     assert sorted(back.collect()) == sorted(preds.collect())
 
 
-def test_stream_equals_batch_with_restarts(spark, ds, tmp_path):
+@pytest.mark.parametrize("block_width", [4096, 300])
+def test_stream_equals_batch_with_restarts(spark, ds, tmp_path, block_width):
     book = ds.book_train()
     staging = str(tmp_path / "staging")
     book.repartition(6, F.xxhash64("seq")).write.parquet(staging)
@@ -78,8 +79,8 @@ def test_stream_equals_batch_with_restarts(spark, ds, tmp_path):
         for f in stage:
             target = incoming / f"{len(list(incoming.iterdir()))}-{f.name}"
             target.write_bytes(f.read_bytes())
-        BucketFeatureStream(spark, str(incoming), state, max_files_per_trigger=1).run_available()
-    got = BucketFeatureStream(spark, str(incoming), state).features()
+        BucketFeatureStream(spark, str(incoming), state, block_width=block_width, max_files_per_trigger=1).run_available()
+    got = BucketFeatureStream(spark, str(incoming), state, block_width=block_width).features()
     expected = B.book_features(book)
     a = sorted((r["stock_id"], r["time_id"], r["vol"], r["vol2"], r["row_id"]) for r in got.collect())
     b = sorted((r["stock_id"], r["time_id"], r["vol"], r["vol2"], r["row_id"]) for r in expected.collect())

@@ -13,11 +13,12 @@ Each micro-batch (``foreachBatch``) does, with batch id ``N``:
 2. recompute the summaries (sum of squared inner returns, first and last
    log-WAP; see :mod:`tickvol.operators.book`) of every bucket the batch
    touched, from all stored rows of those buckets, and store them under
-   ``summaries/batch_id=N``;
-3. link the latest summary of every bucket to its predecessor and store the
-   features of the touched buckets and of their successors under
-   ``features/batch_id=N`` (and, with a scorer, their predictions under
-   ``outputs/batch_id=N``).
+   ``summaries/batch_id=N`` (by time block), with the touched
+   ``(stock_id, block)`` pairs under ``blocks/batch_id=N``, a small index;
+3. link the latest summaries of the touched blocks and of each stock's
+   nearest non-empty blocks around them, and store the features of the
+   touched buckets and of their successors under ``features/batch_id=N``
+   (and, with a scorer, their predictions under ``outputs/batch_id=N``).
 
 The stores are append-only and versioned by batch id; reading takes the latest
 version of each key, which is an upsert by key. Structured Streaming's
@@ -32,7 +33,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickvol import schemas
@@ -103,10 +104,31 @@ class BucketFeatureStream:
         )
         stored = spark.read.parquet(self._path("snapshots")).drop("batch_id")
         bucket_rows = stored.join(touched, [*KEYS, BLOCK], "left_semi").drop(BLOCK)
-        summaries = B.bucket_summaries(bucket_rows)
-        self._write_once(summaries, f"{self._path('summaries')}/batch_id={batch_id}")
+        summaries = B.bucket_summaries(bucket_rows).withColumn(BLOCK, _block(self.block_width))
+        self._write_once(summaries, f"{self._path('summaries')}/batch_id={batch_id}", [BLOCK])
+        self._write_once(
+            touched.select("stock_id", BLOCK).distinct(), f"{self._path('blocks')}/batch_id={batch_id}"
+        )
 
-        current = latest_by_key(spark.read.parquet(self._path("summaries")), KEYS)
+        # Relink only the touched blocks and each stock's nearest non-empty block on
+        # either side: enough to give every touched bucket and its successor the
+        # right predecessor, without reading the other blocks' summaries.
+        index = spark.read.parquet(self._path("blocks")).select("stock_id", BLOCK).distinct()
+        around = Window.partitionBy("stock_id").orderBy(BLOCK)
+        index = index.select(
+            "stock_id",
+            BLOCK,
+            F.lag(BLOCK).over(around).alias("_before"),
+            F.lead(BLOCK).over(around).alias("_after"),
+        )
+        hit = index.join(touched.select("stock_id", BLOCK).distinct(), ["stock_id", BLOCK], "left_semi")
+        needed = (
+            hit.select("stock_id", F.explode(F.array(BLOCK, "_before", "_after")).alias(BLOCK))
+            .where(F.col(BLOCK).isNotNull())
+            .distinct()
+        )
+        versions = spark.read.parquet(self._path("summaries")).join(needed, ["stock_id", BLOCK], "left_semi")
+        current = latest_by_key(versions.drop(BLOCK), KEYS)
         linked = B.previous_bucket(current, ["last_lw1", "last_lw2", "time_id"], self.block_width)
         linked = linked.withColumns(
             {f"entry_r{k}": B.return_between(f"first_lw{k}", f"prev_last_lw{k}") for k in B.LEVELS}
