@@ -165,22 +165,46 @@ def book_features(book: DataFrame, scope: str = "stock", block_width: int = DEFA
     return volatility_from_summaries(linked_summaries(book, scope, block_width))
 
 
+def bucket_ends(book: DataFrame) -> DataFrame:
+    """Per bucket the log-WAP of its first and last snapshot, straight from the snapshots.
+
+    ``min_by``/``max_by`` aggregate partially on every task, so only one row
+    per bucket and task is shuffled: no window over the snapshots is needed.
+    """
+    df = with_wap(book).withColumns({f"lw{k}": log_price(f"wap{k}") for k in LEVELS})
+    order = F.struct(*ORDER_IN_BUCKET)
+    aggs = []
+    for k in LEVELS:
+        aggs += [
+            F.min_by(F.col(f"lw{k}"), order).alias(f"first_lw{k}"),
+            F.max_by(F.col(f"lw{k}"), order).alias(f"last_lw{k}"),
+        ]
+    return df.groupBy(*KEYS).agg(*aggs)
+
+
 def log_returns(book: DataFrame, scope: str = "stock", block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Every snapshot (repeats kept) with ``wap{k}``, ``log_return{k}`` and the link columns.
 
     ``log_return{k}`` is never NULL: 0 for a stock's (or with
     ``scope="bucket"`` a bucket's) first snapshot and whenever either WAP is
     NULL or not positive. The first snapshot of a bucket takes its return from
-    the linked bucket summary, joined back on the bucket key; the snapshots
-    are already partitioned by that key, so only the small summary side moves.
+    the link of the bucket ends (:func:`bucket_ends`), joined back on the
+    bucket key; the snapshots are already partitioned by that key for their
+    window, so only the small link side moves and the snapshots are shuffled
+    once.
     """
     rows = with_inner_returns(book)
+    if scope not in ("stock", "bucket"):
+        raise ValueError(f"scope must be 'stock' or 'bucket', not {scope!r}")
     if scope == "bucket":
         entry = {k: F.lit(0.0) for k in LEVELS}
         out = rows
     else:
-        link = linked_summaries(book, scope, block_width).select(
-            *KEYS, *[F.col(f"entry_r{k}") for k in LEVELS]
+        shared_dir(book.sparkSession)
+        ends = bucket_ends(book).checkpoint(eager=True)
+        ends = previous_bucket(ends, [f"last_lw{k}" for k in LEVELS], block_width)
+        link = ends.select(
+            *KEYS, *[return_between(f"first_lw{k}", f"prev_last_lw{k}").alias(f"entry_r{k}") for k in LEVELS]
         )
         out = rows.join(link, KEYS, "inner")
         entry = {k: F.col(f"entry_r{k}") for k in LEVELS}
