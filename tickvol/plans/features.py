@@ -98,9 +98,12 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every snapshot with its own bucket's two volatilities."""
-    book = Dataset(spark, data_dir).book_train()
-    out = B.attach_volatility(book, B.book_features(book))
+    """Every snapshot with its own bucket's two volatilities.
+
+    The volatility is a window sum over the bucket's rows, which are already
+    partitioned by bucket for their returns, so no join back is needed.
+    """
+    out = B.enrich_book(Dataset(spark, data_dir).book_train())
     return out.select("stock_id", "time_id", "seconds_in_bucket", "seq", "vol", "vol2")
 
 
