@@ -99,3 +99,12 @@ def test_missing_table_is_an_error(spark, tmp_path):
 def test_empty_stock_list_is_an_error():
     with pytest.raises(ValueError):
         B.union_stocks([])
+
+
+def test_shared_dir_registers_the_checkpoint_folder(spark):
+    from tickvol.session import new_work_dir, shared_dir
+
+    base = shared_dir(spark)
+    assert spark.sparkContext.getCheckpointDir()
+    assert new_work_dir(spark, "x").startswith(base)
+    assert new_work_dir(spark, "x") != new_work_dir(spark, "x")

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickvol.functions.metrics import rmspe
 from tickvol.ml.boosting import BoostingFit, BoostingParams, fit_early_stopping, fit_rounds
 from tickvol.ml.rows import WEIGHT, collapse_rows
 from tickvol.ml.tuning import FIXED, fold_table, run_folds, sample_trials, trial_params, weighted_split_rows
@@ -377,5 +376,3 @@ def oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     params = read_best_params(spark, tuned.params_path)
     return run_kfold(spark, data_dir, params, table=tuned.search.training).oof
 
-
-__all__ = ["rmspe"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tickvol import schemas
-from tickvol.sources.tables import SchemaMismatch, check_schema, normalise_nan
+from tickvol.sources.tables import check_schema, normalise_nan
 
 
 def write_predictions(preds: DataFrame, path: str, single_file: bool = False) -> None:
@@ -83,15 +83,3 @@ def read_book_by_stock(spark: SparkSession, root: str, stocks: list[str] | None
     check_schema(stored, no_stock, root)
     return normalise_nan(df.select(*[f.name for f in schemas.BOOK.fields]))
 
-
-__all__ = [
-    "SchemaMismatch",
-    "append_metrics",
-    "read_book_by_stock",
-    "read_csv",
-    "read_labels_csv",
-    "read_predictions",
-    "write_book_by_stock",
-    "write_labels_csv",
-    "write_predictions",
-]
