@@ -28,7 +28,7 @@ from tickvol.operators.scoring import cv_summary, mark_best, regression_report,
 from tickvol.plans.features import write_table
 from tickvol.plans.linear import score_with_model
 from tickvol.plans.training import build_training_table
-from tickvol.session import new_work_dir, path_exists, shared_dir
+from tickvol.session import files_fingerprint, new_work_dir, path_exists, shared_dir
 from tickvol.sources.sinks import append_metrics
 from tickvol.sources.tables import Dataset
 
@@ -166,8 +166,10 @@ TRIAL_SCHEMA = T.StructType(
 
 
 def _store_for(spark: SparkSession, data_dir: str, n_trials: int, seed: int) -> str:
-    """A stable folder per dataset and search, so a restarted search finds its stored trials."""
-    key = f"{os.path.abspath(data_dir)}|{n_trials}|{seed}|{N_SPLITS}|{CV_PATIENCE}"
+    """A stable folder per dataset state and search, so a restarted search finds its stored trials."""
+    ds = Dataset(spark, data_dir)
+    inputs = files_fingerprint(spark, [ds.path("book_train"), ds.path("trade_train"), ds.path("targets")])
+    key = f"{os.path.abspath(data_dir)}|{inputs}|{n_trials}|{seed}|{N_SPLITS}|{CV_PATIENCE}"
     return f"{shared_dir(spark)}/search-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
@@ -293,13 +295,18 @@ class TuneRun:
 def run_tune_job(spark: SparkSession, data_dir: str) -> TuneRun:
     """Search, store the best parameters, cross-validate them again and store the CV metrics."""
     search = run_search(spark, data_dir)
-    params_path = f"{search.store}/best_params"
-    spark.createDataFrame([best_params_row(search.best)], PARAMS_SCHEMA).write.mode("overwrite").parquet(params_path)
+    run_dir = new_work_dir(spark, "tune")
+    trial_table = search.trials.join(search.objectives, "trial_id", "inner").withColumn(
+        "not_applied", F.array(F.lit("reg_alpha"), F.lit("reg_lambda"))
+    )
+    trial_table.write.parquet(f"{run_dir}/trials")
+    params_path = f"{run_dir}/best_params"
+    spark.createDataFrame([best_params_row(search.best)], PARAMS_SCHEMA).write.parquet(params_path)
     params = read_best_params(spark, params_path)
     results = run_folds(_shuffle_parts(search.rows), list(range(N_SPLITS)), params, CV_PATIENCE, threads=N_SPLITS)
     folds = fold_table(spark, results, "split_id")
     summary = cv_summary(folds, "split_id").select("mean", "median", "std", "all")
-    stored = append_metrics(summary.withColumn("job", F.lit("tune_job")), f"{new_work_dir(spark, 'tune')}/metrics")
+    stored = append_metrics(summary.withColumn("job", F.lit("tune_job")), f"{run_dir}/metrics")
     return TuneRun(search, params_path, stored.drop("job"))
 
 
