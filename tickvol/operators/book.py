@@ -14,9 +14,14 @@ and a busy stock never lands on one task:
 2. The same partitioning feeds one aggregate per bucket (no second shuffle):
    the sum of squared inner returns and the first and last log-WAP.
 3. Only the bucket summaries (one row per bucket) are linked to their
-   predecessor in the stock. The link itself is split into blocks of
-   ``time_id`` so no task ever holds a whole stock's history (see
-   :func:`previous_bucket`).
+   predecessor in the stock. They are checkpointed to the shared folder
+   first, so the link's two reads of them never rescan the snapshots, and
+   the link itself is split into blocks of ``time_id`` so no task ever holds
+   a whole stock's history (see :func:`previous_bucket`).
+
+Row-level outputs (per-snapshot returns) shuffle the snapshots once for their
+window and take each bucket's entry return from a partial aggregate of bucket
+ends (:func:`bucket_ends`).
 
 Repeated snapshots (same ``seq``) are exact copies and sort next to each
 other, so a copy contributes a zero return and changes no volatility.
