@@ -12,7 +12,7 @@ HAND_COLUMNS = [
     "bid_price2", "ask_price2", "bid_size2", "ask_size2",
 ]
 
-# Hand-worked snapshots: WAPs pinned to round numbers (1.0, 1.015, 1.1, 1.05, 1.2).
+# Made-up snapshots for the tests, with WAPs pinned to round numbers (1.0, 1.015, 1.1, 1.05, 1.2).
 HAND_ROWS = [
     (0, 5, 0, 0.99, 1.01, 100, 100, 0.98, 1.02, 100, 100),
     (0, 5, 1, 1.00, 1.02, 300, 100, 0.99, 1.03, 100, 300),

@@ -16,6 +16,7 @@ from tickvol.operators.scoring import early_stopping
 
 
 def _weighted(spark, xs, ys):
+    # Made-up rows for the test: feature x as vol, constant vol2, label y.
     rows = [(0, i, float(x), 0.0, float(y), 1.0) for i, (x, y) in enumerate(zip(xs, ys))]
     return spark.createDataFrame(rows, f"stock_id int, time_id int, vol double, vol2 double, target double, {WEIGHT} double")
 

@@ -108,3 +108,17 @@ def test_shared_dir_registers_the_checkpoint_folder(spark):
     assert spark.sparkContext.getCheckpointDir()
     assert new_work_dir(spark, "x").startswith(base)
     assert new_work_dir(spark, "x") != new_work_dir(spark, "x")
+
+
+def test_replayed_batch_changes_nothing(spark, ds, tmp_path):
+    """A batch processed twice with the same id (a replay after a crash) is stored once."""
+    book = ds.book_train()
+    stream = BucketFeatureStream(spark, str(tmp_path / "unused"), str(tmp_path / "state"))
+    stream.process_batch(book, 0)
+    stream.process_batch(book, 0)
+    stored = spark.read.parquet(str(tmp_path / "state" / "snapshots"))
+    assert stored.count() == book.count()
+    got = sorted((r["stock_id"], r["time_id"], r["vol"]) for r in stream.features().collect())
+    expected = sorted((r["stock_id"], r["time_id"], r["vol"]) for r in B.book_features(book).collect())
+    assert [g[:2] for g in got] == [e[:2] for e in expected]
+    assert all(g[2] == pytest.approx(e[2], rel=1e-9, abs=1e-15) for g, e in zip(got, expected))

@@ -11,6 +11,7 @@ from tickvol.operators.scoring import best_trial, cv_summary, early_stopping, ma
 
 
 def test_training_table_repeats_buckets_per_trade(spark):
+    # Made-up features, labels and trades for the test.
     features = spark.createDataFrame(
         [(5, 0, 0.1, 0.2, "0-5"), (11, 0, 0.3, 0.4, "0-11"), (5, 1, 0.5, 0.6, "1-5"), (5, 2, 0.7, 0.8, "2-5")],
         "time_id int, stock_id int, vol double, vol2 double, row_id string",
@@ -38,6 +39,7 @@ def _scores(spark, rows):
     return spark.createDataFrame(rows, "g int, target double, prediction double")
 
 
+# Made-up labels and predictions for the test.
 BASE = [(1, 0.002, 0.003), (1, 0.004, 0.003), (1, 0.005, 0.005), (1, 0.001, 0.001)]
 
 
