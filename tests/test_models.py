@@ -50,10 +50,14 @@ def test_patience_rule():
 
 
 @settings(max_examples=20, deadline=None)
-@given(st.lists(st.floats(0, 10, allow_nan=False), min_size=1, max_size=40), st.integers(1, 6))
-def test_dataframe_early_stopping_matches_rule(spark, losses, patience):
+@given(
+    st.lists(st.floats(0, 10, allow_nan=False), min_size=1, max_size=40),
+    st.integers(1, 6),
+    st.sampled_from([1, 3, 4096]),
+)
+def test_dataframe_early_stopping_matches_rule(spark, losses, patience, block_rounds):
     curve = spark.createDataFrame([(0, i + 1, v) for i, v in enumerate(losses)], "c int, round int, loss double")
-    r = early_stopping(curve, patience, ["c"]).first()
+    r = early_stopping(curve, patience, ["c"], block_rounds=block_rounds).first()
     stop, best = patience_stop(losses, patience)
     assert r["stop_round"] == (stop if stop is not None else len(losses))
     assert r["best_round"] == best

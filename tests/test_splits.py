@@ -66,3 +66,20 @@ def test_bucket_split_keeps_copies_together(spark):
     joined = rows.join(b, ["stock_id", "time_id"])
     sides = joined.groupBy("stock_id", "time_id").agg(F.countDistinct("is_test").alias("n"))
     assert sides.where("n > 1").count() == 0
+
+
+@pytest.mark.parametrize("within_stock", [False, True])
+def test_blocked_rank_equals_plain_rank(spark, within_stock):
+    from pyspark.sql import Window
+
+    from tickvol.operators.book import rank_by_stock_and_time
+
+    # Made-up keys for the test: uneven stocks, gaps in time_id, negative ids and ties broken by dup.
+    rows = [(s, t, d) for s in (4, 0, 9) for t in range(-7, 60, 3 + s) for d in (1, 2)]
+    df = spark.createDataFrame(rows, "stock_id int, time_id int, dup int")
+    got = rank_by_stock_and_time(df, ["dup"], within_stock=within_stock, block_width=5, with_total="n")
+    spec = Window.partitionBy("stock_id") if within_stock else Window.partitionBy()
+    plain = df.withColumn("want", F.row_number().over(spec.orderBy("stock_id", "time_id", "dup")))
+    joined = got.join(plain, ["stock_id", "time_id", "dup"])
+    assert joined.where(F.col("pos") != F.col("want")).count() == 0
+    assert joined.where(F.col("n") != len(rows)).count() == 0

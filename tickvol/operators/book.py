@@ -294,27 +294,42 @@ def bucket_mean(enriched: DataFrame) -> DataFrame:
 
 
 def rank_by_stock_and_time(
-    df: DataFrame, tiebreak: list[str] | None = None, name: str = "pos", with_total: str | None = None
+    df: DataFrame,
+    tiebreak: list[str] | None = None,
+    name: str = "pos",
+    with_total: str | None = None,
+    within_stock: bool = False,
+    block_width: int = DEFAULT_BLOCK_WIDTH,
 ) -> DataFrame:
     """Adds ``name``: the 1-based rank of each row ordered by ``stock_id``, ``time_id``, then ``tiebreak``.
 
-    A global rank needs every earlier row's count. Rows are ranked inside
-    blocks of (stock, time_id range), which spreads the work over many tasks,
-    and one small ordered window over the table of block sizes (one row per
-    stock and block) gives each block its offset. ``with_total`` names an
-    optional column holding the total row count, taken from the same table.
+    Rows are ranked inside blocks of (stock, time_id range), which spreads the
+    work over many tasks. A per-stock window over the table of block sizes
+    gives each block its offset within the stock, and one window over the
+    per-stock totals (one row per stock) gives each stock its offset, so no
+    window ever orders more than one stock's blocks or the short stock list.
+    With ``within_stock`` the rank restarts at 1 for every stock.
+    ``with_total`` names an optional column holding the total row count.
     """
     order = ["time_id", *(tiebreak or [])]
-    blk = F.floor(F.col("time_id") / F.lit(DEFAULT_BLOCK_WIDTH)).cast("long")
+    blk = F.floor(F.col("time_id") / F.lit(block_width)).cast("long")
     f = df.withColumn("_blk", blk)
     f = f.withColumn("_rank_in_block", F.row_number().over(Window.partitionBy("stock_id", "_blk").orderBy(*order)))
     sizes = f.groupBy("stock_id", "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("stock_id", "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    extra = [F.sum("_n").over(Window.partitionBy()).alias(with_total)] if with_total else []
-    offsets = sizes.select(
-        "stock_id", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"), *extra
-    )
-    out = f.join(offsets, ["stock_id", "_blk"], "inner")
+    earlier_blocks = Window.partitionBy("stock_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier_blocks), F.lit(0)))
+    if not within_stock or with_total:
+        stocks = sizes.groupBy("stock_id").agg(F.sum("_n").alias("_stock_n"))
+        earlier_stocks = Window.orderBy("stock_id").rowsBetween(Window.unboundedPreceding, -1)
+        cols = [F.coalesce(F.sum("_stock_n").over(earlier_stocks), F.lit(0)).alias("_stock_offset")]
+        if with_total:
+            cols.append(F.sum("_stock_n").over(Window.partitionBy()).alias(with_total))
+        stocks = stocks.select("stock_id", *cols)
+        sizes = sizes.join(stocks, "stock_id", "inner")
+        if not within_stock:
+            sizes = sizes.withColumn("_offset", F.col("_offset") + F.col("_stock_offset"))
+        sizes = sizes.drop("_stock_offset")
+    out = f.join(sizes.drop("_n"), ["stock_id", "_blk"], "inner")
     out = out.withColumn(name, (F.col("_offset") + F.col("_rank_in_block")).cast("long"))
     return out.drop("_blk", "_rank_in_block", "_offset")
 

@@ -90,6 +90,7 @@ def early_stopping(
     group_by: list[str],
     round_col: str = "round",
     loss_col: str = "loss",
+    block_rounds: int = 4096,
 ) -> DataFrame:
     """Stop and kept rounds of loss curves under a patience rule.
 
@@ -97,13 +98,22 @@ def early_stopping(
     then (a loss improves only if strictly lower). The stop round is the first
     round ``t`` with ``t - best >= patience``, else the last round; the kept
     round is the best round at the stop. One row per curve with ``rounds``,
-    ``stop_round``, ``best_round`` and ``best_loss``. A curve is one model's
-    rounds, so each window partition is one curve.
+    ``stop_round``, ``best_round`` and ``best_loss``.
+
+    The running best is a prefix minimum of ``(loss, round)``: it is taken
+    inside blocks of ``block_rounds`` rounds, and the minimum of all earlier
+    blocks of the curve is carried in from a window over the per-block
+    minima, so even a very long curve never sits in one window partition.
     """
-    running = Window.partitionBy(*group_by).orderBy(round_col).rowsBetween(Window.unboundedPreceding, 0)
-    c = curves.withColumn(
-        "_best", F.min(F.struct(F.col(loss_col).alias("loss"), F.col(round_col).alias("round"))).over(running)
-    )
+    best_of = F.struct(F.col(loss_col).alias("loss"), F.col(round_col).alias("round"))
+    c = curves.withColumn("_blk", F.floor((F.col(round_col) - 1) / F.lit(block_rounds)).cast("long"))
+    in_block = Window.partitionBy(*group_by, "_blk").orderBy(round_col).rowsBetween(Window.unboundedPreceding, 0)
+    c = c.withColumn("_local", F.min(best_of).over(in_block))
+    blocks = c.groupBy(*group_by, "_blk").agg(F.min(best_of).alias("_block_best"))
+    earlier = Window.partitionBy(*group_by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select(*group_by, "_blk", F.min("_block_best").over(earlier).alias("_carry"))
+    c = c.join(carry, [*group_by, "_blk"], "left")
+    c = c.withColumn("_best", F.least(F.col("_local"), F.col("_carry")))
     gap = F.col(round_col) - F.col("_best.round")
     per_curve = c.groupBy(*group_by).agg(
         F.max(round_col).alias("rounds"),
