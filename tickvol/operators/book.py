@@ -161,13 +161,16 @@ def volatility_from_summaries(linked: DataFrame) -> DataFrame:
     )
 
 
-def book_features(book: DataFrame, scope: str = "stock", block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+def book_features(
+    book: DataFrame, scope: str = "stock", block_width: int = DEFAULT_BLOCK_WIDTH, materialize: bool = True
+) -> DataFrame:
     """One feature row per bucket with a snapshot: realized volatility of both levels.
 
     ``vol = sqrt(sum r1^2)`` and ``vol2 = sqrt(sum r2^2)`` over the bucket's
-    snapshots, without demeaning or annualising.
+    snapshots, without demeaning or annualising. ``materialize`` is passed to
+    :func:`linked_summaries`; leave it on for large books.
     """
-    return volatility_from_summaries(linked_summaries(book, scope, block_width))
+    return volatility_from_summaries(linked_summaries(book, scope, block_width, materialize))
 
 
 def bucket_ends(book: DataFrame) -> DataFrame:
@@ -364,7 +367,8 @@ def union_stocks(per_stock_features: list[DataFrame]) -> DataFrame:
     """Stacks per-stock feature tables by column name, keeping duplicates."""
     if not per_stock_features:
         raise ValueError("no stock tables to stack")
-    out = per_stock_features[0]
-    for f in per_stock_features[1:]:
-        out = out.unionByName(f)
-    return out
+    # Pairwise stacking keeps the union tree shallow, so analysing many stocks stays cheap.
+    level = list(per_stock_features)
+    while len(level) > 1:
+        level = [level[i].unionByName(level[i + 1]) if i + 1 < len(level) else level[i] for i in range(0, len(level), 2)]
+    return level[0]
