@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -37,6 +38,7 @@ HOLDOUT_PATIENCE = 100
 CV_PATIENCE = 20
 N_SPLITS = 5
 N_TRIALS = 10
+TRIAL_THREADS = 2
 
 
 @dataclass
@@ -187,39 +189,45 @@ class SearchRun:
 def run_search(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS, seed: int = 42) -> SearchRun:
     """Scores every sampled trial by cross-validation on the shared shuffled splits.
 
-    Each finished trial's split scores are appended to the trial table; a
-    restarted search reads it and fits only the trials still missing.
+    Each finished trial's split scores are stored in the trial table; a
+    restarted search reads it and fits only the trials still missing. Two
+    trials (each with its five fits) run at a time.
     """
     store = _store_for(spark, data_dir, n_trials, seed)
     table_path = f"{store}/data/training_table.parquet"
-    if path_exists(spark, table_path):
+    if path_exists(spark, f"{table_path}/_SUCCESS"):
         table = spark.read.parquet(table_path)
     else:
         table = build_training_table(spark, data_dir, f"{store}/data")
     rows_path = f"{store}/shuffle_rows.parquet"
-    if path_exists(spark, rows_path):
+    if path_exists(spark, f"{rows_path}/_SUCCESS"):
         rows = spark.read.parquet(rows_path)
     else:
         rows = _shuffle_rows(spark, table, store)
     trials = sample_trials(spark, n_trials, seed)
     trials_path = f"{store}/trials.parquet"
-    if not path_exists(spark, trials_path):
+    if not path_exists(spark, f"{trials_path}/_SUCCESS"):
         trials.write.parquet(trials_path)
     trials = spark.read.parquet(trials_path)
     scores_path = f"{store}/trial_scores"
-    done = set()
-    if path_exists(spark, scores_path):
-        done = {r["trial_id"] for r in spark.read.schema(TRIAL_SCHEMA).parquet(scores_path).select("trial_id").distinct().collect()}
-    for row in trials.orderBy("trial_id").collect():
-        if row["trial_id"] in done:
-            continue
+
+    def score_trial(row) -> None:
+        # Each trial writes its own folder, so concurrent trials never share an output path,
+        # and a complete folder means a finished trial that a restart skips.
+        folder = f"{scores_path}/trial_id={int(row['trial_id'])}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return
         params = trial_params(row.asDict())
         results = run_folds(_shuffle_parts(rows), list(range(N_SPLITS)), params, CV_PATIENCE, threads=N_SPLITS)
         scored = spark.createDataFrame(
-            [(int(row["trial_id"]), r.split, float(r.rmspe), int(r.fit.kept_rounds)) for r in results], TRIAL_SCHEMA
+            [(r.split, float(r.rmspe), int(r.fit.kept_rounds)) for r in results],
+            "split_id int, rmspe double, kept_rounds int",
         )
-        scored.write.mode("append").parquet(scores_path)
-    scores = spark.read.schema(TRIAL_SCHEMA).parquet(scores_path)
+        scored.write.mode("append").parquet(folder)
+
+    with ThreadPoolExecutor(max_workers=TRIAL_THREADS) as pool:
+        list(pool.map(score_trial, trials.orderBy("trial_id").collect()))
+    scores = spark.read.parquet(scores_path).select(*[F.col(f.name).cast(f.dataType) for f in TRIAL_SCHEMA.fields])
     objectives = mark_best(trial_objective(scores))
     best_id = objectives.where("is_best").first()["trial_id"]
     best_row = trials.where(F.col("trial_id") == best_id).first().asDict()
