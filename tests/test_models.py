@@ -100,3 +100,34 @@ def test_rmspe_evaluator(spark):
     assert RmspeEvaluator().evaluate(rows) == pytest.approx(math.sqrt((0.25 + 0.0625) / 2))
     assert RmspeEvaluator(weightCol="w").evaluate(rows) == pytest.approx(math.sqrt((3 * 0.25 + 0.0625) / 4))
     assert RmspeEvaluator().isLargerBetter() is False
+
+
+def test_trials_are_reproducible_and_inside_the_space(spark):
+    from tickvol.ml.tuning import SEARCH_SPACE, sample_trials, trial_params
+
+    a = sample_trials(spark, 25, seed=42).orderBy("trial_id").collect()
+    b = sample_trials(spark, 25, seed=42).orderBy("trial_id").collect()
+    c = sample_trials(spark, 25, seed=7).orderBy("trial_id").collect()
+    assert a == b and a != c
+    for row in a:
+        for name, kind, lo, hi in SEARCH_SPACE:
+            v = row[name]
+            if kind == "option":
+                assert v in lo
+            else:
+                assert lo <= v < hi
+        p = trial_params(row.asDict())
+        assert p.learning_rate == 1.0 and p.seed == 42
+        assert p.max_rounds == min(2000, row["n_estimators"])
+        assert p.min_data_in_leaf == row["min_data_in_leaf"]
+        assert set(p.not_applied) == {"reg_alpha", "reg_lambda"}
+
+
+def test_estimator_mapping():
+    from tickvol.ml.boosting import gbt_estimator
+
+    e = gbt_estimator(BoostingParams(learning_rate=1.0, max_depth=3, num_leaves=5), 10, 1000.0)
+    assert e.getStepSize() == 0.5 and e.getMaxDepth() == 2 and e.getMaxIter() == 10
+    assert e.getMaxBins() == 255 and e.getMinWeightFractionPerNode() == pytest.approx(0.02)
+    stumpless = gbt_estimator(BoostingParams(min_data_in_leaf=600), 10, 1000.0)
+    assert stumpless.getMaxDepth() == 0
