@@ -27,6 +27,7 @@ CASES = {
     "bucket_mean": (features.bucket_mean, sql.BUCKET_MEAN_SQL),
     "order_features": (features.order_features, sql.ORDER_FEATURES_SQL),
     "book_validation": (features.book_validation, sql.BOOK_VALIDATION_SQL),
+    "test_book_validation": (features.test_book_validation, sql.TEST_BOOK_VALIDATION_SQL),
     "scan_book": (features.scan_book, sql.SCAN_BOOK_SQL),
     "scan_trades": (features.scan_trades, sql.SCAN_TRADES_SQL),
     "training_table": (training.training_table, sql.TRAINING_TABLE_SQL),

@@ -120,3 +120,8 @@ def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-stock quality report: repeats and rows with an undefined WAP."""
     return B.book_validation(Dataset(spark, data_dir).book_train())
+
+
+def test_book_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-stock quality report of the test snapshot feed, checked before its buckets are scored."""
+    return B.book_validation(Dataset(spark, data_dir).book_test())

@@ -192,13 +192,20 @@ FROM r JOIN f USING (stock_id, time_id) GROUP BY r.stock_id, r.time_id"""
 ORDER_FEATURES_SQL = f"""WITH {features_cte()}
 SELECT ROW_NUMBER() OVER (ORDER BY stock_id, time_id) AS pos, time_id, stock_id, vol, vol2, row_id FROM f"""
 
-# Per-stock feed quality.
-BOOK_VALIDATION_SQL = f"""WITH {_clean('book_train')}
+def _validation(table: str) -> str:
+    return f"""WITH {_clean(table)}
 SELECT stock_id, COUNT(*) AS rows, COUNT(DISTINCT seq) AS snapshots, COUNT(*) - COUNT(DISTINCT seq) AS repeated,
        COUNT(CASE WHEN wap1 IS NULL OR wap1 <= 0 THEN 1 END) AS wap1_missing,
        COUNT(CASE WHEN wap2 IS NULL OR wap2 <= 0 THEN 1 END) AS wap2_missing
 FROM w GROUP BY stock_id"""
 
+
+# Per-stock feed quality of the training book.
+BOOK_VALIDATION_SQL = _validation("book_train")
+
+# Per-stock feed quality of the test book.
+TEST_BOOK_VALIDATION_SQL = _validation("book_test")
+
 # One row per labelled trade with its bucket's features.
 TRAINING_TABLE_SQL = f"WITH {TRAINING_CTE} SELECT * FROM t"
 
