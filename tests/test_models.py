@@ -131,3 +131,13 @@ def test_estimator_mapping():
     assert e.getMaxBins() == 255 and e.getMinWeightFractionPerNode() == pytest.approx(0.02)
     stumpless = gbt_estimator(BoostingParams(min_data_in_leaf=600), 10, 1000.0)
     assert stumpless.getMaxDepth() == 0
+
+
+def test_weighted_fit_equals_trade_grain_fit(spark, data_root):
+    from tickvol.plans import linear
+
+    data_dir = f"{data_root}/sf0.01"
+    plain = linear.linear_fit(spark, data_dir).first()
+    weighted = linear.weighted_linear_fit(spark, data_dir).first()
+    for k in ("w_vol", "w_vol2", "intercept"):
+        assert weighted[k] == pytest.approx(plain[k], rel=1e-8)

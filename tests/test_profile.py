@@ -57,3 +57,29 @@ def test_strings_are_left_alone(spark):
     rows = [r.asDict() for r in P.narrow_plan(P.column_profile(df)).collect()]
     assert [r["column"] for r in rows] == ["n"]
     assert P.compact(df, rows).schema["s"].dataType.simpleString() == "string"
+
+
+def test_compact_copy_keeps_rows_and_values(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tickvol.plans.profiling import compact_table
+    from tickvol.sources.tables import Dataset
+
+    data_dir = f"{data_root}/sf0.01"
+    out = str(tmp_path / "compact.parquet")
+    plan = {r["column"]: r for r in compact_table(spark, data_dir, out).collect()}
+    trades = Dataset(spark, data_dir).trades()
+    compact = spark.read.parquet(out)
+    assert compact.count() == trades.count()
+    for f in compact.schema.fields:
+        assert f.dataType.simpleString() == {"TINYINT": "tinyint", "SMALLINT": "smallint", "INT": "int",
+                                             "BIGINT": "bigint", "FLOAT": "float"}[plan[f.name]["spark_type"]]
+    filled = P.sentinel_fill(trades, [r.asDict() for r in P.narrow_plan(P.column_profile(trades)).collect()])
+    key = [F.col(c).cast("double") for c in trades.columns]
+    a = sorted(tuple(r) for r in filled.select(*key).collect())
+    b = sorted(tuple(r) for r in compact.select(*key).collect())
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            assert v == pytest.approx(u, rel=1e-6)
+    assert compact.where(" OR ".join(f"{c} IS NULL" for c in compact.columns)).count() == 0
