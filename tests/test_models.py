@@ -141,3 +141,26 @@ def test_weighted_fit_equals_trade_grain_fit(spark, data_root):
     weighted = linear.weighted_linear_fit(spark, data_dir).first()
     for k in ("w_vol", "w_vol2", "intercept"):
         assert weighted[k] == pytest.approx(plain[k], rel=1e-8)
+
+
+def test_validation_curves_match_direct_metrics(spark):
+    from tickvol.functions.metrics import rmspe
+    from tickvol.ml.boosting import validation_curves
+
+    random.seed(3)
+    # Made-up weighted rows for the test: two features, positive labels, uneven copy counts.
+    rows = [
+        (0, i, random.random(), random.random(), 0.001 + random.random() * 0.004, float(1 + i % 3))
+        for i in range(60)
+    ]
+    df = spark.createDataFrame(rows, f"stock_id int, time_id int, vol double, vol2 double, target double, {WEIGHT} double")
+    params = BoostingParams(min_data_in_leaf=1)
+    curves = validation_curves(fit_rounds(df, params, 6), df)
+    for r in (3, 6):
+        scored = fit_rounds(df, params, r).transform(df)
+        direct = scored.agg(
+            F.sqrt(F.sum(F.col(WEIGHT) * F.pow(F.col("target") - F.col("prediction"), 2)) / F.sum(WEIGHT)).alias("rmse"),
+            rmspe("target", "prediction", WEIGHT).alias("rmspe"),
+        ).first()
+        assert curves[r - 1][1] == pytest.approx(direct["rmse"], rel=1e-9)
+        assert curves[r - 1][2] == pytest.approx(direct["rmspe"], rel=1e-9)
