@@ -66,8 +66,8 @@ def test_predictions_csv_round_trip(spark, ds, tmp_path):
     assert sorted(back.collect()) == sorted(preds.collect())
 
 
-@pytest.mark.parametrize("block_width", [4096, 300])
-def test_stream_equals_batch_with_restarts(spark, ds, tmp_path, block_width):
+@pytest.mark.parametrize("block_width,compact", [(4096, False), (300, False), (300, True)])
+def test_stream_equals_batch_with_restarts(spark, ds, tmp_path, block_width, compact):
     book = ds.book_train()
     staging = str(tmp_path / "staging")
     book.repartition(6, F.xxhash64("seq")).write.parquet(staging)
@@ -79,7 +79,10 @@ def test_stream_equals_batch_with_restarts(spark, ds, tmp_path, block_width):
         for f in stage:
             target = incoming / f"{len(list(incoming.iterdir()))}-{f.name}"
             target.write_bytes(f.read_bytes())
-        BucketFeatureStream(spark, str(incoming), state, block_width=block_width, max_files_per_trigger=1).run_available()
+        stream = BucketFeatureStream(spark, str(incoming), state, block_width=block_width, max_files_per_trigger=1)
+        stream.run_available()
+        if compact:
+            stream.compact()
     got = BucketFeatureStream(spark, str(incoming), state, block_width=block_width).features()
     expected = B.book_features(book)
     a = sorted((r["stock_id"], r["time_id"], r["vol"], r["vol2"], r["row_id"]) for r in got.collect())

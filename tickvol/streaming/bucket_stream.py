@@ -21,7 +21,10 @@ Each micro-batch (``foreachBatch``) does, with batch id ``N``:
    (and, with a scorer, their predictions under ``outputs/batch_id=N``).
 
 The stores are append-only and versioned by batch id; reading takes the latest
-version of each key, which is an upsert by key. Structured Streaming's
+version of each key, which is an upsert by key. :meth:`BucketFeatureStream.compact`
+folds all versions into a base (``<table>_base/upto=N``); later reads take the
+newest base plus the batches after it, so their work stops growing with the
+number of batches. Structured Streaming's
 checkpoint records which files each batch read; after a stop, the restarted
 query replays an unfinished batch with the same id and files. A batch write
 whose folder is already complete is skipped, so a replay neither loses nor
@@ -80,6 +83,51 @@ class BucketFeatureStream:
     def _path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
+    def _latest_base(self, name: str) -> int | None:
+        """The batch id covered by the newest complete base of a versioned table, if any."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self._path(f"{name}_base"))
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            return None
+        covered = []
+        for st in fs.listStatus(root):
+            folder = st.getPath().getName()
+            if folder.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                covered.append(int(folder.removeprefix("upto=")))
+        return max(covered) if covered else None
+
+    def versions(self, name: str) -> DataFrame:
+        """Every stored version of a table: its newest compacted base plus the batches after it."""
+        deltas = self.spark.read.parquet(self._path(name))
+        base_upto = self._latest_base(name)
+        if base_upto is None:
+            return deltas
+        base = self.spark.read.parquet(f"{self._path(name + '_base')}/upto={base_upto}")
+        return base.unionByName(deltas.where(F.col("batch_id") > base_upto), allowMissingColumns=True)
+
+    def compact(self, names: tuple[str, ...] = ("summaries", "features", "outputs")) -> None:
+        """Folds every stored version of each table into one base version per key.
+
+        The base covers all batches up to the newest one stored; later reads
+        take it plus the batches after it, so their work stops growing with the
+        number of batches. Nothing is removed.
+        """
+        keys = {"summaries": KEYS, "features": KEYS, "outputs": self.output_keys}
+        for name in names:
+            if not path_exists(self.spark, self._path(name)):
+                continue
+            stored = self.versions(name)
+            upto = stored.agg(F.max("batch_id")).first()[0]
+            if upto is None or upto == self._latest_base(name):
+                continue
+            current = latest_by_key(stored, keys[name]).withColumn("batch_id", F.lit(upto))
+            writer = current.write.mode("append")
+            if BLOCK in current.columns:
+                writer = writer.partitionBy(BLOCK)
+            writer.parquet(f"{self._path(name + '_base')}/upto={upto}")
+
     def _write_once(self, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
         """Writes a batch folder unless a complete one is already there."""
         if path_exists(self.spark, f"{path}/_SUCCESS"):
@@ -127,7 +175,10 @@ class BucketFeatureStream:
             .where(F.col(BLOCK).isNotNull())
             .distinct()
         )
-        versions = spark.read.parquet(self._path("summaries")).join(needed, ["stock_id", BLOCK], "left_semi")
+        stored_summaries = self.versions("summaries")
+        if BLOCK not in stored_summaries.columns:
+            stored_summaries = stored_summaries.withColumn(BLOCK, _block(self.block_width))
+        versions = stored_summaries.join(needed, ["stock_id", BLOCK], "left_semi")
         current = latest_by_key(versions.drop(BLOCK), KEYS)
         linked = B.previous_bucket(current, ["last_lw1", "last_lw2", "time_id"], self.block_width)
         linked = linked.withColumns(
@@ -168,10 +219,8 @@ class BucketFeatureStream:
 
     def features(self) -> DataFrame:
         """The current features table: the latest version of every bucket."""
-        return latest_by_key(self.spark.read.parquet(self._path("features")), KEYS).select(
-            "time_id", "stock_id", "vol", "vol2", "row_id"
-        )
+        return latest_by_key(self.versions("features"), KEYS).select("time_id", "stock_id", "vol", "vol2", "row_id")
 
     def outputs(self) -> DataFrame:
         """The current scorer outputs: the latest version per output key."""
-        return latest_by_key(self.spark.read.parquet(self._path("outputs")), self.output_keys)
+        return latest_by_key(self.versions("outputs"), self.output_keys)
