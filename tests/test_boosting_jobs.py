@@ -80,3 +80,23 @@ def test_search_marks_one_best_and_resumes(spark, data_dir):
     again = PB.run_search(spark, data_dir, n_trials=3)
     assert again.scores.count() == first.scores.count() == 3 * PB.N_SPLITS
     assert again.best == first.best
+
+
+def test_score_book_uses_the_saved_model(spark, data_dir):
+    from pyspark.ml import PipelineModel
+
+    from tickvol.operators import book as B
+    from tickvol.plans.linear import score_with_model
+    from tickvol.sources.tables import Dataset
+
+    run = PB.run_train_holdout(spark, data_dir)
+    book = Dataset(spark, data_dir).book_test()
+    written = score_with_model(spark, book, PipelineModel.load(run.model_path), f"{run.out_dir}/scored.csv")
+    direct = run.fit.model.transform(B.book_features(book)).select("row_id", F.col("prediction").alias("direct"))
+    joined = written.join(direct, "row_id")
+    assert joined.count() == written.count() == book.select("stock_id", "time_id").distinct().count()
+    assert joined.where(F.col("target") != F.col("direct")).count() == 0
+    per_feature = run.fit.model.transform(B.book_features(book)).groupBy("vol", "vol2").agg(
+        F.countDistinct("prediction").alias("n")
+    )
+    assert per_feature.where("n > 1").count() == 0
