@@ -117,3 +117,12 @@ def test_enrich_keeps_every_row_and_bucket_values(spark, book):
     per_bucket = e.groupBy("stock_id", "time_id").agg(F.countDistinct("vol", "vol2").alias("n"))
     assert per_bucket.where("n != 1").count() == 0
     assert e.where(F.col("log_return1").isNull() | F.col("log_return2").isNull()).count() == 0
+
+
+def test_join_and_window_forms_of_attach_agree(spark, book):
+    joined = B.attach_volatility(book, B.book_features(book)).select("seq", "vol", "vol2")
+    window = B.enrich_book(book).select("seq", F.col("vol").alias("w_vol"), F.col("vol2").alias("w_vol2"))
+    both = joined.distinct().join(window.distinct(), "seq")
+    assert both.count() == book.select("seq").distinct().count()
+    bad = both.where((F.abs(F.col("vol") - F.col("w_vol")) > 1e-12) | (F.abs(F.col("vol2") - F.col("w_vol2")) > 1e-12))
+    assert bad.count() == 0
