@@ -107,7 +107,7 @@ class BucketFeatureStream:
         base = self.spark.read.parquet(f"{self._path(name + '_base')}/upto={base_upto}")
         return base.unionByName(deltas.where(F.col("batch_id") > base_upto), allowMissingColumns=True)
 
-    def compact(self, names: tuple[str, ...] = ("summaries", "features", "outputs")) -> None:
+    def compact(self, names: tuple[str, ...] = ("summaries", "features", "outputs", "blocks")) -> None:
         """Folds every stored version of each table into one base version per key.
 
         The base covers all batches up to the newest one stored; later reads
@@ -122,9 +122,12 @@ class BucketFeatureStream:
             upto = stored.agg(F.max("batch_id")).first()[0]
             if upto is None or upto == self._latest_base(name):
                 continue
-            current = latest_by_key(stored, keys[name]).withColumn("batch_id", F.lit(upto))
+            if name == "blocks":
+                current = stored.select("stock_id", BLOCK).distinct().withColumn("batch_id", F.lit(upto))
+            else:
+                current = latest_by_key(stored, keys[name]).withColumn("batch_id", F.lit(upto))
             writer = current.write.mode("append")
-            if BLOCK in current.columns:
+            if BLOCK in current.columns and name != "blocks":
                 writer = writer.partitionBy(BLOCK)
             writer.parquet(f"{self._path(name + '_base')}/upto={upto}")
 
@@ -161,7 +164,7 @@ class BucketFeatureStream:
         # Relink only the touched blocks and each stock's nearest non-empty block on
         # either side: enough to give every touched bucket and its successor the
         # right predecessor, without reading the other blocks' summaries.
-        index = spark.read.parquet(self._path("blocks")).select("stock_id", BLOCK).distinct()
+        index = self.versions("blocks").select("stock_id", F.col(BLOCK).cast("long").alias(BLOCK)).distinct()
         around = Window.partitionBy("stock_id").orderBy(BLOCK)
         index = index.select(
             "stock_id",
