@@ -100,3 +100,13 @@ def test_score_book_uses_the_saved_model(spark, data_dir):
         F.countDistinct("prediction").alias("n")
     )
     assert per_feature.where("n > 1").count() == 0
+
+
+def test_leak_free_holdout_keeps_buckets_whole(spark, data_dir, table):
+    run = PB.run_train_holdout(spark, data_dir, leak_free=True, scope="bucket", validate_on="test")
+    m = run.metrics.first()
+    assert m["n_train"] + m["n_test"] == table.count()
+    test_buckets = run.predictions.select("stock_id", "time_id").distinct()
+    split = S.holdout_split(table, key_cols=S.BUCKET_KEY)
+    sides = split.join(test_buckets, ["stock_id", "time_id"]).groupBy("is_test").count().collect()
+    assert [r["is_test"] for r in sides] == [True]

@@ -58,15 +58,20 @@ def run_train_holdout(
     patience: int = HOLDOUT_PATIENCE,
     validate_on: str = "train",
     test_size: float = 0.3,
+    leak_free: bool = False,
+    scope: str = "stock",
 ) -> HoldoutRun:
     """Shuffled holdout: fit with early stopping, save the model, score the test rows.
 
-    ``validate_on="train"`` (the default) stops on the
-    training rows, which is optimistic; ``"test"`` stops on the test rows.
+    ``validate_on="train"`` (the default) stops on the training rows, which is
+    optimistic; ``"test"`` stops on the test rows. By default the split is per
+    trade row, so copies of a bucket can land on both sides; ``leak_free``
+    splits by bucket instead. ``scope`` is passed to the features.
     """
     out_dir = out_dir or new_work_dir(spark, "holdout")
-    table = build_training_table(spark, data_dir, f"{out_dir}/data")
-    split = S.holdout_split(table, test_size)
+    table = build_training_table(spark, data_dir, f"{out_dir}/data", scope=scope)
+    keys = S.BUCKET_KEY if leak_free else S.ROW_KEY
+    split = S.holdout_split(table, test_size, key_cols=keys)
     rows = write_table(collapse_rows(split, by=["is_test"]), f"{out_dir}/weighted_rows.parquet")
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
     valid = train if validate_on == "train" else test

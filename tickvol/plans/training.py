@@ -13,15 +13,18 @@ from tickvol.session import new_work_dir
 from tickvol.sources.tables import Dataset
 
 
-def build_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_training_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, scope: str = "stock"
+) -> DataFrame:
     """Builds the features and the training table once and stores both as Parquet.
 
     Every training job reads the stored table, so the features are computed
-    once per run and the fits never recompute the book's lineage.
+    once per run and the fits never recompute the book's lineage. ``scope``
+    chooses whether returns cross bucket boundaries (see book_features).
     """
     out_dir = out_dir or new_work_dir(spark, "training")
     ds = Dataset(spark, data_dir)
-    features = build_features(spark, ds.book_train(), f"{out_dir}/features.parquet")
+    features = build_features(spark, ds.book_train(), f"{out_dir}/features.parquet", scope=scope)
     table = L.training_table(features, ds.trades(), ds.targets())
     return write_table(table, f"{out_dir}/training_table.parquet")
 
