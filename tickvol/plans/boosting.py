@@ -352,7 +352,9 @@ def run_kfold(
     """One model per fold, stopped early on its held-out fold; keeps models and out-of-fold predictions."""
     out_dir = out_dir or new_work_dir(spark, "kfold")
     table = table if table is not None else build_training_table(spark, data_dir, f"{out_dir}/data")
-    folds = S.kfold_split(table, n_folds)
+    # The fold assignment is stored partitioned by fold, so each fold's predictions read only its rows.
+    S.kfold_split(table, n_folds).write.partitionBy("fold").parquet(f"{out_dir}/folds.parquet")
+    folds = spark.read.parquet(f"{out_dir}/folds.parquet").withColumn("fold", F.col("fold").cast("int"))
     rows = write_table(collapse_rows(folds, by=["fold"]), f"{out_dir}/fold_rows.parquet")
 
     def parts(k: int):
