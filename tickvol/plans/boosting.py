@@ -176,7 +176,8 @@ def _store_for(spark: SparkSession, data_dir: str, n_trials: int, seed: int) ->
     """A stable folder per dataset state and search, so a restarted search finds its stored trials."""
     ds = Dataset(spark, data_dir)
     inputs = files_fingerprint(spark, [ds.path("book_train"), ds.path("trade_train"), ds.path("targets")])
-    key = f"{os.path.abspath(data_dir)}|{inputs}|{n_trials}|{seed}|{N_SPLITS}|{CV_PATIENCE}"
+    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = f"{where}|{inputs}|{n_trials}|{seed}|{N_SPLITS}|{CV_PATIENCE}"
     return f"{shared_dir(spark)}/search-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
@@ -225,7 +226,7 @@ def run_search(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS, see
         params = trial_params(row.asDict())
         results = run_folds(_shuffle_parts(rows), list(range(N_SPLITS)), params, CV_PATIENCE, threads=N_SPLITS)
         scored = spark.createDataFrame(
-            [(r.split, float(r.rmspe), int(r.fit.kept_rounds)) for r in results],
+            [(r.split, None if r.rmspe is None else float(r.rmspe), int(r.fit.kept_rounds)) for r in results],
             "split_id int, rmspe double, kept_rounds int",
         )
         scored.write.mode("append").parquet(folder)
