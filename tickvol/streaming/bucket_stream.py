@@ -59,6 +59,18 @@ def latest_by_key(df: DataFrame, keys: list[str], version: str = "batch_id") ->
     return latest.select(*keys, "_row.*")
 
 
+def model_scorer(model_path: str, target: str = "target") -> Callable[[DataFrame], DataFrame]:
+    """A scorer for :class:`BucketFeatureStream`: the saved model, loaded once, predicts ``row_id, target``."""
+    from pyspark.ml import PipelineModel
+
+    model = PipelineModel.load(model_path)
+
+    def score(features: DataFrame) -> DataFrame:
+        return model.transform(features).select("row_id", F.col("prediction").alias(target))
+
+    return score
+
+
 class BucketFeatureStream:
     """Keeps bucket features (and predictions) current while snapshot files arrive."""
 
