@@ -97,7 +97,8 @@ def gbt_estimator(params: BoostingParams, rounds: int, total_weight: float, labe
         featureSubsetStrategy=subset,
         subsamplingRate=1.0,
         seed=params.seed,
-        cacheNodeIds=True,
+        # Node-id caching pays off for deep trees; for stumps and shallow trees it only adds work.
+        cacheNodeIds=depth >= 5,
         checkpointInterval=10,
     )
 
