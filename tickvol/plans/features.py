@@ -20,9 +20,15 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, book: DataFrame, out_path: str | None = None, scope: str = "stock") -> DataFrame:
-    """Computes bucket features of a book and stores them as the features table."""
+    """Computes bucket features of a book and stores them as the features table.
+
+    Rows are sorted by stock and bucket within each written file (a local
+    sort, no shuffle), so Parquet row-group statistics let later reads of one
+    stock or one time range skip the rest.
+    """
     out_path = out_path or f"{new_work_dir(spark, 'features')}/features.parquet"
-    return write_table(B.book_features(book, scope=scope), out_path)
+    features = B.book_features(book, scope=scope).sortWithinPartitions("stock_id", "time_id")
+    return write_table(features, out_path)
 
 
 def book_features(spark: SparkSession, data_dir: str) -> DataFrame:
