@@ -1,0 +1 @@
+"""Column expressions: prices and metric aggregates."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: book features, labels, splits, scoring, profiling."""

@@ -1,0 +1 @@
+"""Declared-schema scans and sinks."""

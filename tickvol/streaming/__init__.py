@@ -1,0 +1 @@
+"""Incremental bucket features and predictions over arriving snapshot files."""
