@@ -38,7 +38,7 @@ HOLDOUT_PATIENCE = 100
 CV_PATIENCE = 20
 N_SPLITS = 5
 N_TRIALS = 10
-TRIAL_THREADS = 2
+TRIAL_THREADS = 4
 
 
 @dataclass
@@ -196,8 +196,9 @@ def run_search(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS, see
     """Scores every sampled trial by cross-validation on the shared shuffled splits.
 
     Each finished trial's split scores are stored in the trial table; a
-    restarted search reads it and fits only the trials still missing. Two
-    trials (each with its five fits) run at a time.
+    restarted search reads it and fits only the trials still missing. Four
+    trials (each with its five fits) run at a time: each fit is a chain of
+    short jobs, so concurrent fits keep the cluster busy.
     """
     store = _store_for(spark, data_dir, n_trials, seed)
     table_path = f"{store}/data/training_table.parquet"
