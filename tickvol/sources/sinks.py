@@ -66,10 +66,14 @@ def write_book_by_stock(book: DataFrame, root: str) -> None:
     book.write.mode("errorifexists").partitionBy("stock_id").parquet(root)
 
 
-def read_book_by_stock(spark: SparkSession, root: str, stocks: list[str] | None = None) -> DataFrame:
+def read_book_by_stock(
+    spark: SparkSession, root: str, stocks: list[str] | None = None, check: bool = True
+) -> DataFrame:
     """Reads a per-stock book; ``stock_id`` is the integer after the last ``=`` of each folder.
 
     With ``stocks`` (folder paths or stock ids) only those folders are read.
+    ``check`` compares the stored column types with the declared ones first;
+    a caller reading many stocks of one layout can check it once.
     """
     no_stock = T.StructType([f for f in schemas.BOOK.fields if f.name != "stock_id"])
     full = T.StructType(list(no_stock.fields) + [T.StructField("stock_id", T.IntegerType())])
@@ -79,7 +83,7 @@ def read_book_by_stock(spark: SparkSession, root: str, stocks: list[str] | None
         df = reader.parquet(*paths)
     else:
         df = reader.parquet(root)
-    stored = spark.read.parquet(root).schema
-    check_schema(stored, no_stock, root)
+    if check:
+        check_schema(spark.read.parquet(root).schema, no_stock, root)
     return normalise_nan(df.select(*[f.name for f in schemas.BOOK.fields]))
 
