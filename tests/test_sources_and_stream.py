@@ -125,3 +125,26 @@ def test_replayed_batch_changes_nothing(spark, ds, tmp_path):
     expected = sorted((r["stock_id"], r["time_id"], r["vol"]) for r in B.book_features(book).collect())
     assert [g[:2] for g in got] == [e[:2] for e in expected]
     assert all(g[2] == pytest.approx(e[2], rel=1e-9, abs=1e-15) for g, e in zip(got, expected))
+
+
+def test_running_stream_picks_up_new_files(spark, ds, tmp_path):
+    book = ds.book_train()
+    staging = tmp_path / "staging"
+    book.repartition(4, F.xxhash64("seq")).write.parquet(str(staging))
+    files = sorted(p for p in staging.iterdir() if p.name.endswith(".parquet"))
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    (incoming / files[0].name).write_bytes(files[0].read_bytes())
+    stream = BucketFeatureStream(spark, str(incoming), str(tmp_path / "state"))
+    query = stream.start(available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        for f in files[1:]:
+            (incoming / f.name).write_bytes(f.read_bytes())
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted((r["stock_id"], r["time_id"], r["vol"]) for r in stream.features().collect())
+    expected = sorted((r["stock_id"], r["time_id"], r["vol"]) for r in B.book_features(book).collect())
+    assert [g[:2] for g in got] == [e[:2] for e in expected]
+    assert all(g[2] == pytest.approx(e[2], rel=1e-9, abs=1e-15) for g, e in zip(got, expected))

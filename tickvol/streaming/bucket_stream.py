@@ -212,8 +212,9 @@ class BucketFeatureStream:
             stored_features = spark.read.parquet(f"{self._path('features')}/batch_id={batch_id}")
             self._write_once(self.scorer(stored_features), f"{self._path('outputs')}/batch_id={batch_id}")
 
-    def start(self, available_now: bool = True):
-        """Starts the query; with ``available_now`` it stops once every present file is processed."""
+    def start(self, available_now: bool = True, interval: str = "10 seconds"):
+        """Starts the query; with ``available_now`` it stops once every present file is processed,
+        otherwise it keeps running and checks for new files every ``interval``."""
         source = (
             self.spark.readStream.schema(schemas.BOOK)
             .option("maxFilesPerTrigger", self.max_files_per_trigger)
@@ -222,7 +223,7 @@ class BucketFeatureStream:
         writer = source.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", self._path("checkpoint")
         )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
         return writer.start()
 
     def run_available(self) -> None:
