@@ -66,7 +66,7 @@ def test_predictions_csv_round_trip(spark, ds, tmp_path):
     assert sorted(back.collect()) == sorted(preds.collect())
 
 
-@pytest.mark.parametrize("block_width,compact", [(4096, False), (300, False), (300, True)])
+@pytest.mark.parametrize("block_width,compact", [(4096, False), (300, False), (300, True), (300, "every")])
 def test_stream_equals_batch_with_restarts(spark, ds, tmp_path, block_width, compact):
     book = ds.book_train()
     staging = str(tmp_path / "staging")
@@ -79,9 +79,16 @@ def test_stream_equals_batch_with_restarts(spark, ds, tmp_path, block_width, com
         for f in stage:
             target = incoming / f"{len(list(incoming.iterdir()))}-{f.name}"
             target.write_bytes(f.read_bytes())
-        stream = BucketFeatureStream(spark, str(incoming), state, block_width=block_width, max_files_per_trigger=1)
+        stream = BucketFeatureStream(
+            spark,
+            str(incoming),
+            state,
+            block_width=block_width,
+            max_files_per_trigger=1,
+            compact_every=1 if compact == "every" else None,
+        )
         stream.run_available()
-        if compact:
+        if compact is True:
             stream.compact()
     got = BucketFeatureStream(spark, str(incoming), state, block_width=block_width).features()
     expected = B.book_features(book)

@@ -72,7 +72,11 @@ def model_scorer(model_path: str, target: str = "target") -> Callable[[DataFrame
 
 
 class BucketFeatureStream:
-    """Keeps bucket features (and predictions) current while snapshot files arrive."""
+    """Keeps bucket features (and predictions) current while snapshot files arrive.
+
+    ``compact_every`` compacts the stored versions after every that many
+    batches; without it, call :meth:`compact` now and then.
+    """
 
     def __init__(
         self,
@@ -83,6 +87,7 @@ class BucketFeatureStream:
         output_keys: list[str] | None = None,
         block_width: int = B.DEFAULT_BLOCK_WIDTH,
         max_files_per_trigger: int = 2,
+        compact_every: int | None = None,
     ):
         self.spark = spark
         self.source_dir = source_dir
@@ -91,6 +96,7 @@ class BucketFeatureStream:
         self.output_keys = output_keys or ["row_id"]
         self.block_width = block_width
         self.max_files_per_trigger = max_files_per_trigger
+        self.compact_every = compact_every
 
     def _path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
@@ -211,6 +217,8 @@ class BucketFeatureStream:
         if self.scorer is not None:
             stored_features = spark.read.parquet(f"{self._path('features')}/batch_id={batch_id}")
             self._write_once(self.scorer(stored_features), f"{self._path('outputs')}/batch_id={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
 
     def start(self, available_now: bool = True, interval: str = "10 seconds"):
         """Starts the query; with ``available_now`` it stops once every present file is processed,
