@@ -164,3 +164,17 @@ def test_validation_curves_match_direct_metrics(spark):
         ).first()
         assert curves[r - 1][1] == pytest.approx(direct["rmse"], rel=1e-9)
         assert curves[r - 1][2] == pytest.approx(direct["rmspe"], rel=1e-9)
+
+
+def test_early_stopping_fit_respects_the_round_cap(spark):
+    from tickvol.ml.boosting import fit_early_stopping
+
+    random.seed(5)
+    # Made-up weighted rows for the test: a smooth label the stumps keep improving on.
+    rows = [(0, i, random.random(), random.random(), 0.002 + 0.003 * (i / 80), 1.0) for i in range(80)]
+    df = spark.createDataFrame(rows, f"stock_id int, time_id int, vol double, vol2 double, target double, {WEIGHT} double")
+    fit = fit_early_stopping(df, None, BoostingParams(min_data_in_leaf=1, max_rounds=12), patience=5)
+    assert fit.fitted_rounds in (6, 12)
+    assert 1 <= fit.kept_rounds <= fit.stop_round <= fit.fitted_rounds
+    assert len(fit.curves) == fit.fitted_rounds
+    assert fit.model.stages[-1].getNumTrees == fit.kept_rounds

@@ -18,9 +18,9 @@ Early stopping: track validation RMSE
 and RMSPE per round and stop at the first metric that has not improved for
 ``patience`` rounds, keeping that metric's best round. MLlib has no patience
 setting, so the model is fitted for a number of rounds, the validation curves
-are read with ``evaluateEachIteration`` (one pass for all rounds), and the
-number of rounds doubles until the stop is found; the kept model is then
-refitted with exactly the kept number of rounds.
+are read with ``evaluateEachIteration`` (one pass for all rounds), and if no
+stop shows, the model is fitted again up to the round cap; the kept model is
+then refitted with exactly the kept number of rounds.
 """
 
 from __future__ import annotations
@@ -202,7 +202,11 @@ def fit_early_stopping(
 ) -> BoostingFit:
     """Fits weighted rows with early stopping on ``valid`` (default: the training rows themselves).
 
-    The first fit has ``patience + 1`` rounds, the fewest that can reveal a stop.
+    A first fit of ``patience + 1`` rounds, the fewest that can reveal a stop,
+    settles the common short cases cheaply. MLlib cannot continue a fit, so if
+    it shows no stop the next fit goes straight to ``max_rounds`` rather than
+    growing step by step: at most ``max_rounds + patience + 1`` rounds are
+    fitted before the final refit with the kept number of rounds.
     """
     valid = train if valid is None else valid
     rounds = min(params.max_rounds, first_rounds or patience + 1)
@@ -212,7 +216,7 @@ def fit_early_stopping(
         stop, kept = choose_rounds(curves, patience)
         if stop is not None or rounds >= params.max_rounds:
             break
-        rounds = min(params.max_rounds, rounds * 2)
+        rounds = params.max_rounds
     stop = stop if stop is not None else rounds
     final = model if kept == rounds else fit_rounds(train, params, kept, label, features)
     return BoostingFit(final, kept, stop, rounds, curves)
