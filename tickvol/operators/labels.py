@@ -63,20 +63,30 @@ def join_features_labels(features: DataFrame, labelled_trades: DataFrame) -> Dat
 
 
 def label_coverage(book: DataFrame, trades: DataFrame, targets: DataFrame) -> DataFrame:
-    """How buckets match across snapshots, trades and labels, in one row of counts."""
-    b = book.select(*KEYS).distinct().withColumn("in_book", F.lit(True))
-    t = trades.select(*KEYS).distinct().withColumn("in_trades", F.lit(True))
-    lab = targets.groupBy(*KEYS).agg((F.count("target") > 0).alias("labelled"))
-    allk = b.join(t, KEYS, "full_outer").join(lab, KEYS, "full_outer")
-    in_b = F.coalesce(F.col("in_book"), F.lit(False))
-    in_t = F.coalesce(F.col("in_trades"), F.lit(False))
-    in_l = F.coalesce(F.col("labelled"), F.lit(False))
-    null_only = F.col("labelled") == F.lit(False)
+    """How buckets match across snapshots, trades and labels, in one row of counts.
+
+    The three key sets are stacked with presence flags and grouped once by
+    bucket (partial aggregation on every task, so one small shuffle), instead
+    of joining distinct key sets.
+    """
+    flags = ["in_book", "in_trades", "in_targets", "labelled"]
+
+    def tagged(df: DataFrame, **on) -> DataFrame:
+        return df.select(*KEYS, *[(on.get(f, F.lit(False))).alias(f) for f in flags])
+
+    stacked = (
+        tagged(book, in_book=F.lit(True))
+        .unionByName(tagged(trades, in_trades=F.lit(True)))
+        .unionByName(tagged(targets, in_targets=F.lit(True), labelled=F.col("target").isNotNull()))
+    )
+    per_bucket = stacked.groupBy(*KEYS).agg(*[F.max(f).alias(f) for f in flags])
+    in_b, in_t, in_l = F.col("in_book"), F.col("in_trades"), F.col("labelled")
+    null_only = F.col("in_targets") & ~F.col("labelled")
 
     def n(cond):
         return F.count_if(cond).cast("long")
 
-    return allk.agg(
+    return per_bucket.agg(
         n(in_b).alias("book_buckets"),
         n(in_t).alias("trade_buckets"),
         n(in_l).alias("label_buckets"),
