@@ -26,6 +26,8 @@ def test_training_table_repeats_buckets_per_trade(spark):
     )
     t = L.training_table(features, trades, labels).collect()
     assert sorted((r["row_id"], r["dup"]) for r in t) == [("0-5", 1), ("0-5", 2), ("0-5", 3), ("1-5", 1)]
+    joined = L.join_features_labels(features, L.label_trades(trades, labels)).collect()
+    assert sorted(map(tuple, joined)) == sorted(map(tuple, t))
     b = {r["row_id"]: r["n_trades"] for r in L.training_table_bucket_grain(features, trades, labels).collect()}
     assert b == {"0-5": 3, "1-5": 1}
     cov = L.label_coverage(

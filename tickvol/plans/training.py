@@ -49,10 +49,15 @@ def label_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_features_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored features table joined to labelled trades."""
+    """The stored features table joined to labelled trades, one row per trade.
+
+    Trades are counted per bucket before they meet the labels (Spark cannot
+    move an aggregate below a join), so no trade-grain row is shuffled; the
+    rows are the same as joining every labelled trade.
+    """
     ds = Dataset(spark, data_dir)
     features = build_features(spark, ds.book_train())
-    return L.join_features_labels(features, L.label_trades(ds.trades(), ds.targets()))
+    return L.training_table(features, ds.trades(), ds.targets())
 
 
 def bucket_trade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
