@@ -86,7 +86,7 @@ class BucketFeatureStream:
         scorer: Callable[[DataFrame], DataFrame] | None = None,
         output_keys: list[str] | None = None,
         block_width: int = B.DEFAULT_BLOCK_WIDTH,
-        max_files_per_trigger: int = 2,
+        max_files_per_trigger: int = 64,
         compact_every: int | None = None,
     ):
         self.spark = spark
