@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tickvol.operators import profile as P
 
@@ -83,3 +85,32 @@ def test_compact_copy_keeps_rows_and_values(spark, data_root, tmp_path):
         for u, v in zip(x, y):
             assert v == pytest.approx(u, rel=1e-6)
     assert compact.where(" OR ".join(f"{c} IS NULL" for c in compact.columns)).count() == 0
+
+
+def _expected_type(values):
+    present = [v for v in values if v is not None]
+    if any(float(v) != int(v) for v in present):
+        return "FLOAT"
+    if not present:
+        return "TINYINT"
+    lo, hi = min(present), max(present)
+    if len(present) < len(values):
+        lo = min(lo, lo - 1)
+    for name, low, high in P.INTEGER_RANGES:
+        if low <= lo and hi <= high:
+            return name
+    return "FLOAT"
+
+
+bounds = st.sampled_from([0, 1, 126, 127, 128, 255, 32767, 32768, 2**31 - 1, 2**31, 2**40])
+signed = st.builds(lambda b, neg: -b if neg else b, bounds, st.booleans())
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), signed), min_size=1, max_size=6), st.booleans())
+def test_narrow_type_matches_the_rule(spark, values, as_double):
+    ddl = "double" if as_double else "bigint"
+    cast = [None if v is None else (float(v) if as_double else v) for v in values]
+    _, plan, _ = _plan(spark, cast, ddl)
+    assert plan["spark_type"] == _expected_type(values)
+    assert plan["flagged"] == (None in values)
