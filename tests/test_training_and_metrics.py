@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tickvol.functions import metrics as M
@@ -128,3 +130,39 @@ def test_label_trades_drops_unlabelled(spark):
         trades.union(spark.createDataFrame([(0, 1, 2, None, 2**31 - 1, None)] * 2, trades.schema))
     ).where(F.col("time_id") == 1).first()
     assert counts["n_trades"] == 3 and counts["volume"] == 1 + 2 * (2**31 - 1)
+
+
+def _python_metrics(pairs):
+    both = [(y, p) for y, p in pairs if y is not None and p is not None]
+    out = {"rows": len(pairs)}
+    if not both:
+        return {**out, "mae": None, "mse": None, "rmspe": None, "mape": None, "r2_epsilon": None}
+    n = len(both)
+    res = sum((y - p) ** 2 for y, p in both)
+    mean = sum(y for y, _ in both) / n
+    tot = sum((y - mean) ** 2 for y, _ in both)
+    terms = [((p - y) / y) ** 2 for y, p in both if y != 0]
+    blown = any(y == 0 and p != 0 for y, p in both)
+    out["mae"] = sum(abs(y - p) for y, p in both) / n
+    out["mse"] = res / n
+    out["r2_epsilon"] = 1 - res / (tot + 1e-7)
+    out["mape"] = 100 * sum(abs(y - p) / max(abs(y), 1e-7) for y, p in both) / n
+    out["rmspe"] = math.inf if blown else (math.sqrt(sum(terms) / len(terms)) if terms else None)
+    return out
+
+
+value = st.one_of(st.none(), st.just(0.0), st.floats(0.0005, 0.01))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(value, value), min_size=1, max_size=12))
+def test_metrics_match_plain_formulas(spark, pairs):
+    got = regression_report(_scores(spark, [(1, y, p) for y, p in pairs])).first().asDict()
+    want = _python_metrics(pairs)
+    for k, v in want.items():
+        if v is None:
+            assert got[k] is None, k
+        elif math.isinf(v):
+            assert got[k] == v, k
+        else:
+            assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12), k
