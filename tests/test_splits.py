@@ -83,3 +83,19 @@ def test_blocked_rank_equals_plain_rank(spark, within_stock):
     joined = got.join(plain, ["stock_id", "time_id", "dup"])
     assert joined.where(F.col("pos") != F.col("want")).count() == 0
     assert joined.where(F.col("n") != len(rows)).count() == 0
+
+
+def test_split_hash_matches_plain_md5(spark):
+    import hashlib
+
+    # Made-up keys for the test, negative ones included.
+    keys = [(s, t, d) for s in (0, 7, 112) for t in (-3, 1, 5001) for d in (1, 2)]
+    df = spark.createDataFrame(keys, "stock_id int, time_id int, dup int")
+    got = {(r["stock_id"], r["time_id"], r["dup"]): (r["is_test"], r["fold"]) for r in S.kfold_split(S.holdout_split(df)).collect()}
+
+    def u(purpose, key):
+        digest = hashlib.md5(":".join(["42", purpose, *map(str, key)]).encode()).hexdigest()
+        return int(digest[:8], 16) / 2**32
+
+    for key in keys:
+        assert got[key] == (u("holdout", key) < 0.3, min(int(u("kfold", key) * 5), 4))
