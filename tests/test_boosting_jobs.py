@@ -103,7 +103,8 @@ def test_score_book_uses_the_saved_model(spark, data_dir):
 
 
 def test_leak_free_holdout_keeps_buckets_whole(spark, data_dir, table):
-    run = PB.run_train_holdout(spark, data_dir, leak_free=True, scope="bucket", validate_on="test")
+    params = BoostingParams(max_rounds=150)
+    run = PB.run_train_holdout(spark, data_dir, params=params, leak_free=True, scope="bucket", validate_on="test")
     m = run.metrics.first()
     assert m["n_train"] + m["n_test"] == table.count()
     test_buckets = run.predictions.select("stock_id", "time_id").distinct()
