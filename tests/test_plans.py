@@ -54,3 +54,16 @@ def test_trades_are_counted_before_the_join(ds):
     plan = _plan(table)
     assert "partial_count" in plan
     assert "Generate explode(sequence(1" in plan
+
+
+def test_summaries_shuffle_the_snapshots_once(ds):
+    plan = _plan(B.bucket_summaries(ds.book_train()))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_row_level_returns_shuffle_the_snapshots_once(ds):
+    plan = _plan(B.log_returns(ds.book_train()))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 1
+    exchanges_over_rows = [line for line in plan.splitlines() if "Exchange hashpartitioning(stock_id#" in line and "time_id#" in line]
+    assert len(exchanges_over_rows) >= 1
