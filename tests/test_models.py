@@ -178,3 +178,15 @@ def test_early_stopping_fit_respects_the_round_cap(spark):
     assert 1 <= fit.kept_rounds <= fit.stop_round <= fit.fitted_rounds
     assert len(fit.curves) == fit.fitted_rounds
     assert fit.model.stages[-1].getNumTrees == fit.kept_rounds
+
+
+def test_tuned_parameters_round_trip(spark, tmp_path):
+    from tickvol.ml.tuning import sample_trials, trial_params
+    from tickvol.plans.boosting import PARAMS_SCHEMA, best_params_row, read_best_params
+
+    row = sample_trials(spark, 3, seed=42).orderBy("trial_id").collect()[1].asDict()
+    path = str(tmp_path / "best_params")
+    spark.createDataFrame([best_params_row(row)], PARAMS_SCHEMA).write.parquet(path)
+    stored = spark.read.parquet(path).first()
+    assert stored["boosting"] == "gbdt" and stored["n_estimators"] == row["n_estimators"]
+    assert read_best_params(spark, path) == trial_params(row)
