@@ -6,10 +6,13 @@ piece) with digests of the operator's output, so two runs can be compared cheapl
 
 from __future__ import annotations
 
+import hashlib
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvol.llm import bpe, credentials, disclosure, language, packing, simhash, toxicity
+from tickvol.llm import bpe, credentials, disclosure, language, packing, quality, repeats, simhash, syncmers, toxicity
 from tickvol.llm.rows import documents, span_list, tokenizer_file
 
 
@@ -81,3 +84,47 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     found = language.identify(docs, language.fit(docs.where(_fold(4) != 2)))
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document against the corpus's own languages."""
+    return quality.judge(documents(spark, data_dir))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fingerprints react when a text's second half is replaced by the start of the next document."""
+
+    def compare(rows):
+        out, known = defaultdict(list), ("", [])
+        for doc_id, text, following in rows:
+            own = known[1] if known[0] == text else syncmers.anchors(text.encode())
+            known = following, syncmers.anchors(following.encode())
+            edited = (text[: len(text) - len(text) // 2] + following[: len(text) // 2]).encode()
+            changed = syncmers.anchors(edited)
+            row = {
+                "doc_id": doc_id, "n_chars": len(text), "edited_sha256": hashlib.sha256(edited).hexdigest(),
+                "fingerprint": syncmers.as_text(own), "edited_fingerprint": syncmers.as_text(changed),
+                "near_edited": syncmers.likeness(own, changed), "near_next": syncmers.likeness(own, known[1]),
+            }
+            for name, value in row.items():
+                out[name].append(value)
+            if len(out["doc_id"]) == 1000:
+                yield out
+                out = defaultdict(list)
+        if out:
+            yield out
+
+    docs = documents(spark, data_dir)
+    return syncmers.with_next(
+        docs, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_chars long, edited_sha256 string, fingerprint string, "
+        "edited_fingerprint string, near_edited double, near_next double", compare,
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every byte covered by a 400-byte string that occurs more than once in the corpus."""
+    found = repeats.remove_repeats(documents(spark, data_dir), length=400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda a, s: a + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -75,3 +75,8 @@ def span_list(spans: Column | str) -> Column:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def small_side(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """A stored table marked for broadcast if it has few rows; larger ones are joined by a shuffle."""
+    return F.broadcast(df) if df.count() <= rows else df

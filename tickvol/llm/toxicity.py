@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,21 +31,22 @@ LABELLED_TEXTS = 40_000
 #: Weight of the prior, as a share of all words counted.
 PRIOR_SHARE = 0.05
 #: Standard errors by which a word's log-odds must exceed zero, and texts it must occur in.
-CLEAR_LEAN, LEAST_TEXTS = 3.5, 3
+CLEAR_LEAN, LEAST_TEXTS = 4.0, 3
 #: Log-odds below which a word says more about its language or topic than about toxicity.
-LEAST_LEAN = 1.5
-#: Passages from this score on set the scale of the extreme-value law.
+LEAST_LEAN = 2.5
+#: The extreme-value law is fitted to passages from this score on; lower ones prove nothing.
 CALIBRATED_FROM = 4.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word scores, the cost of any other word, the share of toxic texts and the law's scale."""
+    """Word scores, the cost of any other word, the share of toxic texts, and the law's scale and decay."""
 
     scores: dict[str, float]
     other: float
     prior: float
-    scale: float
+    scale: float = 1.0
+    decay: float = 1.0
 
 
 def passages(words: list[str], scores: dict[str, float], other: float) -> list[tuple[float, int, int]]:
@@ -74,14 +75,14 @@ def passages(words: list[str], scores: dict[str, float], other: float) -> list[t
     return [(after - before, first, end) for before, after, first, end, _ in found]
 
 
-def chance_in_clean_text(scores: list[float], n_words: int, scale: float) -> float:
+def chance_in_clean_text(scores: list[float], n_words: int, scale: float, decay: float) -> float:
     """Chance that clean text of this length holds passages that score so high together.
 
     Sum statistic of the r best passages, for the r that speaks most clearly.
     """
     best, total = 0.0, 0.0
     for r, score in enumerate(sorted(scores, reverse=True), 1):
-        total += score - math.log(max(scale * n_words, 1e-12))
+        total += decay * score - math.log(scale * n_words)
         if total <= r:
             break
         log_chance = -total + (r - 1) * math.log(total) - math.lgamma(r + 1) - math.lgamma(r)
@@ -92,7 +93,7 @@ def chance_in_clean_text(scores: list[float], n_words: int, scale: float) -> flo
 def score_words(words: list[str], model: ToxicityModel) -> tuple[float, list[tuple[float, int, int]]]:
     """Posterior that a text is toxic, and its passages."""
     found = passages(words, model.scores, model.other)
-    chance = chance_in_clean_text([f[0] for f in found], max(1, len(words)), model.scale)
+    chance = chance_in_clean_text([f[0] for f in found if f[0] >= CALIBRATED_FROM], max(1, len(words)), model.scale, model.decay)
     return (model.prior / (model.prior + (1 - model.prior) * chance) if model.prior else 0.0), found
 
 
@@ -118,7 +119,7 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_TEXTS, label_c
     n_toxic, n_clean = (x or 0 for x in words.agg(F.sum("toxic"), F.sum("clean")).first())
     n_texts, toxic_texts = texts.agg(F.count("*"), F.sum(F.signum("label"))).first()
     if not n_toxic or not n_clean:
-        return ToxicityModel({}, 0.0, (toxic_texts or 0) / max(1, n_texts), 1.0)
+        return ToxicityModel({}, 0.0, (toxic_texts or 0) / max(1, n_texts))
 
     prior = (F.col("toxic") + F.col("clean")) * PRIOR_SHARE
     log_odds = lambda n, total: F.log((n + prior) / (total + PRIOR_SHARE * (n_toxic + n_clean) - n - prior))
@@ -126,17 +127,19 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_TEXTS, label_c
     error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     clear = words.where(F.col("toxic") >= LEAST_TEXTS).where((lean > CLEAR_LEAN * error) & (lean > LEAST_LEAN)).select("word", "toxic", "clean", lean.alias("lean")).collect()
     rest = [(n - sum(r[c] for r in clear)) / n for c, n in (("toxic", n_toxic), ("clean", n_clean))]
-    model = ToxicityModel({r["word"]: r["lean"] for r in clear}, max(1e-4, math.log(rest[1] / rest[0])), toxic_texts / n_texts, 1.0)
+    model = ToxicityModel({r["word"]: r["lean"] for r in clear}, max(1e-4, math.log(rest[1] / rest[0])), toxic_texts / n_texts)
 
     def count_passages(batches):
         for batch in batches:
             split = [WORD.findall(t.lower()) for t in batch["text"]]
-            high = [sum(p[0] >= CALIBRATED_FROM for p in passages(w, model.scores, model.other)) for w in split]
-            yield {"high": high, "words": [len(w) for w in split]}
-
-    high, n_words = map_rows(texts.where("label = 0").select("text"), "high long, words long", count_passages).agg(F.sum("high"), F.sum("words")).first()
-    scale = ((high or 0) + 1) / (max(1, n_words or 0) * math.exp(-CALIBRATED_FROM))
-    return ToxicityModel(model.scores, model.other, model.prior, min(1.0, scale))
+            high = [[p[0] - CALIBRATED_FROM for p in passages(w, model.scores, model.other) if p[0] >= CALIBRATED_FROM] for w in split]
+            yield {"high": [len(h) for h in high], "excess": [sum(h) for h in high], "words": [len(w) for w in split]}
+
+    counted = map_rows(texts.where("label = 0").select("text"), "high long, excess double, words long", count_passages)
+    high, excess, n_words = (x or 0 for x in counted.agg(F.sum("high"), F.sum("excess"), F.sum("words")).first())
+    decay = min(1.0, (high + 1) / (excess + 1))
+    scale = (high + 1) / max(1, n_words) * math.exp(decay * CALIBRATED_FROM)
+    return replace(model, scale=scale, decay=decay)
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
