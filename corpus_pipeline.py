@@ -8,12 +8,17 @@ repeats one stage at most. All stages but the last keep the columns of ``documen
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvol.llm import disclosure, packing, repeats, simhash, toxicity
 from tickvol.llm.jobs import TOXIC_FROM
 from tickvol.llm.rows import documents, stored, tokenizer_file
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that score as toxic, by a model of the dataset's labels."""
     model = toxicity.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
@@ -27,12 +32,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def strip_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out passages of 400 bytes and more that occur more than once."""
-    return repeats.strip_repeats(docs, length=400)
+    return _measured(repeats.strip_repeats(docs, length=400))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data, and the terms that disclose it."""
-    return disclosure.sanitise(docs)
+    return _measured(disclosure.sanitise(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
