@@ -28,9 +28,9 @@ TRIGGER = 16
 #: Bits that hold a place in a text; Spark's texts are shorter than this.
 PLACE_BITS = 31
 #: Phrases with one hash that are compared in one task; more are compared by single windows.
-LARGEST_GROUP = 50_000
+LARGEST_GROUP = 10_000
 #: Bytes of phrases held at once.
-HELD_BYTES = 32_000_000
+HELD_BYTES = 4_000_000
 
 _random = np.random.default_rng(7)
 BYTE_VALUES = _random.integers(0, 2**64, 256, np.uint64)
