@@ -170,7 +170,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     texts = select_texts(docs, id_col, text_col)
 
     def predict(text: str, words: list[str], labels: np.ndarray) -> tuple[str, float, list[dict]]:
-        if not model.languages or not any(c.isalpha() for w in words for c in w):
+        if not any(c.isalpha() for w in words for c in w):
             return UNDETERMINED, 0.0, []
         letters = np.bincount(labels, [len(w) for w in words], len(model.languages))
         best = int(letters.argmax())
@@ -180,9 +180,12 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         for batch in batches:
             for a, b in portions(batch["text"]):
                 own = batch["text"][a:b]
+                if not model.languages:
+                    yield {"doc_id": batch["doc_id"][a:b], "lang": [UNDETERMINED] * len(own), "score": [0.0] * len(own), "spans": [[]] * len(own)}
+                    continue
                 words = [WORD.findall(t) for t in own]
                 rows = [model.word_rows(w) for w in words]
-                table = np.array(model.table or [np.zeros(max(1, len(model.languages)))])
+                table = np.array(model.table or [np.zeros(len(model.languages))])
                 found = [predict(*x) for x in zip(own, words, best_languages([table[r] for r in rows], SWITCH_PENALTY))]
                 model.forget()
                 yield {"doc_id": batch["doc_id"][a:b], **{c: [f[i] for f in found] for i, c in enumerate(("lang", "score", "spans"))}}

@@ -132,7 +132,7 @@ def _gain(p: Column, q: Column) -> Column:
 
 
 def nearest(distances: list[Column]) -> Column:
-    return F.least(*distances, F.lit(1.0))
+    return F.least(F.lit(1.0), *(distances or [F.lit(1.0)]))
 
 
 def character_distance(known: References) -> Column:
