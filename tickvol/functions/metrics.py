@@ -59,9 +59,10 @@ def _ss_tot(y: str, p: str) -> Column:
 def r2(y: str = "target", p: str = "prediction") -> Column:
     """``1 - SS_res / SS_tot``; for a constant label 1 if the fit is perfect, else 0."""
     res, tot = _ss_res(y, p), _ss_tot(y, p)
+    yy, _ = _pair(y, p)
     return (
         F.when(tot.isNull(), F.lit(None).cast("double"))
-        .when(tot == 0, F.when(res == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when(F.min(yy) == F.max(yy), F.when(res == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
         .otherwise(1 - res / tot)
     )
 

@@ -77,8 +77,9 @@ def _assembler(features: list[str]) -> VectorAssembler:
 
 
 def gbt_estimator(params: BoostingParams, rounds: int, total_weight: float, label: str = "target") -> GBTRegressor:
-    frac = params.min_data_in_leaf / max(total_weight, 1.0)
-    # A leaf minimum above half the rows allows no split: every tree is one leaf.
+    # Weights are whole numbers of rows, so half a row less keeps exactly the splits whose leaves
+    # reach the minimum. Above half the rows no split does: every tree is one leaf.
+    frac = max(0.0, params.min_data_in_leaf - 0.5) / max(total_weight, 1.0)
     depth = effective_depth(params) if frac < 0.5 else 0
     subset = "all" if params.colsample_bytree >= 1.0 else str(float(params.colsample_bytree))
     return GBTRegressor(
@@ -92,7 +93,7 @@ def gbt_estimator(params: BoostingParams, rounds: int, total_weight: float, labe
         stepSize=params.learning_rate / 2.0,
         maxBins=params.max_bins,
         minInstancesPerNode=1,
-        minWeightFractionPerNode=min(frac, 0.49),
+        minWeightFractionPerNode=frac if depth else 0.0,
         minInfoGain=params.min_split_gain / max(total_weight, 1.0),
         featureSubsetStrategy=subset,
         subsamplingRate=1.0,

@@ -29,6 +29,8 @@ other, so a copy contributes a zero return and changes no volatility.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -181,7 +183,8 @@ def bucket_ends(book: DataFrame) -> DataFrame:
     per bucket and task is shuffled: no window over the snapshots is needed.
     """
     df = with_wap(book).withColumns({f"lw{k}": log_price(f"wap{k}") for k in LEVELS})
-    order = F.struct(*ORDER_IN_BUCKET)
+    # One decimal orders by second and then seq; unlike a struct it keeps the aggregate hash-based.
+    order = F.col("seconds_in_bucket").cast("decimal(10,0)") * F.lit(Decimal(10**20)) + F.col("seq").cast("decimal(20,0)")
     aggs = []
     for k in LEVELS:
         aggs += [

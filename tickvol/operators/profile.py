@@ -61,7 +61,7 @@ def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame
         v = _present(df, c).cast("double")
         is_float = isinstance(df.schema[c].dataType, FLOAT_TYPES)
         infinite = F.abs(v) == F.lit(float("inf"))
-        fractional = (v != F.floor(v)) | infinite if is_float else F.lit(False)
+        fractional = (v % 1 != 0) | infinite if is_float else F.lit(False)
         stats.append(
             F.struct(
                 F.lit(c).alias("column"),
@@ -130,13 +130,18 @@ def sentinel_fill(df: DataFrame, plan_rows: list[dict]) -> DataFrame:
 
 
 def compact(df: DataFrame, plan_rows: list[dict]) -> DataFrame:
-    """The filled table with every numeric column cast to its narrow type."""
-    filled = sentinel_fill(df, plan_rows)
-    types = {r["column"]: r["spark_type"] for r in plan_rows}
+    """The filled table with every numeric column cast to its narrow type.
+
+    The sentinel may lie outside a column's old type, so values are cast before they are filled.
+    """
+    plan = {r["column"]: r for r in plan_rows}
     spark_names = {"TINYINT": "tinyint", "SMALLINT": "smallint", "INT": "int", "BIGINT": "bigint", "FLOAT": "float"}
-    return filled.select(
-        *[
-            F.col(f.name).cast(spark_names[types[f.name]]).alias(f.name) if f.name in types else F.col(f.name)
-            for f in filled.schema.fields
-        ]
-    )
+
+    def narrow(name: str) -> Column:
+        row = plan[name]
+        kind = spark_names[row["spark_type"]]
+        if not row["flagged"] or row["fill"] is None:
+            return F.col(name).cast(kind)
+        return F.when(_missing(df, name), F.lit(row["fill"]).cast(kind)).otherwise(F.col(name).cast(kind))
+
+    return df.select(*[narrow(c).alias(c) if c in plan else F.col(c) for c in df.columns])

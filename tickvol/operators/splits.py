@@ -11,6 +11,8 @@ assignment needs no shuffle at all. Shares are exact only in expectation
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,5 +92,6 @@ def tail_split(df: DataFrame, valid_fraction: float = 0.3) -> DataFrame:
     shuffling does.
     """
     ranked = rank_by_stock_and_time(df, ["dup"], name="rank", with_total="_n_rows")
-    cut = F.floor(F.lit(1.0 - valid_fraction) * F.col("_n_rows"))
+    kept = Decimal(1) - Decimal(str(valid_fraction))  # exact, unlike 1.0 - 0.3
+    cut = F.floor(F.lit(kept) * F.col("_n_rows"))
     return ranked.withColumn("is_validation", F.col("rank") > cut).drop("_n_rows")

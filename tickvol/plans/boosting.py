@@ -23,13 +23,13 @@ from pyspark.sql import types as T
 
 from tickvol.ml.boosting import BoostingFit, BoostingParams, fit_early_stopping, fit_rounds
 from tickvol.ml.rows import WEIGHT, collapse_rows
-from tickvol.ml.tuning import FIXED, fold_table, run_folds, sample_trials, trial_params, weighted_split_rows
+from tickvol.ml.tuning import FIXED, SEARCH_SPACE, fold_table, run_folds, sample_trials, trial_params, weighted_split_rows
 from tickvol.operators import splits as S
 from tickvol.operators.scoring import cv_summary, mark_best, regression_report, trial_objective
 from tickvol.plans.features import write_table
 from tickvol.plans.linear import score_with_model
-from tickvol.plans.training import build_training_table
-from tickvol.session import files_fingerprint, new_work_dir, path_exists, shared_dir
+from tickvol.plans.training import shared_training_table
+from tickvol.session import complete_table, files_fingerprint, new_run, new_work_dir, shared_dir
 from tickvol.sources.sinks import append_metrics
 from tickvol.sources.tables import Dataset
 
@@ -69,7 +69,7 @@ def run_train_holdout(
     splits by bucket instead. ``scope`` is passed to the features.
     """
     out_dir = out_dir or new_work_dir(spark, "holdout")
-    table = build_training_table(spark, data_dir, f"{out_dir}/data", scope=scope)
+    table = shared_training_table(spark, data_dir, scope)
     keys = S.BUCKET_KEY if leak_free else S.ROW_KEY
     split = S.holdout_split(table, test_size, key_cols=keys)
     rows = write_table(collapse_rows(split, by=["is_test"]), f"{out_dir}/weighted_rows.parquet")
@@ -132,7 +132,7 @@ def score_book(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_fit(spark: SparkSession, data_dir: str, rounds: int = 50) -> DataFrame:
     """Boosted trees with the holdout settings fitted on all training rows for ``rounds`` rounds."""
     out_dir = new_work_dir(spark, "gbt")
-    table = build_training_table(spark, data_dir, f"{out_dir}/data")
+    table = shared_training_table(spark, data_dir)
     rows = write_table(collapse_rows(table), f"{out_dir}/weighted_rows.parquet")
     model = fit_rounds(rows, HOLDOUT_PARAMS, rounds)
     return model.transform(rows).select("stock_id", "time_id", "prediction")
@@ -154,7 +154,7 @@ def _shuffle_parts(rows: DataFrame):
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shuffled split: test-row count and RMSPE of a model stopped early on the test rows."""
     out_dir = new_work_dir(spark, "cv")
-    table = build_training_table(spark, data_dir, f"{out_dir}/data")
+    table = shared_training_table(spark, data_dir)
     rows = _shuffle_rows(spark, table, out_dir)
     results = run_folds(_shuffle_parts(rows), list(range(N_SPLITS)), HOLDOUT_PARAMS, CV_PATIENCE, threads=N_SPLITS)
     return fold_table(spark, results, "split_id").select("split_id", "n_test", "rmspe")
@@ -177,7 +177,7 @@ def _store_for(spark: SparkSession, data_dir: str, n_trials: int, seed: int) ->
     ds = Dataset(spark, data_dir)
     inputs = files_fingerprint(spark, [ds.path("book_train"), ds.path("trade_train"), ds.path("targets")])
     where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-    key = f"{where}|{inputs}|{n_trials}|{seed}|{N_SPLITS}|{CV_PATIENCE}"
+    key = f"{where}|{inputs}|{n_trials}|{seed}|{N_SPLITS}|{CV_PATIENCE}|{SEARCH_SPACE}|{FIXED}"
     return f"{shared_dir(spark)}/search-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
@@ -201,40 +201,35 @@ def run_search(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS, see
     short jobs, so concurrent fits keep the cluster busy.
     """
     store = _store_for(spark, data_dir, n_trials, seed)
-    table_path = f"{store}/data/training_table.parquet"
-    if path_exists(spark, f"{table_path}/_SUCCESS"):
-        table = spark.read.parquet(table_path)
-    else:
-        table = build_training_table(spark, data_dir, f"{store}/data")
-    rows_path = f"{store}/shuffle_rows.parquet"
-    if path_exists(spark, f"{rows_path}/_SUCCESS"):
-        rows = spark.read.parquet(rows_path)
-    else:
-        rows = _shuffle_rows(spark, table, store)
-    trials = sample_trials(spark, n_trials, seed)
-    trials_path = f"{store}/trials.parquet"
-    if not path_exists(spark, f"{trials_path}/_SUCCESS"):
-        trials.write.parquet(trials_path)
+    run = new_run(store)
+    table = shared_training_table(spark, data_dir)
+    rows_path = complete_table(spark, store, "shuffle_rows.parquet")
+    rows = spark.read.parquet(rows_path) if rows_path else _shuffle_rows(spark, table, run)
+    trials_path = complete_table(spark, store, "trials.parquet")
+    if not trials_path:
+        trials_path = f"{run}/trials.parquet"
+        sample_trials(spark, n_trials, seed).write.parquet(trials_path)
     trials = spark.read.parquet(trials_path)
-    scores_path = f"{store}/trial_scores"
 
-    def score_trial(row) -> None:
+    def score_trial(row) -> str:
         # Each trial writes its own folder, so concurrent trials never share an output path,
         # and a complete folder means a finished trial that a restart skips.
-        folder = f"{scores_path}/trial_id={int(row['trial_id'])}"
-        if path_exists(spark, f"{folder}/_SUCCESS"):
-            return
+        name = f"trial_scores/{int(row['trial_id'])}"
+        finished = complete_table(spark, store, name)
+        if finished:
+            return finished
         params = trial_params(row.asDict())
         results = run_folds(_shuffle_parts(rows), list(range(N_SPLITS)), params, CV_PATIENCE, threads=N_SPLITS)
         scored = spark.createDataFrame(
-            [(r.split, None if r.rmspe is None else float(r.rmspe), int(r.fit.kept_rounds)) for r in results],
-            "split_id int, rmspe double, kept_rounds int",
+            [(int(row["trial_id"]), r.split, None if r.rmspe is None else float(r.rmspe), int(r.fit.kept_rounds)) for r in results],
+            TRIAL_SCHEMA,
         )
-        scored.write.mode("append").parquet(folder)
+        scored.write.parquet(f"{run}/{name}")
+        return f"{run}/{name}"
 
     with ThreadPoolExecutor(max_workers=TRIAL_THREADS) as pool:
-        list(pool.map(score_trial, trials.orderBy("trial_id").collect()))
-    scores = spark.read.parquet(scores_path).select(*[F.col(f.name).cast(f.dataType) for f in TRIAL_SCHEMA.fields])
+        scored = list(pool.map(score_trial, trials.orderBy("trial_id").collect()))
+    scores = spark.read.schema(TRIAL_SCHEMA).parquet(*scored)
     objectives = mark_best(trial_objective(scores))
     best_id = objectives.where("is_best").first()["trial_id"]
     best_row = trials.where(F.col("trial_id") == best_id).first().asDict()
@@ -353,7 +348,7 @@ def run_kfold(
 ) -> KFoldRun:
     """One model per fold, stopped early on its held-out fold; keeps models and out-of-fold predictions."""
     out_dir = out_dir or new_work_dir(spark, "kfold")
-    table = table if table is not None else build_training_table(spark, data_dir, f"{out_dir}/data")
+    table = table if table is not None else shared_training_table(spark, data_dir)
     # The fold assignment is stored partitioned by fold, so each fold's predictions read only its rows.
     S.kfold_split(table, n_folds).write.partitionBy("fold").parquet(f"{out_dir}/folds.parquet")
     folds = spark.read.parquet(f"{out_dir}/folds.parquet").withColumn("fold", F.col("fold").cast("int"))

@@ -19,7 +19,7 @@ from tickvol.operators import labels as L
 from tickvol.operators import splits as S
 from tickvol.operators.scoring import regression_report
 from tickvol.plans.features import write_table
-from tickvol.plans.training import build_training_table
+from tickvol.plans.training import shared_training_table
 from tickvol.session import new_work_dir
 from tickvol.sources.sinks import append_metrics, read_predictions, write_predictions
 from tickvol.sources.tables import Dataset
@@ -32,7 +32,7 @@ def fit_on_rows(rows: DataFrame) -> PipelineModel:
 
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients over all training rows, with the row count."""
-    table = build_training_table(spark, data_dir)
+    table = shared_training_table(spark, data_dir)
     model = fit_on_rows(table)
     return LIN.coefficients(spark, model, rows=table.count())
 
@@ -48,7 +48,7 @@ def weighted_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row with the least-squares prediction."""
-    table = build_training_table(spark, data_dir)
+    table = shared_training_table(spark, data_dir)
     model = fit_on_rows(table)
     return model.transform(table).select("stock_id", "time_id", "dup", "prediction")
 
@@ -63,7 +63,7 @@ class LinearRun:
 def run_linear_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, valid_fraction: float = 0.3) -> LinearRun:
     """Fits on the first 70% of rows in stock then bucket order, reports both parts, saves the model."""
     out_dir = out_dir or new_work_dir(spark, "linear")
-    table = build_training_table(spark, data_dir, f"{out_dir}/data")
+    table = shared_training_table(spark, data_dir)
     split = S.tail_split(table, valid_fraction).withColumn(
         "part", F.when(F.col("is_validation"), F.lit("validation")).otherwise(F.lit("train"))
     )
@@ -104,7 +104,7 @@ def score_book_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the fitted linear model and of its copy loaded in a new session."""
     out_dir = new_work_dir(spark, "roundtrip")
-    table = build_training_table(spark, data_dir, f"{out_dir}/data")
+    table = shared_training_table(spark, data_dir)
     split = S.tail_split(table)
     model = fit_on_rows(split.where(~F.col("is_validation")))
     path = f"{out_dir}/model"

@@ -9,7 +9,7 @@ from tickvol.operators import book as B
 from tickvol.operators import labels as L
 from tickvol.operators import splits as S
 from tickvol.plans.features import build_features, write_table
-from tickvol.session import new_work_dir
+from tickvol.session import complete_table, files_fingerprint, new_run, new_work_dir, shared_dir
 from tickvol.sources.tables import Dataset
 
 
@@ -29,9 +29,18 @@ def build_training_table(
     return write_table(table, f"{out_dir}/training_table.parquet")
 
 
+def shared_training_table(spark: SparkSession, data_dir: str, scope: str = "stock") -> DataFrame:
+    """The stored training table of these inputs, built by the first job that asks for it."""
+    ds = Dataset(spark, data_dir)
+    inputs = files_fingerprint(spark, [ds.path("book_train"), ds.path("trade_train"), ds.path("targets")])
+    store = f"{shared_dir(spark)}/training-{inputs}-{scope}"
+    found = complete_table(spark, store, "training_table.parquet")
+    return spark.read.parquet(found) if found else build_training_table(spark, data_dir, new_run(store), scope)
+
+
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket features joined to labelled trades, one row per trade."""
-    return build_training_table(spark, data_dir)
+    return shared_training_table(spark, data_dir)
 
 
 def training_table_bucket_grain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,3 +104,20 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for e in sorted(entries):
             digest.update(e.encode())
     return digest.hexdigest()[:16]
+
+
+def complete_table(spark: SparkSession, store: str, name: str) -> str | None:
+    """Path of a completely written table ``name`` in any of the run folders under ``store``.
+
+    Every run writes to a folder of its own, so what an interrupted run left behind is
+    never in the way: it lacks the success mark and is passed over.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{store}/*/{name}/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return min((f.getPath().getParent().toString() for f in found or []), default=None)
+
+
+def new_run(store: str) -> str:
+    """A run folder of its own under ``store``."""
+    return f"{store}/run-{uuid.uuid4().hex[:12]}"

@@ -77,6 +77,8 @@ def read_book_by_stock(
     """
     no_stock = T.StructType([f for f in schemas.BOOK.fields if f.name != "stock_id"])
     full = T.StructType(list(no_stock.fields) + [T.StructField("stock_id", T.IntegerType())])
+    if stocks is not None and not stocks:
+        raise ValueError("the list of stocks is empty")
     reader = spark.read.schema(full).option("basePath", root)
     if stocks:
         paths = [s if "/" in str(s) else f"{root.rstrip('/')}/stock_id={s}" for s in stocks]

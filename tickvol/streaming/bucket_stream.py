@@ -160,6 +160,8 @@ class BucketFeatureStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = normalise_nan(batch.select(*[f.name for f in schemas.BOOK.fields]))
+        if rows.isEmpty():  # an empty file brings nothing, and a folder without data has no schema to read back
+            return
         self._write_once(
             rows.withColumn(BLOCK, _block(self.block_width)),
             f"{self._path('snapshots')}/batch_id={batch_id}",
@@ -170,7 +172,8 @@ class BucketFeatureStream:
             .select(*KEYS, BLOCK)
             .distinct()
         )
-        stored = spark.read.parquet(self._path("snapshots")).drop("batch_id")
+        blocks = [r[BLOCK] for r in touched.select(BLOCK).distinct().collect()]  # few: a block spans many windows
+        stored = spark.read.parquet(self._path("snapshots")).where(F.col(BLOCK).isin(blocks)).drop("batch_id")
         bucket_rows = stored.join(touched, [*KEYS, BLOCK], "left_semi").drop(BLOCK)
         summaries = B.bucket_summaries(bucket_rows).withColumn(BLOCK, _block(self.block_width))
         self._write_once(summaries, f"{self._path('summaries')}/batch_id={batch_id}", [BLOCK])
