@@ -4,7 +4,8 @@ Each word is scored for every language by the letter trigrams learned from texts
 known language. The script of its letters first narrows the candidates: a language
 that is not written in it is out. A Viterbi pass over the words then finds the best
 sequence of languages, in which every switch costs a fixed penalty, so single odd
-words do not break a span. All texts of a batch advance together, word by word.
+words do not break a span. Texts in which no switch can pay skip that pass; all others
+of a batch advance together, word by word.
 
 A text without any letter is undetermined (``und``, score 0), and so is every text if
 nothing was there to learn from. Null languages teach nothing.
@@ -13,9 +14,9 @@ nothing was there to learn from. Null languages teach nothing.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections import Counter, defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -35,6 +36,8 @@ FOREIGN_SCRIPT = 50.0
 OWN_SCRIPT_SHARE = 0.05
 #: Words whose scores a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
+#: Scores of words by languages worked out in one step.
+SCORED_AT_ONCE = 200_000
 
 #: First code point of each range of letters, and its script.
 SCRIPTS = [
@@ -47,82 +50,117 @@ SCRIPTS = [
 STARTS = [start for start, _ in SCRIPTS]
 
 
-def script_of(word: str) -> str:
-    """The script of a word's first letter."""
-    return SCRIPTS[bisect_right(STARTS, ord(word[0])) - 1][1]
+def scripts_of(words: list[str]) -> np.ndarray:
+    """The place in ``SCRIPTS`` of each word's first letter."""
+    return np.searchsorted(STARTS, [ord(w[0]) for w in words], side="right") - 1
 
 
-def trigrams(word: str) -> list[str]:
-    """Letter trigrams of a word with its borders."""
-    padded = f" {word.lower()} "
-    return [padded[i : i + 3] for i in range(len(padded) - 2)]
+def trigrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Letter trigrams of all words with their borders, as numbers, and where each word's own begin."""
+    codes = np.frombuffer(f" {' '.join(words)} ".lower().encode("utf-32-le"), "<u4").astype(np.int64)
+    middle = np.flatnonzero(codes[1:-1] != ord(" ")) + 1
+    before = codes[middle - 1]
+    return before << 42 | codes[middle] << 21 | codes[middle + 1], np.flatnonzero(before == ord(" "))
 
 
 @dataclass
 class LanguageModel:
-    """Trigram log-probabilities by language, and the scripts of each language."""
+    """Trigram log-probabilities by language, and what a word in each script costs it.
+
+    ``log_shares`` has one row for each of the sorted ``keys`` and a last one for all other trigrams.
+    """
 
     languages: list[str]
-    trigrams: dict[str, np.ndarray]
-    unseen: np.ndarray
-    foreign: dict[str, np.ndarray]
-    known: dict[str, int] = field(default_factory=dict)
-    table: list[np.ndarray] = field(default_factory=list)
-
-    def word_rows(self, words: list[str]) -> np.ndarray:
-        """The rows of ``table`` with the words' scores by language."""
-        for word in set(words):
-            if word in self.known:
-                continue
-            total = self.foreign.get(script_of(word), np.zeros(len(self.languages))).copy()
-            for t in trigrams(word):
-                total += self.trigrams.get(t, self.unseen)
-            self.known[word] = len(self.table)
-            self.table.append(total)
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-
-    def forget(self) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.table = {}, []
+    keys: np.ndarray
+    log_shares: np.ndarray
+    foreign: np.ndarray
+    known: dict[str, int] | None = None
+    table: np.ndarray | None = None
+
+    def score_words(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """For each text the scores of its words (words x languages)."""
+        if not self.known or len(self.known) > REMEMBERED_WORDS:
+            self.known, self.table = defaultdict(), np.zeros((0, len(self.languages)))
+            self.known.default_factory = self.known.__len__  # a new word gets the next row
+        rows = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in texts]
+        new, size = list(islice(self.known, len(self.table), None)), max(1, SCORED_AT_ONCE // len(self.languages))
+        scored = [self.table]
+        for at in range(0, len(new), size):
+            part = new[at : at + size]
+            found, begins = trigrams(part)
+            lines = np.searchsorted(self.keys, found)
+            lines[np.append(self.keys, -1)[lines] != found] = len(self.keys)
+            scored.append(np.add.reduceat(self.log_shares[lines], begins) + self.foreign[scripts_of(part)])
+        self.table = np.concatenate(scored)
+        return [self.table[own] for own in rows]
 
 
 def fit(docs: DataFrame, limit: int = KNOWN_TEXTS, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from at most about ``limit`` texts of known language."""
     known = docs.select(docs[text_col].cast("string").alias("text"), docs[lang_col].cast("string").alias("lang")).dropna()
     share = min(1.0, limit / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates()
 
     def count(batches):
         for batch in batches:
-            counts: dict[str, Counter] = defaultdict(Counter)
+            words: dict[str, Counter] = defaultdict(Counter)
             for text, lang in zip(batch["text"], batch["lang"]):
-                for word, n in Counter(WORD.findall(text)).items():
-                    counts[lang][f"script {script_of(word)}"] += n
-                    for t in trigrams(word):
-                        counts[lang][t] += n
-            rows = [(lang, item, n) for lang, own in counts.items() for item, n in own.items()]
-            yield {"lang": [r[0] for r in rows], "item": [r[1] for r in rows], "n": [r[2] for r in rows]}
-
-    rows = map_rows(sample, "lang string, item string, n long", count).groupBy("lang", "item").agg(F.sum("n").alias("n")).collect()
-    languages = sorted({r["lang"] for r in rows})
-    place = {lang: i for i, lang in enumerate(languages)}
-    counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
+                words[lang].update(WORD.findall(text))
+            out = defaultdict(list)
+            for lang, own in words.items():
+                if own:
+                    n = np.fromiter(own.values(), np.int64, len(own))
+                    found, begins = trigrams(list(own))
+                    items = np.concatenate([found, -1 - scripts_of(list(own))])
+                    items, place = np.unique(items, return_inverse=True)
+                    totals = np.bincount(place, np.concatenate([np.repeat(n, np.diff(begins, append=len(found))), n]))
+                    for name, values in (("lang", [lang] * len(items)), ("item", items.tolist()), ("n", totals.astype(int).tolist())):
+                        out[name] += values
+            if out:
+                yield out
+
+    # An item is a trigram, or below zero a range of letters.
+    rows = map_rows(sample, "lang string, item long, n long", count).groupBy("lang", "item").agg(F.sum("n").alias("n")).collect()
+    languages, items = sorted({r["lang"] for r in rows}), sorted({r["item"] for r in rows})
+    place, line = ({x: i for i, x in enumerate(own)} for own in (languages, items))
+    counts = np.zeros((len(items), len(languages)))
     for r in rows:
-        counts[r["item"]][place[r["lang"]]] += r["n"]
-    scripts = {item[7:]: counts.pop(item) for item in list(counts) if item.startswith("script ")}
-    words = sum(scripts.values(), np.zeros(len(languages)))
-    total = sum(counts.values(), np.zeros(len(languages))) + 0.5 * (len(counts) + 1)
+        counts[line[r["item"]], place[r["lang"]]] = r["n"]
+    keys = np.array([i for i in items if i >= 0], np.int64)
+    scripts = {name: np.zeros(len(languages)) for _, name in SCRIPTS}
+    for item, n in zip(items, counts[: len(items) - len(keys)]):
+        scripts[SCRIPTS[-1 - item][1]] += n
+    counts = counts[len(items) - len(keys) :]
+    total, words = counts.sum(axis=0) + 0.5 * (len(keys) + 1), sum(scripts.values())
+    costs = {
+        name: np.where(n < OWN_SCRIPT_SHARE * words, -FOREIGN_SCRIPT, 0.0) if n.any() else np.zeros(len(languages))
+        for name, n in scripts.items()
+    }
     return LanguageModel(
-        languages, {t: np.log((n + 0.5) / total) for t, n in counts.items()}, np.log(0.5 / np.maximum(total, 1)),
-        {s: np.where(n < OWN_SCRIPT_SHARE * words, -FOREIGN_SCRIPT, 0.0) for s, n in scripts.items()},
+        languages, keys, np.log((np.vstack([counts, np.zeros(len(languages))]) + 0.5) / total), np.array([costs[name] for _, name in SCRIPTS])
     )
 
 
+def without_switch(scores: np.ndarray, penalty: float) -> int | None:
+    """The language of a whole text, if no run of words gains more from others than a switch costs."""
+    best = int(scores.sum(axis=0).argmax())
+    others = np.delete(scores, best, axis=1)
+    if others.size:
+        total = np.cumsum(others.max(axis=1) - scores[:, best])
+        if (total - np.minimum(0, np.minimum.accumulate(np.append(0.0, total[:-1])))).max() > penalty:
+            return None
+    return best
+
+
 def best_languages(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
-    """Viterbi: the best language of every word of every text, all texts advancing together.
+    """The best language of every word of every text; ``scores`` holds one array (words x languages) a text."""
+    whole = [without_switch(s, penalty) for s in scores]
+    mixed = iter(mixed_languages([s for s, lang in zip(scores, whole) if lang is None], penalty))
+    return [next(mixed) if lang is None else np.full(len(s), lang, np.int16) for s, lang in zip(scores, whole)]
 
-    ``scores`` holds one array (words x languages) a text.
-    """
+
+def mixed_languages(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
+    """Viterbi over the words of every text, all texts advancing together."""
     order = sorted(range(len(scores)), key=lambda i: -len(scores[i]))
     lengths = np.array([len(scores[i]) for i in order])
     steps = int(lengths[0]) if len(order) else 0
@@ -184,10 +222,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
                     yield {"doc_id": batch["doc_id"][a:b], "lang": [UNDETERMINED] * len(own), "score": [0.0] * len(own), "spans": [[]] * len(own)}
                     continue
                 words = [WORD.findall(t) for t in own]
-                rows = [model.word_rows(w) for w in words]
-                table = np.array(model.table or [np.zeros(len(model.languages))])
-                found = [predict(*x) for x in zip(own, words, best_languages([table[r] for r in rows], SWITCH_PENALTY))]
-                model.forget()
+                found = [predict(*x) for x in zip(own, words, best_languages(model.score_words(words), SWITCH_PENALTY))]
                 yield {"doc_id": batch["doc_id"][a:b], **{c: [f[i] for f in found] for i, c in enumerate(("lang", "score", "spans"))}}
 
     kind = texts.schema["doc_id"].dataType.simpleString()
