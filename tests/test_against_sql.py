@@ -25,6 +25,7 @@ CASES = {
     "realized_volatility": (features.realized_volatility, sql.REALIZED_VOLATILITY_SQL),
     "attach_volatility": (features.attach_volatility, sql.ATTACH_VOLATILITY_SQL),
     "bucket_mean": (features.bucket_mean, sql.BUCKET_MEAN_SQL),
+    "feature_drift": (features.feature_drift, sql.FEATURE_DRIFT_SQL),
     "order_features": (features.order_features, sql.ORDER_FEATURES_SQL),
     "book_validation": (features.book_validation, sql.BOOK_VALIDATION_SQL),
     "test_book_validation": (features.test_book_validation, sql.TEST_BOOK_VALIDATION_SQL),

@@ -7,13 +7,12 @@ from pyspark.sql.utils import AnalysisException
 from tickvol.operators import book as B
 from tickvol.sources.sinks import (
     read_book_by_stock,
-    read_labels_csv,
     read_predictions,
     write_book_by_stock,
     write_labels_csv,
     write_predictions,
 )
-from tickvol.sources.tables import Dataset, SchemaMismatch, scan_book
+from tickvol.sources.tables import read_labels_csv, Dataset, SchemaMismatch, scan_book
 from tickvol.streaming.bucket_stream import BucketFeatureStream
 
 

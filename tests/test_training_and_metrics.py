@@ -96,7 +96,7 @@ def test_cv_summary(spark):
     even = cv_summary(scores.where("fold < 4"), "fold").first()
     assert even["median"] == pytest.approx(0.235)
     inf = cv_summary(scores.union(spark.createDataFrame([(9, math.inf)], "fold int, rmspe double")), "fold").first()
-    assert inf["std"] == math.inf and inf["mean"] == math.inf
+    assert math.isnan(inf["std"]) and inf["mean"] == math.inf
 
 
 def test_trials_objective_and_best(spark):

@@ -19,7 +19,7 @@ and RMSPE per round and stop at the first metric that has not improved for
 ``patience`` rounds, keeping that metric's best round. MLlib has no patience
 setting, so the model is fitted for a number of rounds, the validation curves
 are read with ``evaluateEachIteration`` (one pass for all rounds), and if no
-stop shows, the model is fitted again up to the round cap; the kept model is
+stop shows, the model is fitted again with more rounds; the kept model is
 then refitted with exactly the kept number of rounds.
 """
 
@@ -37,6 +37,8 @@ from pyspark.sql import functions as F
 from tickvol.ml.rows import WEIGHT
 from tickvol.schemas import FEATURE_COLUMNS
 
+#: Validation metrics that can stop a fit, in the order of their curves.
+STOP_METRICS = ("rmse", "rmspe")
 
 
 @dataclass(frozen=True)
@@ -170,10 +172,12 @@ def patience_stop(losses: list[float], patience: int) -> tuple[int | None, int]:
     return None, best_round
 
 
-def choose_rounds(curves: list[tuple[int, float, float]], patience: int) -> tuple[int | None, int]:
-    """Stop and kept round under the rule "first metric without improvement stops"."""
+def choose_rounds(
+    curves: list[tuple[int, float, float]], patience: int, metrics: tuple[str, ...] = STOP_METRICS
+) -> tuple[int | None, int]:
+    """Stop and kept round under the rule "first of the ``metrics`` without improvement stops"."""
     stops = []
-    for idx in (1, 2):
+    for idx in [1 + STOP_METRICS.index(m) for m in metrics]:
         stop, best = patience_stop([c[idx] for c in curves], patience)
         stops.append((stop, best))
     triggered = [(s, b, i) for i, (s, b) in enumerate(stops) if s is not None]
@@ -200,24 +204,25 @@ def fit_early_stopping(
     label: str = "target",
     features: list[str] | None = None,
     first_rounds: int | None = None,
+    metrics: tuple[str, ...] = STOP_METRICS,
 ) -> BoostingFit:
     """Fits weighted rows with early stopping on ``valid`` (default: the training rows themselves).
 
     A first fit of ``patience + 1`` rounds, the fewest that can reveal a stop,
     settles the common short cases cheaply. MLlib cannot continue a fit, so if
-    it shows no stop the next fit goes straight to ``max_rounds`` rather than
-    growing step by step: at most ``max_rounds + patience + 1`` rounds are
-    fitted before the final refit with the kept number of rounds.
+    it shows no stop, a new one gets five times the rounds, up to ``max_rounds``;
+    the last fit is cut to the kept number of rounds by fitting those again.
+    ``metrics`` are the validation metrics that may stop the fit.
     """
     valid = train if valid is None else valid
     rounds = min(params.max_rounds, first_rounds or patience + 1)
     while True:
         model = fit_rounds(train, params, rounds, label, features)
         curves = validation_curves(model, valid, label, features)
-        stop, kept = choose_rounds(curves, patience)
+        stop, kept = choose_rounds(curves, patience, metrics)
         if stop is not None or rounds >= params.max_rounds:
             break
-        rounds = params.max_rounds
+        rounds = min(params.max_rounds, 5 * rounds)
     stop = stop if stop is not None else rounds
     final = model if kept == rounds else fit_rounds(train, params, kept, label, features)
     return BoostingFit(final, kept, stop, rounds, curves)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvol.functions.metrics import rmspe
-from tickvol.ml.boosting import BoostingFit, BoostingParams, fit_early_stopping
+from tickvol.ml.boosting import STOP_METRICS, BoostingFit, BoostingParams, fit_early_stopping
 from tickvol.ml.rows import WEIGHT
 from tickvol.operators.splits import unit_hash
 
@@ -107,6 +107,11 @@ class FoldResult:
     rmspe: float
     fit: BoostingFit
 
+    @property
+    def rmse(self) -> float:
+        """RMSE on the split's test rows, on which the fit was stopped."""
+        return self.fit.curves[self.fit.kept_rounds - 1][1]
+
 
 def score_fold(fit: BoostingFit, test: DataFrame) -> float:
     scored = fit.model.transform(test)
@@ -119,6 +124,7 @@ def run_folds(
     params: BoostingParams,
     patience: int,
     threads: int = 4,
+    metrics: tuple[str, ...] = STOP_METRICS,
 ) -> list[FoldResult]:
     """For each split: fit on its train rows, stop early on its test rows, score the test rows.
 
@@ -127,7 +133,7 @@ def run_folds(
 
     def one(s: int) -> FoldResult:
         train, test = parts(s)
-        fit = fit_early_stopping(train, test, params, patience)
+        fit = fit_early_stopping(train, test, params, patience, metrics=metrics)
         n_train = train.agg(F.sum(WEIGHT)).first()[0] or 0
         n_test = test.agg(F.sum(WEIGHT)).first()[0] or 0
         return FoldResult(s, int(n_train), int(n_test), score_fold(fit, test), fit)
@@ -144,6 +150,8 @@ def fold_table(spark: SparkSession, results: list[FoldResult], split_name: str)
             T.StructField("n_train", T.LongType()),
             T.StructField("n_test", T.LongType()),
             T.StructField("rmspe", T.DoubleType()),
+            T.StructField("rmse", T.DoubleType()),
+            T.StructField("rounds", T.IntegerType()),
         ]
     )
-    return spark.createDataFrame([(r.split, r.n_train, r.n_test, r.rmspe) for r in results], schema)
+    return spark.createDataFrame([(r.split, r.n_train, r.n_test, r.rmspe, r.rmse, r.fit.kept_rounds) for r in results], schema)

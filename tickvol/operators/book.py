@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvol.functions.prices import log_price, row_id, wap_level
+from tickvol.schemas import PRICE_COLUMNS, SIZE_COLUMNS
 from tickvol.session import shared_dir
 from tickvol.sources.tables import normalise_nan
 
@@ -152,8 +153,8 @@ def linked_summaries(
     return s.withColumns({f"entry_r{k}": return_between(f"first_lw{k}", f"prev_last_lw{k}") for k in LEVELS})
 
 
-def volatility_from_summaries(linked: DataFrame) -> DataFrame:
-    """Bucket features from linked summaries: ``time_id, stock_id, vol, vol2, row_id``."""
+def volatility_from_summaries(linked: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Bucket features from linked summaries: ``time_id, stock_id, vol, vol2, row_id`` and the columns to ``keep``."""
     vol = {k: F.sqrt(F.col(f"ss{k}") + F.col(f"entry_r{k}") * F.col(f"entry_r{k}")) for k in LEVELS}
     return linked.select(
         "time_id",
@@ -161,6 +162,7 @@ def volatility_from_summaries(linked: DataFrame) -> DataFrame:
         vol[1].alias("vol"),
         vol[2].alias("vol2"),
         row_id().alias("row_id"),
+        *(keep or []),
     )
 
 
@@ -276,26 +278,22 @@ def fill_missing(df: DataFrame, value: float = 0.0) -> DataFrame:
     return normalise_nan(df).fillna(value)
 
 
-def project_to_bucket_columns(enriched: DataFrame) -> DataFrame:
-    """Drops the snapshot columns of an enriched book, keeping keys and volatilities."""
-    return enriched.select("time_id", "stock_id", "vol", "vol2")
+def snapshot_volatilities(book: DataFrame) -> DataFrame:
+    """Keys and volatilities of every snapshot's bucket, one row per snapshot.
 
+    Snapshots of a bucket are alike here, so they are counted with its summary and
+    repeated last instead of being carried along.
+    """
+    linked = linked_summaries(book)
+    rows = volatility_from_summaries(linked, keep=["n_rows"])
+    repeated = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int"))))
+    return repeated.select("time_id", "stock_id", "vol", "vol2")
 
-def bucket_mean(enriched: DataFrame) -> DataFrame:
-    """Average of every snapshot column per bucket (sizes averaged as doubles)."""
-    cols = [
-        "bid_price1",
-        "ask_price1",
-        "bid_price2",
-        "ask_price2",
-        "bid_size1",
-        "ask_size1",
-        "bid_size2",
-        "ask_size2",
-        "vol",
-        "vol2",
-    ]
-    return enriched.groupBy(*KEYS).agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols])
+
+def bucket_mean(book: DataFrame, features: DataFrame) -> DataFrame:
+    """Average of every snapshot column per bucket (sizes averaged as doubles), with its volatilities."""
+    means = book.groupBy(*KEYS).agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in PRICE_COLUMNS + SIZE_COLUMNS])
+    return means.join(features.select(*KEYS, "vol", "vol2"), KEYS)
 
 
 def rank_by_stock_and_time(

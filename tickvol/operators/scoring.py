@@ -39,17 +39,15 @@ def cv_summary(scores: DataFrame, order_col: str, score_col: str = "rmspe") -> D
     """One row summarising fold scores: mean, median, population std, the ordered list and n.
 
     The median of an even count is the mean of the two middle values. A set
-    with an infinite score has an unbounded spread, so its std is infinite
-    rather than NaN. Fold scores are few (one per fold), so the ordered list
+    with an infinite score has no defined spread: its std is NaN. Fold scores are few (one per fold), so the ordered list
     is gathered with ``collect_list``.
     """
     s = F.col(score_col)
     ordered = F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("k"), s.alias("v"))))
-    std = F.when(F.count_if(F.abs(s) == F.lit(M.INF)) > 0, F.lit(M.INF)).otherwise(F.stddev_pop(s))
     return scores.agg(
         F.avg(s).alias("mean"),
         F.median(s).alias("median"),
-        std.alias("std"),
+        F.stddev_pop(s).alias("std"),
         F.transform(ordered, lambda e: e["v"]).alias("all"),
         F.count(s).alias("n"),
     )

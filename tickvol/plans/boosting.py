@@ -21,16 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickvol.ml.boosting import BoostingFit, BoostingParams, fit_early_stopping, fit_rounds
+from tickvol.ml.boosting import STOP_METRICS, BoostingFit, BoostingParams, fit_early_stopping, fit_rounds
 from tickvol.ml.rows import WEIGHT, collapse_rows
 from tickvol.ml.tuning import FIXED, SEARCH_SPACE, fold_table, run_folds, sample_trials, trial_params, weighted_split_rows
+from tickvol.operators import book as B
 from tickvol.operators import splits as S
 from tickvol.operators.scoring import cv_summary, mark_best, regression_report, trial_objective
 from tickvol.plans.features import write_table
 from tickvol.plans.linear import score_with_model
 from tickvol.plans.training import shared_training_table
-from tickvol.session import complete_table, files_fingerprint, new_run, new_work_dir, shared_dir
-from tickvol.sources.sinks import append_metrics
+from tickvol.session import complete_table, files_fingerprint, matching_paths, new_run, new_work_dir, shared_dir
+from tickvol.sources.sinks import append_metrics, write_predictions
 from tickvol.sources.tables import Dataset
 
 HOLDOUT_PARAMS = BoostingParams()
@@ -60,13 +61,15 @@ def run_train_holdout(
     test_size: float = 0.3,
     leak_free: bool = False,
     scope: str = "stock",
+    metrics: tuple[str, ...] = STOP_METRICS,
 ) -> HoldoutRun:
     """Shuffled holdout: fit with early stopping, save the model, score the test rows.
 
     ``validate_on="train"`` (the default) stops on the training rows, which is
     optimistic; ``"test"`` stops on the test rows. By default the split is per
     trade row, so copies of a bucket can land on both sides; ``leak_free``
-    splits by bucket instead. ``scope`` is passed to the features.
+    splits by bucket instead. ``scope`` is passed to the features, and ``metrics``
+    are the validation metrics that may stop the fit.
     """
     out_dir = out_dir or new_work_dir(spark, "holdout")
     table = shared_training_table(spark, data_dir, scope)
@@ -75,7 +78,7 @@ def run_train_holdout(
     rows = write_table(collapse_rows(split, by=["is_test"]), f"{out_dir}/weighted_rows.parquet")
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
     valid = train if validate_on == "train" else test
-    fit = fit_early_stopping(train, valid, params, patience)
+    fit = fit_early_stopping(train, valid, params, patience, metrics=metrics)
     model_path = f"{out_dir}/model"
     fit.model.write().save(model_path)
     preds = fit.model.transform(split.where(F.col("is_test")))
@@ -94,12 +97,12 @@ def run_train_holdout(
     stored = append_metrics(
         report.withColumns({"job": F.lit("train_holdout"), "rounds": F.lit(fit.kept_rounds)}), f"{out_dir}/metrics"
     )
-    return HoldoutRun(out_dir, model_path, fit, stored.drop("job", "rounds"), preds)
+    return HoldoutRun(out_dir, model_path, fit, stored.drop("job"), preds)
 
 
 def train_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test MAE, MSE, R2 and RMSPE of the holdout boosted model, with the split sizes."""
-    return run_train_holdout(spark, data_dir).metrics
+    return run_train_holdout(spark, data_dir).metrics.drop("rounds")
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +178,7 @@ TRIAL_SCHEMA = T.StructType(
 def _store_for(spark: SparkSession, data_dir: str, n_trials: int, seed: int) -> str:
     """A stable folder per dataset state and search, so a restarted search finds its stored trials."""
     ds = Dataset(spark, data_dir)
-    inputs = files_fingerprint(spark, [ds.path("book_train"), ds.path("trade_train"), ds.path("targets")])
+    inputs = files_fingerprint(spark, ds.training_inputs())
     where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     key = f"{where}|{inputs}|{n_trials}|{seed}|{N_SPLITS}|{CV_PATIENCE}|{SEARCH_SPACE}|{FIXED}"
     return f"{shared_dir(spark)}/search-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
@@ -295,6 +298,16 @@ def read_best_params(spark: SparkSession, path: str) -> BoostingParams:
     )
 
 
+def read_params_file(spark: SparkSession, path: str) -> BoostingParams:
+    """Boosting settings from a JSON file of parameter values; settings it leaves out keep their defaults.
+
+    ``n_estimators`` caps the rounds. The learning rate and the seed are those of all training jobs.
+    """
+    stored = spark.read.schema(PARAMS_SCHEMA).option("multiLine", True).option("mode", "FAILFAST").json(path).first()
+    values = {k: v for k, v in stored.asDict().items() if k not in ("boosting", "not_applied", *FIXED)}
+    return BoostingParams().with_overrides(max_rounds=values.pop("n_estimators"), **values, **FIXED)
+
+
 @dataclass
 class TuneRun:
     search: SearchRun
@@ -345,8 +358,12 @@ def run_kfold(
     n_folds: int = 5,
     patience: int = CV_PATIENCE,
     table: DataFrame | None = None,
+    metrics: tuple[str, ...] = STOP_METRICS,
 ) -> KFoldRun:
-    """One model per fold, stopped early on its held-out fold; keeps models and out-of-fold predictions."""
+    """One model per fold, stopped early on its held-out fold by the chosen ``metrics``.
+
+    Keeps the models, as ``model_<fold>`` under ``out_dir``, and the out-of-fold predictions.
+    """
     out_dir = out_dir or new_work_dir(spark, "kfold")
     table = table if table is not None else shared_training_table(spark, data_dir)
     # The fold assignment is stored partitioned by fold, so each fold's predictions read only its rows.
@@ -357,7 +374,7 @@ def run_kfold(
     def parts(k: int):
         return rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)
 
-    results = run_folds(parts, list(range(n_folds)), params, patience, threads=n_folds)
+    results = run_folds(parts, list(range(n_folds)), params, patience, threads=n_folds, metrics=metrics)
     paths = []
     oof_parts = []
     for r in results:
@@ -395,3 +412,44 @@ def oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     params = read_best_params(spark, tuned.params_path)
     return run_kfold(spark, data_dir, params, table=tuned.search.training).oof
 
+
+# --- scoring with saved models ----------------------------------------------
+
+
+def score_with_folds(spark: SparkSession, book: DataFrame, models_dir: str, out_path: str) -> DataFrame:
+    """Scores every bucket of a book with all fold models saved under ``models_dir``.
+
+    The forecast ``target`` is the models' mean prediction and is written as ``row_id,target``
+    CSV to ``out_path``; ``lowest`` and ``highest`` show how far the models disagree. Nothing is
+    fitted and no training data is read.
+    """
+    models = [PipelineModel.load(path) for path in matching_paths(spark, f"{models_dir}/model_*")]
+    if not models:
+        raise ValueError(f"no fold models under {models_dir}")
+    scored = models[0].stages[0].transform(B.book_features(book))
+    names = [f"_fold{i}" for i in range(len(models))]
+    for name, model in zip(names, models):
+        scored = model.stages[-1].setPredictionCol(name).transform(scored)
+    mean = sum(map(F.col, names), F.lit(0.0)) / len(names)
+    out = write_table(
+        scored.select("row_id", mean.alias("target"), F.least(*names).alias("lowest"), F.greatest(*names).alias("highest")),
+        f"{new_work_dir(spark, 'fold_scores')}/scores.parquet",
+    )
+    write_predictions(out, out_path)
+    return out
+
+
+def holdout_test_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout metrics with early stopping on the test rows, by either metric or by RMSE alone.
+
+    The test rows choose the rounds, so the metrics are optimistic.
+    """
+    runs = {
+        name: run_train_holdout(spark, data_dir, validate_on="test", metrics=metrics)
+        for name, metrics in (("either", STOP_METRICS), ("rmse", ("rmse",)))
+    }
+    rows = [
+        run.metrics.select(F.lit(name).alias("stop_metric"), F.col("rounds").cast("int"), "mae", "mse", "r2", "rmspe", "n_train", "n_test")
+        for name, run in runs.items()
+    ]
+    return rows[0].unionByName(rows[1])

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickvol.functions.prices import row_id as bucket_name
 from tickvol.operators import book as B
+from tickvol.operators import drift
 from tickvol.session import new_work_dir
 from tickvol.sources.tables import Dataset
 
@@ -73,14 +75,14 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched snapshot table reduced to keys and volatilities."""
-    return B.project_to_bucket_columns(B.enrich_book(Dataset(spark, data_dir).book_train()))
+    """The enriched snapshot table reduced to keys and volatilities: a bucket's row once per snapshot."""
+    return B.snapshot_volatilities(Dataset(spark, data_dir).book_train())
 
 
 def row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text key of every bucket of the training book."""
-    f = B.book_features(Dataset(spark, data_dir).book_train())
-    return f.select("stock_id", "time_id", "row_id")
+    buckets = Dataset(spark, data_dir).book_train().select("stock_id", "time_id").distinct()
+    return buckets.withColumn("row_id", bucket_name())
 
 
 def _returns(spark: SparkSession, data_dir: str, scope: str) -> DataFrame:
@@ -99,8 +101,8 @@ def log_return_bucket_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Realized volatility per bucket from the per-snapshot returns."""
-    return B.realized_volatility(B.log_returns(Dataset(spark, data_dir).book_train()))
+    """Realized volatility of both levels per bucket."""
+    return B.book_features(Dataset(spark, data_dir).book_train()).select("stock_id", "time_id", "vol", "vol2")
 
 
 def attach_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +117,8 @@ def attach_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each snapshot column per bucket, with the bucket's volatilities."""
-    return B.bucket_mean(B.enrich_book(Dataset(spark, data_dir).book_train()))
+    book = Dataset(spark, data_dir).book_train()
+    return B.bucket_mean(book, B.book_features(book))
 
 
 def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +134,9 @@ def book_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def test_book_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-stock quality report of the test snapshot feed, checked before its buckets are scored."""
     return B.book_validation(Dataset(spark, data_dir).book_test())
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the test buckets' volatilities have moved from the training buckets', per stock and overall."""
+    ds = Dataset(spark, data_dir)
+    return drift.feature_drift(B.book_features(ds.book_train()), B.book_features(ds.book_test()))

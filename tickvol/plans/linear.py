@@ -93,6 +93,19 @@ def score_with_model(spark: SparkSession, book: DataFrame, model: PipelineModel,
     return read_predictions(spark, out_path)
 
 
+def forecast_with_saved(spark: SparkSession, book: DataFrame, models: dict[str, str], out_path: str) -> DataFrame:
+    """Scores every bucket of a book with models saved earlier; ``models`` maps forecast names to model paths.
+
+    The forecast named ``target`` is written as ``row_id,target`` CSV to ``out_path``.
+    """
+    scored = B.book_features(book)
+    for name, path in models.items():
+        scored = PipelineModel.load(path).transform(scored).withColumnRenamed("prediction", name).drop("features")
+    out = write_table(scored.select("row_id", *models), f"{new_work_dir(spark, 'forecast')}/forecast.parquet")
+    write_predictions(out, out_path)
+    return out
+
+
 def score_book_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every test bucket with the saved linear baseline and writes the predictions file."""
     run = run_linear_job(spark, data_dir)

@@ -384,3 +384,17 @@ SENTINEL_FILL_SQL = "WITH m AS (SELECT " + ", ".join(
     f"CASE WHEN {_present_sql(c, k)} IS NULL THEN CAST(m_{c} - 1 AS {'DOUBLE' if k == 'double' else 'INTEGER'}) ELSE {c} END AS {c}"
     for c, k in _TRADE_COLUMNS
 ) + "\nFROM trade_train, m"
+
+# Largest gap between the cumulative shares of training and test buckets, per stock and for all (NULL).
+FEATURE_DRIFT_SQL = f"""WITH b AS (
+  SELECT stock_id, vol, vol2, 1 AS tr, 0 AS te FROM ({BOOK_FEATURES_SQL})
+  UNION ALL SELECT stock_id, vol, vol2, 0, 1 FROM ({TEST_FEATURES_SQL})),
+g AS (SELECT * FROM b UNION ALL SELECT NULL, vol, vol2, tr, te FROM b),
+c AS (SELECT stock_id, SUM(tr) OVER s AS n, SUM(te) OVER s AS m,
+        SUM(tr) OVER v1 AS n1, SUM(te) OVER v1 AS m1, SUM(tr) OVER v2 AS n2, SUM(te) OVER v2 AS m2
+      FROM g WINDOW s AS (PARTITION BY stock_id), v1 AS (PARTITION BY stock_id ORDER BY ROUND(vol, 12)),
+        v2 AS (PARTITION BY stock_id ORDER BY ROUND(vol2, 12)))
+SELECT stock_id, CAST(MAX(n) AS BIGINT) AS train_buckets, CAST(MAX(m) AS BIGINT) AS test_buckets,
+       MAX(ABS(n1 / NULLIF(n, 0) - m1 / NULLIF(m, 0))) AS vol_shift,
+       MAX(ABS(n2 / NULLIF(n, 0) - m2 / NULLIF(m, 0))) AS vol2_shift
+FROM c GROUP BY stock_id"""

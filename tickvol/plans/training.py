@@ -32,7 +32,7 @@ def build_training_table(
 def shared_training_table(spark: SparkSession, data_dir: str, scope: str = "stock") -> DataFrame:
     """The stored training table of these inputs, built by the first job that asks for it."""
     ds = Dataset(spark, data_dir)
-    inputs = files_fingerprint(spark, [ds.path("book_train"), ds.path("trade_train"), ds.path("targets")])
+    inputs = files_fingerprint(spark, ds.training_inputs())
     store = f"{shared_dir(spark)}/training-{inputs}-{scope}"
     found = complete_table(spark, store, "training_table.parquet")
     return spark.read.parquet(found) if found else build_training_table(spark, data_dir, new_run(store), scope)

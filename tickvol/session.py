@@ -112,10 +112,15 @@ def complete_table(spark: SparkSession, store: str, name: str) -> str | None:
     Every run writes to a folder of its own, so what an interrupted run left behind is
     never in the way: it lacks the success mark and is passed over.
     """
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{store}/*/{name}/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return min((f.getPath().getParent().toString() for f in found or []), default=None)
+    found = matching_paths(spark, f"{store}/*/{name}/_SUCCESS")
+    return found[0].removesuffix("/_SUCCESS") if found else None
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths in a shared store that match a pattern, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
 
 
 def new_run(store: str) -> str:

@@ -8,10 +8,9 @@ every run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from tickvol import schemas
-from tickvol.sources.tables import check_schema, normalise_nan
+from tickvol.sources.tables import check_schema, normalise_nan, read_csv, with_sequence
 
 
 def write_predictions(preds: DataFrame, path: str, single_file: bool = False) -> None:
@@ -30,26 +29,6 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schemas.PREDICTIONS)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads CSV with a header that must name the declared columns in order.
-
-    ``enforceSchema=False`` makes Spark check every file's header against the
-    schema and fail on a mismatch instead of reading columns by position.
-    """
-    return (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path)
-    )
-
-
-def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The label file: ``stock_id,time_id,target`` with a header; an empty target is NULL."""
-    return normalise_nan(read_csv(spark, path, schemas.LABELS))
-
-
 def write_labels_csv(labels: DataFrame, path: str) -> None:
     """Writes labels as CSV with the header ``stock_id,time_id,target``."""
     labels.select("stock_id", "time_id", "target").write.mode("errorifexists").option("header", True).csv(path)
@@ -61,9 +40,15 @@ def append_metrics(metrics: DataFrame, path: str) -> DataFrame:
     return metrics.sparkSession.read.parquet(path)
 
 
-def write_book_by_stock(book: DataFrame, root: str) -> None:
-    """Writes a book as one folder per stock, ``stock_id=<n>``, the files lacking the column."""
-    book.write.mode("errorifexists").partitionBy("stock_id").parquet(root)
+def write_book_by_stock(book: DataFrame, root: str, numbered: bool = True) -> None:
+    """Writes a book as one folder per stock, ``stock_id=<n>``, the files lacking the column.
+
+    Rows are dealt to the tasks by ranges of stock and bucket, so a stock gets files by its
+    size, and every bucket lies in one file in the order of its snapshots. That order may
+    stand for the publication number: without ``numbered`` the files lack ``seq``.
+    """
+    ordered = book.repartitionByRange("stock_id", "time_id").sortWithinPartitions("stock_id", "time_id", "seconds_in_bucket", "seq")
+    (ordered if numbered else ordered.drop("seq")).write.mode("errorifexists").partitionBy("stock_id").parquet(root)
 
 
 def read_book_by_stock(
@@ -71,21 +56,15 @@ def read_book_by_stock(
 ) -> DataFrame:
     """Reads a per-stock book; ``stock_id`` is the integer after the last ``=`` of each folder.
 
-    With ``stocks`` (folder paths or stock ids) only those folders are read.
+    With ``stocks`` (folder paths or stock ids) only those folders are read; a missing
+    one is an error. Files without ``seq`` are numbered by the place of their rows.
     ``check`` compares the stored column types with the declared ones first;
     a caller reading many stocks of one layout can check it once.
     """
-    no_stock = T.StructType([f for f in schemas.BOOK.fields if f.name != "stock_id"])
-    full = T.StructType(list(no_stock.fields) + [T.StructField("stock_id", T.IntegerType())])
     if stocks is not None and not stocks:
         raise ValueError("the list of stocks is empty")
-    reader = spark.read.schema(full).option("basePath", root)
-    if stocks:
-        paths = [s if "/" in str(s) else f"{root.rstrip('/')}/stock_id={s}" for s in stocks]
-        df = reader.parquet(*paths)
-    else:
-        df = reader.parquet(root)
+    paths = [s if "/" in str(s) else f"{root.rstrip('/')}/stock_id={s}" for s in stocks or []] or [root]
+    df = with_sequence(spark.read.option("basePath", root).parquet(*paths))
     if check:
-        check_schema(spark.read.parquet(root).schema, no_stock, root)
+        check_schema(df.schema, schemas.BOOK, root)
     return normalise_nan(df.select(*[f.name for f in schemas.BOOK.fields]))
-

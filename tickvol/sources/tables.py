@@ -10,10 +10,12 @@ late rows too) and turns NaN in double columns into NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvol import schemas
 from tickvol.functions.prices import nan_to_null
+from tickvol.session import path_exists
 
 
 class SchemaMismatch(ValueError):
@@ -52,9 +54,15 @@ def normalise_nan(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def with_sequence(book: DataFrame) -> DataFrame:
+    """A book read from files without ``seq`` gets each row's place in its file instead."""
+    return book if "seq" in book.columns else book.withColumn("seq", F.col("_metadata.row_index"))
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table, check it against ``schema`` and keep the declared columns."""
     df = spark.read.parquet(path)
+    df = with_sequence(df) if "seq" in schema.names else df
     check_schema(df.schema, schema, path)
     return normalise_nan(df.select(*[f.name for f in schema.fields]))
 
@@ -74,8 +82,32 @@ def scan_targets(spark: SparkSession, path: str) -> DataFrame:
     return scan_parquet(spark, path, schemas.LABELS)
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads CSV with a header that must name the declared columns in order.
+
+    ``enforceSchema=False`` makes Spark check every file's header against the
+    schema and fail on a mismatch instead of reading columns by position.
+    """
+    return (
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
+        .option("mode", "FAILFAST")
+        .schema(schema)
+        .csv(path)
+    )
+
+
+def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The label file: ``stock_id,time_id,target`` with a header; an empty target is NULL."""
+    return normalise_nan(read_csv(spark, path, schemas.LABELS))
+
+
 class Dataset:
-    """The tables of one dataset folder."""
+    """The tables of one dataset folder.
+
+    Books may be stored as one folder per stock and without ``seq``; labels may be the CSV
+    file ``train.csv`` instead of the table ``targets.parquet``.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -93,5 +125,14 @@ class Dataset:
     def trades(self) -> DataFrame:
         return scan_trades(self.spark, self.path("trade_train"))
 
+    def labels_path(self) -> str:
+        table, file = self.path("targets"), f"{self.data_dir}/train.csv"
+        return file if not path_exists(self.spark, table) and path_exists(self.spark, file) else table
+
     def targets(self) -> DataFrame:
-        return scan_targets(self.spark, self.path("targets"))
+        path = self.labels_path()
+        return read_labels_csv(self.spark, path) if path.endswith(".csv") else scan_targets(self.spark, path)
+
+    def training_inputs(self) -> list[str]:
+        """Paths of everything that the training table is made from."""
+        return [self.path("book_train"), self.path("trade_train"), self.labels_path()]
