@@ -260,14 +260,6 @@ def enrich_book(book: DataFrame, scope: str = "stock", block_width: int = DEFAUL
     )
 
 
-def realized_volatility(returns: DataFrame) -> DataFrame:
-    """Per bucket ``sqrt(sum(log_return^2))`` of both levels from a returns table."""
-    return returns.groupBy(*KEYS).agg(
-        F.sqrt(F.sum(F.col("log_return1") * F.col("log_return1"))).alias("vol"),
-        F.sqrt(F.sum(F.col("log_return2") * F.col("log_return2"))).alias("vol2"),
-    )
-
-
 def attach_volatility(book: DataFrame, features: DataFrame) -> DataFrame:
     """Every snapshot with its own bucket's ``vol`` and ``vol2``, matched on both keys."""
     return book.join(features.select(*KEYS, "vol", "vol2"), KEYS, "inner")
