@@ -1,13 +1,14 @@
 """Find personal data, and the words that give it away.
 
 Patterns find the protected entities themselves: e-mail addresses, IP addresses,
-card numbers and phone numbers. Words next to them may disclose them just as well,
-such as a name that always stands beside the same address. How much a term reveals
+card numbers and phone numbers. Other words of a text may disclose them just as well,
+such as a name that always comes with the same address. How much a term reveals
 is estimated from the whole corpus: the pointwise mutual information between term
 and entity, as a share of the information content of the entity. Terms above
-``GENERALISE`` are replaced by their kind of word, those above ``REMOVE`` by nothing.
+``GENERALISE`` are replaced by their kind of word, those above ``REMOVE`` by nothing,
+wherever they stand in a text that holds the entity.
 
-A term counts as evidence once for each distinct surrounding, so copies of one text
+A term counts as evidence once for each distinct text, so copies of one text
 prove nothing. Null and empty texts hold nothing; equal texts get equal spans;
 an empty table gives an empty table.
 """
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.llm.rows import map_rows, select_texts, stored, text_key
+from tickvol.llm.rows import map_rows, select_texts, small_side, stored, text_key
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -31,18 +32,16 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{2,}")
 
-#: Words on each side of an entity that may disclose it, and how far they are looked for.
-NEAR_WORDS, NEAR_CHARS = 5, 120
-#: Distinct surroundings in which term and entity must have met.
+#: Distinct texts in which term and entity must have met.
 LEAST_SUPPORT = 3
-#: Share of an entity's surroundings that must hold the term.
+#: Share of an entity's texts that must hold the term.
 LEAST_SHARE = 0.5
 #: Disclosed share of the entity's information from which a term is generalised, or removed.
 GENERALISE, REMOVE = 0.5, 0.8
 
 SPAN = "struct<kind:string,start:int,end:int>"
-FOUND = f"""doc_id {{id}}, key binary, spans array<{SPAN}>,
- near array<struct<entity:long,surrounding:long,term:string,start:int,end:int>>"""
+FOUND = f"doc_id {{id}}, key binary, n_chars long, spans array<{SPAN}>, entities array<long>"
+ADDED = "array<struct<start:int,end:int,reveals:double>>"
 
 
 def emails(text: str):
@@ -83,80 +82,116 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
-def near_terms(text: str, spans: list[tuple[str, int, int]]):
-    """Words beside each entity: (entity, surrounding, term, start, end).
-
-    ``surrounding`` stands for the other words there, by their lowest hash, so that
-    texts copied with small edits count as one surrounding.
-    """
-    for kind, start, end in spans:
-        before = list(WORD.finditer(text, max(0, start - NEAR_CHARS), start))[-NEAR_WORDS:]
-        words = before + [m for _, m in zip(range(NEAR_WORDS), WORD.finditer(text, end, end + NEAR_CHARS))]
-        words = [m for m in words if not any(a < m.end() and m.start() < b for _, a, b in spans)]
-        entity, hashes = _hash(f"{kind} {text[start:end].lower()}"), sorted({_hash(m[0].lower()) for m in words})
-        for m in words:
-            term = m[0].lower()
-            others = [h for h in hashes[:2] if h != _hash(term)]
-            yield entity, others[0] if others else 0, term, m.start(), m.end()
+def other_words(text: str, spans: list[dict]) -> list[re.Match]:
+    """The words outside the entities."""
+    inside = bytearray(len(text))
+    for s in spans:
+        inside[s["start"] : s["end"]] = b"\1" * (s["end"] - s["start"])
+    return [m for m in WORD.finditer(text) if not any(inside[m.start() : m.end()])]
 
 
 def find_entities(texts: DataFrame) -> DataFrame:
-    """Entities of every text and the words beside them; ``key`` identifies the text."""
+    """Entities of every text; ``key`` identifies the text."""
 
     def run(batches):
         for batch in batches:
             spans = [personal_spans(t) for t in batch["text"]]
             yield {
-                "doc_id": batch["doc_id"], "key": batch["key"],
+                "doc_id": batch["doc_id"], "key": batch["key"], "n_chars": [len(t) for t in batch["text"]],
                 "spans": [[dict(zip(("kind", "start", "end"), s)) for s in own] for own in spans],
-                "near": [
-                    [dict(zip(("entity", "surrounding", "term", "start", "end"), n)) for n in near_terms(t, own)]
-                    for t, own in zip(batch["text"], spans)
-                ],
+                "entities": [list({_hash(f"{kind} {t[a:b].lower()}") for kind, a, b in own}) for t, own in zip(batch["text"], spans)],
             }
 
-    return map_rows(texts.withColumn("key", text_key(F.col("text"))), FOUND.format(id=texts.schema["doc_id"].dataType.simpleString()), run)
+    return map_rows(texts, FOUND.format(id=texts.schema["doc_id"].dataType.simpleString()), run)
+
+
+def texts_in_question(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """Each distinct text with entities that enough texts hold to tell what discloses them (``entities``)."""
+    held = found.where("size(entities) > 0").groupBy("key").agg(F.first(F.struct("n_chars", "spans", "entities")).alias("own"))
+    each = held.select("key", F.explode("own.entities").alias("entity"))
+    often = each.groupBy("entity").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_SUPPORT).select("entity")
+    kept = each.join(often, "entity").groupBy("key").agg(F.collect_list("entity").alias("entities"))
+    own = stored(held.select("key", "own.n_chars", "own.spans").join(kept, "key"), "repeated-entities")
+    return texts.select("key", "text").join(small_side(own), "key").dropDuplicates(["key"])
+
+
+def words_of(texts: DataFrame) -> DataFrame:
+    """The distinct words of each text outside its entities."""
+
+    def run(batches):
+        for batch in batches:
+            words = [list({m[0].lower() for m in other_words(t, s)}) for t, s in zip(batch["text"], batch["spans"])]
+            yield {"key": batch["key"], "entities": batch["entities"], "weight": batch["weight"], "words": words}
+
+    return map_rows(texts, "key binary, entities array<long>, weight double, words array<string>", run)
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in the corpus."""
-    words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
-    return words.where(F.length("term") > 1).groupBy("term").agg(F.count("*").alias("n_term"))
+def text_weights(found: DataFrame, shared: DataFrame) -> DataFrame:
+    """By text: what it counts for as evidence, and what each of its rows does (``row_weight``)."""
+    copies = found.groupBy("key").agg(F.count("*").alias("copies"), F.first("n_chars").alias("n_chars"))
+    weighed = copies.join(shared.select("key", "weight"), "key", "left").withColumn("weight", F.coalesce("weight", F.lit(1.0)))
+    return weighed.withColumn("row_weight", F.col("weight") / F.col("copies"))
 
 
-def disclosing_terms(found: DataFrame, counts: DataFrame) -> DataFrame:
-    """Pairs of entity and term with the share of the entity's information that the term reveals."""
-    near = found.select(F.explode("near").alias("near")).select("near.*")
-    pairs = near.groupBy("entity", "term", "surrounding").agg(F.lit(1).alias("one"))
-    pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_SUPPORT)
-    entities = near.groupBy("entity", "surrounding").agg(F.lit(1).alias("one")).groupBy("entity").agg(F.count("*").alias("n_entity"))
-    total = counts.agg(F.sum("n_term")).first()[0] or 1
-    places = max(1.0, total / (2 * NEAR_WORDS))
+def text_counts(texts: DataFrame, terms: DataFrame, weights: DataFrame) -> DataFrame:
+    """In how many distinct texts of the corpus each of the ``terms`` occurs."""
+    weighed = texts.join(small_side(weights.where("row_weight < 1").select("key", "row_weight")), "key", "left")
+    words = weighed.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"), F.coalesce("row_weight", F.lit(1.0)).alias("w"))
+    return words.join(small_side(terms), "term", "left_semi").groupBy("term").agg(F.sum("w").alias("n_term"))
+
+
+def disclosing_terms(texts: DataFrame, found: DataFrame, shared: DataFrame) -> DataFrame:
+    """Pairs of entity and term with the share of the entity's information that the term reveals.
+
+    By chance a text holds a term as often as all texts do, or more often if it is longer.
+    """
+    each = shared.select(F.explode("entities").alias("entity"), "weight", "n_chars")
+    entities = each.groupBy("entity").agg(
+        F.sum("weight").alias("n_entity"), (F.sum(F.col("weight") * F.col("n_chars")) / F.sum("weight")).alias("mean_chars")
+    )
+    met = words_of(shared).select(F.explode("entities").alias("entity"), "words", "weight").select("entity", F.explode("words").alias("term"), "weight")
+    pairs = met.groupBy("entity", "term").agg(F.round(F.sum("weight"), 6).alias("n_both")).where(F.col("n_both") >= LEAST_SUPPORT)
     share = F.least(F.lit(1.0), F.col("n_both") / F.col("n_entity"))
-    by_chance = F.least(F.lit(1.0), F.col("n_term") / F.lit(places))
-    reveals = F.log2(share / by_chance) / F.log2(F.lit(places) / F.col("n_entity"))
-    return (
-        pairs.join(entities, "entity").where(share >= LEAST_SHARE).join(counts, "term")
-        .select("entity", "term", reveals.alias("reveals")).where(F.col("reveals") >= GENERALISE)
+    pairs = stored(pairs.join(entities, "entity").withColumn("share", share).where(F.col("share") >= LEAST_SHARE), "pairs")
+    weights = stored(text_weights(found, shared), "text-weights")
+    n_texts, n_chars = weights.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("n_chars"))).first()
+    counts = text_counts(texts, stored(pairs.select("term").distinct(), "terms"), weights)
+    places = F.least(F.lit(n_texts or 0.0), F.lit(n_chars or 0.0) / F.col("mean_chars"))
+    by_chance = F.least(F.lit(1.0), F.greatest("n_term", "n_both") / places)
+    reveals = F.log2(F.col("share") / by_chance) / F.log2(places / F.col("n_entity"))
+    return pairs.join(counts, "term", "left").where(places > F.col("n_entity")).select("entity", "term", reveals.alias("reveals")).where(
+        F.col("reveals") >= GENERALISE
     )
 
 
-def added_spans(found: DataFrame, terms: DataFrame) -> DataFrame:
-    """For each text with disclosing terms: their spans and how much each reveals."""
-    near = found.select("key", F.explode("near").alias("near")).select("key", "near.*").drop("surrounding")
-    spans = near.join(terms, ["entity", "term"]).groupBy("key", "start", "end").agg(F.max("reveals").alias("reveals"))
-    return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "reveals"))).alias("added"))
+def added_spans(shared: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each text with disclosing terms: all places where they stand, and how much each reveals."""
+    each = shared.select("key", F.explode("entities").alias("entity")).join(terms, "entity")
+    own = each.groupBy("key", "term").agg(F.max("reveals").alias("reveals")).groupBy("key").agg(F.collect_list(F.struct("term", "reveals")).alias("terms"))
+
+    def run(batches):
+        for batch in batches:
+            added = []
+            for text, spans, terms in zip(batch["text"], batch["spans"], batch["terms"]):
+                reveals = {t["term"]: t["reveals"] for t in terms}
+                words = [m for m in other_words(text, spans) if m[0].lower() in reveals]
+                added.append([{"start": m.start(), "end": m.end(), "reveals": reveals[m[0].lower()]} for m in words])
+            yield {"key": batch["key"], "added": added}
+
+    return map_rows(shared.select("key", "text", "spans").join(own, "key"), f"key binary, added {ADDED}", run)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document's protected entities (``spans``) and disclosing terms (``added``)."""
-    texts = select_texts(docs, id_col, text_col)
+    texts = select_texts(docs, id_col, text_col).withColumn("key", text_key(F.col("text")))
     found = stored(find_entities(texts), "entities")
-    terms = stored(disclosing_terms(found, stored(word_counts(texts), "word-counts")), "disclosing-terms")
-    none = F.array().cast("array<struct<start:int,end:int,reveals:double>>")
-    return found.join(added_spans(found, terms), "key", "left").select(
-        "doc_id", "key", "spans", F.coalesce("added", none).alias("added")
-    )
+    shared = stored(texts_in_question(texts, found).withColumn("weight", F.lit(1.0)), "texts-in-question")
+    none = F.array().cast(ADDED)
+    if shared.isEmpty():
+        return found.select("doc_id", "key", "spans", none.alias("added"))
+    terms = stored(disclosing_terms(texts, found, shared), "disclosing-terms")
+    added = stored(added_spans(shared, terms), "disclosing-spans")
+    return found.join(small_side(added), "key", "left").select("doc_id", "key", "spans", F.coalesce("added", none).alias("added"))
 
 
 def replace_spans(text: str, spans: list[dict], added: list[dict]) -> str:
