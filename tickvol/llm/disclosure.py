@@ -8,8 +8,9 @@ and entity, as a share of the information content of the entity. Terms above
 ``GENERALISE`` are replaced by their kind of word, those above ``REMOVE`` by nothing,
 wherever they stand in a text that holds the entity.
 
-A term counts as evidence once for each distinct text, so copies of one text
-prove nothing. Null and empty texts hold nothing; equal texts get equal spans;
+A term counts as evidence once for each group of near-copies, so copies of one text
+prove nothing, while different texts that share a phrase count each. Texts are
+near-copies if their MinHash signatures over word shingles agree in some band. Null and empty texts hold nothing; equal texts get equal spans;
 an empty table gives an empty table.
 """
 
@@ -17,11 +18,13 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.llm.rows import map_rows, select_texts, small_side, stored, text_key
+from tickvol.llm.simhash import connected
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -32,6 +35,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{2,}")
 
+#: Words of a shingle; odd factors that give the MinHash values, and values in a band.
+SHINGLE, BAND = 4, 2
+FACTORS = [xxhash.xxh3_64_intdigest(bytes([i])) | 1 for i in range(8)]
 #: Distinct texts in which term and entity must have met.
 LEAST_SUPPORT = 3
 #: Share of an entity's texts that must hold the term.
@@ -115,6 +121,34 @@ def texts_in_question(texts: DataFrame, found: DataFrame) -> DataFrame:
     return texts.select("key", "text").join(small_side(own), "key").dropDuplicates(["key"])
 
 
+def signature_bands(text: str) -> list[int]:
+    """Pairs of MinHash values: texts with nine tenths of their shingles in common nearly always share one, others hardly ever."""
+    words = text.lower().split()
+    shingles = [xxhash.xxh3_64_intdigest(" ".join(words[i : i + SHINGLE])) for i in range(max(1, len(words) - SHINGLE + 1))]
+    hashes = np.array(shingles, np.uint64)
+    lowest = [int((hashes * np.uint64(f)).min()) for f in FACTORS]
+    return [_hash(f"{i} {lowest[i : i + BAND]}") for i in range(0, len(lowest), BAND)]
+
+
+def with_weights(texts: DataFrame) -> DataFrame:
+    """``texts`` with what each counts for as evidence (``weight``): near-copies share the weight of one text."""
+
+    def run(batches):
+        for batch in batches:
+            yield {
+                "key": batch["key"], "node": [int.from_bytes(k[:8], "big", signed=True) for k in batch["key"]],
+                "bands": [signature_bands(t) for t in batch["text"]],
+            }
+
+    signed = stored(map_rows(texts.select("key", "text"), "key binary, node long, bands array<long>", run), "signatures")
+    each = signed.select("node", F.explode("bands").alias("band"))
+    lowest = each.groupBy("band").agg(F.min("node").alias("root"))
+    roots = connected(each.join(lowest, "band").where("node > root").select(F.col("node").alias("a"), F.col("root").alias("b")).distinct())
+    grouped = signed.select("key", "node").join(roots, "node", "left").select("key", F.coalesce("root", "node").alias("root"))
+    sizes = grouped.groupBy("root").agg((1 / F.count("*")).alias("weight"))
+    return texts.join(grouped.join(sizes, "root").select("key", "weight"), "key")
+
+
 def words_of(texts: DataFrame) -> DataFrame:
     """The distinct words of each text outside its entities."""
 
@@ -185,10 +219,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Every document's protected entities (``spans``) and disclosing terms (``added``)."""
     texts = select_texts(docs, id_col, text_col).withColumn("key", text_key(F.col("text")))
     found = stored(find_entities(texts), "entities")
-    shared = stored(texts_in_question(texts, found).withColumn("weight", F.lit(1.0)), "texts-in-question")
+    shared = stored(texts_in_question(texts, found), "texts-in-question")
     none = F.array().cast(ADDED)
     if shared.isEmpty():
         return found.select("doc_id", "key", "spans", none.alias("added"))
+    shared = stored(with_weights(shared), "weighed-texts")
     terms = stored(disclosing_terms(texts, found, shared), "disclosing-terms")
     added = stored(added_spans(shared, terms), "disclosing-spans")
     return found.join(small_side(added), "key", "left").select("doc_id", "key", "spans", F.coalesce("added", none).alias("added"))
