@@ -6,8 +6,8 @@ keeps its anchors wherever it stands. A fingerprint holds the anchors of lowest
 with their places. Two fingerprints are alike as far as they share anchors in the same
 order.
 
-Texts shorter than a k-mer have one anchor for the whole text, empty and null texts
-none; two texts without anchors are alike. Equal texts have equal fingerprints.
+Texts without a syncmer, such as all that are shorter than a k-mer, have one anchor for
+the whole text, empty and null texts none; two texts without anchors are alike. Equal texts have equal fingerprints.
 """
 
 from __future__ import annotations
@@ -39,8 +39,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 def anchors(data: bytes) -> Anchors:
     """The closed syncmers of lowest hash, as (place, hash) in order of place."""
+    whole_text = [(0, xxhash.xxh32_intdigest(data))] if data else []
     if len(data) < S + WINDOW - 1:
-        return [(0, xxhash.xxh32_intdigest(data))] if data else []
+        return whole_text
     inner = _mix(np.ndarray(len(data) - S + 1, "<u8", data, strides=(1,)))
     lowest = inner
     for width in (1, 2, 4, 8, 16):
@@ -48,6 +49,8 @@ def anchors(data: bytes) -> Anchors:
     lowest = np.minimum(lowest[:-1], lowest[1:])
     last = len(inner) - WINDOW + 1
     places = np.flatnonzero(np.minimum(inner[:last], inner[WINDOW - 1 :]) == lowest)
+    if not len(places):
+        return whole_text
     whole = np.zeros(len(places), np.uint64)
     for at in range(0, WINDOW, S):
         whole = _mix(whole + inner[places + at])
