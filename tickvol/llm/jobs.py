@@ -95,7 +95,7 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fingerprints react when a text's second half is replaced by the start of the next document."""
 
     def compare(rows):
-        out, known = defaultdict(list), ("", [])
+        out, known, held = defaultdict(list), ("", []), 0
         for doc_id, text, following in rows:
             own = known[1] if known[0] == text else syncmers.anchors(text.encode())
             known = following, syncmers.anchors(following.encode())
@@ -108,9 +108,10 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
             }
             for name, value in row.items():
                 out[name].append(value)
-            if len(out["doc_id"]) == 1000:
+            held += len(row["fingerprint"]) + len(row["edited_fingerprint"])
+            if len(out["doc_id"]) == 1000 or held > 8_000_000:
                 yield out
-                out = defaultdict(list)
+                out, held = defaultdict(list), 0
         if out:
             yield out
 

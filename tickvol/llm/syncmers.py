@@ -2,9 +2,9 @@
 
 A k-mer of a text's bytes is a closed syncmer if its smallest inner s-mer, by hash,
 lies at either edge. Whether it is one depends on its own bytes alone, so a passage
-keeps its anchors wherever it stands. A fingerprint holds the anchors of lowest hash
-with their places. Two fingerprints are alike as far as they share anchors in the same
-order.
+keeps its anchors wherever it stands. A fingerprint holds all anchors with their places,
+so it grows with the text. Two fingerprints are alike as far as they share anchors in
+the same order; of anchors that repeat, the first matches the first, and so on.
 
 Texts without a syncmer, such as all that are shorter than a k-mer, have one anchor for
 the whole text, empty and null texts none; two texts without anchors are alike. Equal texts have equal fingerprints.
@@ -20,12 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.llm.rows import map_rows, select_texts
+from tickvol.llm.rows import map_rows, portions, select_texts
 
 #: Bytes of the inner s-mers, and s-mers in a k-mer (40 bytes, about one anchor in 16).
 S, WINDOW = 8, 33
-#: Anchors kept in a fingerprint.
-ANCHORS = 64
 
 Anchors = list[tuple[int, int]]
 
@@ -38,7 +36,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def anchors(data: bytes) -> Anchors:
-    """The closed syncmers of lowest hash, as (place, hash) in order of place."""
+    """All closed syncmers, as (place, hash) in order of place."""
     whole_text = [(0, xxhash.xxh32_intdigest(data))] if data else []
     if len(data) < S + WINDOW - 1:
         return whole_text
@@ -54,9 +52,7 @@ def anchors(data: bytes) -> Anchors:
     whole = np.zeros(len(places), np.uint64)
     for at in range(0, WINDOW, S):
         whole = _mix(whole + inner[places + at])
-    hashes = (whole >> np.uint64(32)).astype(np.int64)
-    hashes, first = np.unique(hashes, return_index=True)
-    return sorted(zip(places[first[:ANCHORS]].tolist(), hashes[:ANCHORS].tolist()))
+    return list(zip(places.tolist(), (whole >> np.uint64(32)).tolist()))
 
 
 def as_text(found: Anchors) -> str:
@@ -64,19 +60,25 @@ def as_text(found: Anchors) -> str:
     return ",".join(f"{h:08x}@{place:x}" for place, h in found)
 
 
+def numbered(found: Anchors) -> Iterator[tuple[int, int]]:
+    """Each anchor's hash, and how often it came before."""
+    seen: dict[int, int] = {}
+    for _, h in found:
+        n = seen[h] = seen.get(h, -1) + 1
+        yield h, n
+
+
 def likeness(a: Anchors, b: Anchors) -> float:
     """Share of the anchors that two fingerprints have in common, in the same order (0 to 1)."""
     if not a or not b:
         return float(not a and not b)
-    at = {h: place for place, h in b}
-    lowest = set(sorted({h for _, h in a} | at.keys())[:ANCHORS])
+    at = {anchor: i for i, anchor in enumerate(numbered(b))}
     chain: list[int] = []
-    for _, h in a:
-        if h in at and h in lowest:
-            i = bisect_left(chain, at[h])
-            chain[i : i + 1] = [at[h]]
-    shared = len(chain) / len(lowest)
-    return 2 * shared / (1 + shared)
+    for anchor in numbered(a):
+        if anchor in at:
+            i = bisect_left(chain, at[anchor])
+            chain[i : i + 1] = [at[anchor]]
+    return 2 * len(chain) / (len(a) + len(b))
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -85,7 +87,8 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def run(batches):
         for batch in batches:
-            yield {"doc_id": batch["doc_id"], "fingerprint": [as_text(anchors(t.encode())) for t in batch["text"]]}
+            for a, b in portions(batch["text"]):
+                yield {"doc_id": batch["doc_id"][a:b], "fingerprint": [as_text(anchors(t.encode())) for t in batch["text"][a:b]]}
 
     return map_rows(texts, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, fingerprint string", run)
 
