@@ -1,7 +1,8 @@
 """Find credentials: known patterns, and strings that pass for random.
 
 Patterns find assigned passwords and tokens, access key ids and long hexadecimal
-strings. Other candidates are long unbroken strings that mix letters and digits.
+strings. Other candidates are long unbroken strings that mix letters and digits, alone
+or as the value of any name.
 From its characters each one's encoding is inferred, and a battery tests whether its
 values look random in it: chi-squared uniformity, a runs test and serial correlation.
 What passes is then held against the corpus's own characters: the likelihood ratio
@@ -30,7 +31,9 @@ RANDOM = "random"
 ASSIGN = re.compile(r"""(?ai:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}+")
+#: An equals sign is padding only at the end: what follows one is a string of its own, as in name=value.
+CANDIDATE = re.compile(r"""(?x) (?<![A-Za-z0-9+/_-]) (?=[A-Za-z+/_-]*[0-9])
+ (?: [A-Za-z0-9+/_-]{20,}+ (?: =++ (?![A-Za-z0-9+/_-]) )? | (?: [A-Za-z0-9+/_-]{19}= | [A-Za-z0-9+/_-]{18}== ) (?![A-Za-z0-9+/_=-]) )""")
 
 #: Alphabets a random string may be written in, narrowest first.
 ENCODINGS = {
