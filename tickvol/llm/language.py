@@ -26,8 +26,10 @@ from tickvol.llm.rows import map_rows, portions, select_texts
 
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
-#: Texts learned from; more are thinned out by a hash of their text.
+#: Texts learned from, shared out evenly among the languages; what small languages leave over goes to larger ones.
 KNOWN_TEXTS = 20_000
+#: Each language's quota is at least this, however many languages there are.
+LEAST_QUOTA = 200
 #: Log-probability that a switch of language must gain.
 SWITCH_PENALTY = 12.0
 #: What a language loses on a word in a script it is not written in.
@@ -95,11 +97,26 @@ class LanguageModel:
         return [self.table[own] for own in rows]
 
 
+def sampled_shares(counts: dict[str, int], limit: int) -> dict[str, float]:
+    """The share of each language's texts to learn from: all texts of languages below their quota."""
+    shares, left = {}, float(limit)
+    for i, (lang, n) in enumerate(sorted(counts.items(), key=lambda x: x[1])):
+        quota = max(LEAST_QUOTA, left / (len(counts) - i))
+        shares[lang] = min(1.0, quota / max(1, n))
+        left -= min(n, quota)
+    return shares
+
+
 def fit(docs: DataFrame, limit: int = KNOWN_TEXTS, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from at most about ``limit`` texts of known language."""
+    """Learn from about ``limit`` texts of known language, or ``LEAST_QUOTA`` a language if that is more.
+
+    Larger languages are thinned out by a hash of their texts.
+    """
     known = docs.select(docs[text_col].cast("string").alias("text"), docs[lang_col].cast("string").alias("lang")).dropna()
-    share = min(1.0, limit / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates()
+    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
+    shares = docs.sparkSession.createDataFrame(list(sampled_shares(counts, limit).items()), "lang string, share double")
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("share") * (1 << 40)
+    sample = known.join(F.broadcast(shares), "lang").where(drawn).select("text", "lang").dropDuplicates()
 
     def count(batches):
         for batch in batches:
