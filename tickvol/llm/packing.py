@@ -6,12 +6,14 @@ each length go to which sequences. Every piece then finds its place by joining i
 rank within its length to the plan, so no task ever sees all documents.
 
 Documents longer than a sequence are cut into full pieces; only the first piece may
-be shorter. Null and empty texts hold the end token alone. Repeated rows and
+be shorter. The vocabulary's added tokens, such as ``<|endoftext|>``, are single tokens
+wherever a text holds them. Null and empty texts hold the end token alone. Repeated rows and
 repeated ids are packed as often as they occur. An empty table gives an empty table.
 """
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import defaultdict
 from functools import lru_cache
@@ -32,7 +34,10 @@ BROADCAST_STARTS = 1_000_000
 
 @lru_cache(maxsize=2)
 def _encoding(ranks_file: str):
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_file), special_tokens={})
+    """The vocabulary of a rank file, with the added tokens of the JSON file beside it."""
+    with open(ranks_file.removesuffix(".tiktoken") + ".json", encoding="utf-8") as file:
+        added = {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_file), special_tokens=added)
 
 
 def cut(n: int, size: int) -> list[tuple[int, int]]:
@@ -50,7 +55,7 @@ def tokenized_pieces(docs: DataFrame, ranks_file: str, size: int, end_id: int, w
         for batch in batches:
             out = defaultdict(list)
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text, disallowed_special=()), np.uint32(end_id)).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), np.uint32(end_id)).astype("<u4")
                 for piece, (a, b) in enumerate(cut(len(ids), size)):
                     row = (doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), part, int(seen[b - a]))
                     for name, value in zip(("doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"), row):
