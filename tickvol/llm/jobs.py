@@ -12,8 +12,10 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvol.llm import bpe, credentials, disclosure, language, packing, quality, repeats, simhash, syncmers, toxicity
-from tickvol.llm.rows import documents, span_list, tokenizer_file
+from tickvol.llm import (
+    bpe, codes, credentials, disclosure, divergence, language, leakage, packing, quality, repeats, simhash, syncmers, toxicity,
+)
+from tickvol.llm.rows import documents, span_list, stored, tokenizer_file
 
 
 #: Score from which a document counts as toxic.
@@ -129,3 +131,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress all embeddings to 16 codebook indexes, with the error of each and of its label's vectors together."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    books = codes.fit(vectors, parts=16, entries=64, rounds=2, scale=256)
+    coded = stored(codes.encode(vectors, books, keep=["vec_id", "label"]), "vector-codes")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, coded["label"].eqNullSafe(by_label["label"])).select(
+        "vec_id", F.lower(F.concat_ws("", F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")))).alias("code"),
+        "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in a ten-word window of a benchmark item, and the items they come from."""
+    found = leakage.find_leaks(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), window=10)
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["last"] - h["first"] + 1)
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of each language's sources differs, and the terms that set a source apart."""
+    return divergence.audit(documents(spark, data_dir), least_docs=10, top=10)
