@@ -171,7 +171,7 @@ def text_counts(texts: DataFrame, terms: DataFrame, weights: DataFrame) -> DataF
     """In how many distinct texts of the corpus each of the ``terms`` occurs."""
     weighed = texts.join(small_side(weights.where("row_weight < 1").select("key", "row_weight")), "key", "left")
     words = weighed.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"), F.coalesce("row_weight", F.lit(1.0)).alias("w"))
-    return words.join(small_side(terms), "term", "left_semi").groupBy("term").agg(F.sum("w").alias("n_term"))
+    return words.groupBy("term").agg(F.sum("w").alias("n_term")).join(small_side(terms), "term", "left_semi")
 
 
 def disclosing_terms(texts: DataFrame, found: DataFrame, shared: DataFrame) -> DataFrame:
@@ -248,4 +248,4 @@ def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
     key = text_key(F.coalesce(docs[text_col], F.lit("")))
     replace = F.udf(lambda text, c: text if c is None or text is None else replace_spans(text, c["spans"], c["added"]), "string")
     marked = docs.join(changes, key == changes["key"], "left")
-    return marked.select(*(replace(docs[c], "changes").alias(c) if c == text_col else docs[c] for c in docs.columns))
+    return marked.select(*(replace(docs[c], changes["changes"]).alias(c) if c == text_col else docs[c] for c in docs.columns))

@@ -179,6 +179,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, text_col: str = "text", l
     copied = distinct.where("copies > 1").select("key", F.lit(0).alias("start"), F.col("n_bytes").cast("int").alias("end"))
     each = distinct.select("key", F.explode("phrases").alias("phrase")).select("key", "phrase.*")
     frequent = each.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash", (F.col("n") > largest_group).alias("crowded"))
+    frequent = stored(frequent, "frequent-hashes")  # a join on a stored table can split a hash that many phrases share
     wanted = each.join(frequent, "hash").groupBy("key").agg(F.collect_list(F.struct("hash", "first", "last", "crowded")).alias("phrases"))
     pieces = stored(cut_pieces(texts, stored(wanted, "repeated-phrases"), length).dropDuplicates(["key", "first"]), "pieces")
     spans = repeated_in_groups(pieces, length).unionByName(copied)

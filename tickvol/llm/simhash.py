@@ -129,10 +129,14 @@ def find_links(distinct: DataFrame, distance: int, longest: int = LONGEST_ENTRY)
     crowded = found.where("b IS NULL").select(F.col("a").alias("fingerprint"))
     if crowded.isEmpty():
         return links
-    # Two fingerprints are within the distance exactly if some midpoint is within half of it of both.
-    around = crowded.select(F.explode(ball(F.col("fingerprint"), 64, distance // 2)).alias("midpoint"), "fingerprint")
-    lowest = around.groupBy("midpoint").agg(F.min("fingerprint").alias("a"))
-    return links.unionByName(around.join(lowest, "midpoint").where("a < fingerprint").select("a", F.col("fingerprint").alias("b")).distinct())
+    # Two fingerprints are within the distance exactly if some midpoint is within half of it of both,
+    # where an odd distance is halved into one bit less for one of them and one more for the other.
+    near, far = (
+        crowded.select(F.explode(ball(F.col("fingerprint"), 64, radius)).alias("midpoint"), "fingerprint")
+        for radius in (distance // 2, -(-distance // 2))
+    )
+    lowest = near.groupBy("midpoint").agg(F.min("fingerprint").alias("a"))
+    return links.unionByName(far.join(lowest, "midpoint").where("a <> fingerprint").select("a", F.col("fingerprint").alias("b")).distinct())
 
 
 def connected(links: DataFrame) -> DataFrame:
