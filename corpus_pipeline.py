@@ -14,6 +14,9 @@ from tickvol.llm import disclosure, packing, repeats, simhash, toxicity
 from tickvol.llm.jobs import TOXIC_FROM
 from tickvol.llm.rows import documents, stored, tokenizer_file
 
+#: Nearly all passages of more than 50 words are longer, in each language of the corpus.
+REPEATED_BYTES = 230
+
 
 def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
@@ -31,8 +34,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def strip_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out passages of 400 bytes and more that occur more than once."""
-    return _measured(repeats.strip_repeats(docs, length=400))
+    """Take out passages of ``REPEATED_BYTES`` and more that occur more than once."""
+    return _measured(repeats.strip_repeats(docs, length=REPEATED_BYTES))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -128,7 +128,7 @@ def test_estimator_mapping():
 
     e = gbt_estimator(BoostingParams(learning_rate=1.0, max_depth=3, num_leaves=5), 10, 1000.0)
     assert e.getStepSize() == 0.5 and e.getMaxDepth() == 2 and e.getMaxIter() == 10
-    assert e.getMaxBins() == 255 and e.getMinWeightFractionPerNode() == pytest.approx(0.02)
+    assert e.getMaxBins() == 255 and e.getMinWeightFractionPerNode() == pytest.approx(19.5 / 1000)
     stumpless = gbt_estimator(BoostingParams(min_data_in_leaf=600), 10, 1000.0)
     assert stumpless.getMaxDepth() == 0
 

@@ -154,3 +154,62 @@ def test_running_stream_picks_up_new_files(spark, ds, tmp_path):
     expected = sorted((r["stock_id"], r["time_id"], r["vol"]) for r in B.book_features(book).collect())
     assert [g[:2] for g in got] == [e[:2] for e in expected]
     assert all(g[2] == pytest.approx(e[2], rel=1e-9, abs=1e-15) for g, e in zip(got, expected))
+
+
+def _features(stream):
+    return sorted((r["stock_id"], r["time_id"], r["row_id"], round(r["vol"], 12), round(r["vol2"], 12)) for r in stream.features().collect())
+
+
+def test_compaction_stopped_midway_loses_nothing(spark, ds, tmp_path, monkeypatch):
+    """Stops a compaction before each of its writes, goes on with later files, and compacts twice at the end."""
+    book = ds.book_train()
+    share = F.pmod(F.xxhash64("seq"), F.lit(3))
+    incoming, state = f"{tmp_path}/incoming", f"{tmp_path}/state"
+    stream = BucketFeatureStream(spark, incoming, state, block_width=300)
+    book.where(share == 0).write.parquet(incoming)
+    stream.run_available()
+    before = _features(stream)
+
+    class Stop(Exception):
+        pass
+
+    def stop_at(name):
+        def current(self, table, upto, plain=BucketFeatureStream._current):
+            if table == name:
+                raise Stop
+            return plain(self, table, upto)
+
+        return current
+
+    for name in ("snapshots", "summaries", "features"):
+        with monkeypatch.context() as patch:
+            patch.setattr(BucketFeatureStream, "_current", stop_at(name))
+            with pytest.raises(Stop):
+                stream.compact()
+        assert stream._base() == (None, -1) and _features(stream) == before
+    stream.compact()
+    base = stream._base()
+    assert base[1] == 0 and _features(stream) == before
+
+    book.where((share == 1) | (F.col("seq") % 50 == 0)).write.mode("append").parquet(incoming)  # some of them again
+    book.where("false").write.mode("append").parquet(incoming)
+    BucketFeatureStream(spark, incoming, state, block_width=300).run_available()
+    with monkeypatch.context() as patch:
+        patch.setattr(BucketFeatureStream, "_current", stop_at("blocks"))
+        with pytest.raises(Stop):
+            stream.compact()
+    assert stream._base() == base
+    book.where(share == 2).write.mode("append").parquet(incoming)
+    stream.run_available()
+    before = _features(stream)
+    stream.compact()
+    base = stream._base()
+    stream.compact()
+    assert stream._base() == base and base[1] == 2
+
+    for name in ("features", "summaries"):
+        stored = stream.versions(name)
+        assert stored.count() == stored.select("stock_id", "time_id").distinct().count()
+    assert stream.versions("snapshots").count() == book.select("seq").distinct().count()
+    expected = sorted((r["stock_id"], r["time_id"], r["row_id"], round(r["vol"], 12), round(r["vol2"], 12)) for r in B.book_features(book).collect())
+    assert _features(stream) == before == expected

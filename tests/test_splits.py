@@ -1,6 +1,7 @@
 """Dataset splits: reproducible, independent of partitioning, with the promised shares."""
 
 import math
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,14 +53,25 @@ def test_tail_split_takes_the_last_rows(spark):
     rows = spark.createDataFrame(
         [(s, t, d) for s in (3, 1, 2) for t in (10, 5) for d in (1, 2)], "stock_id int, time_id int, dup int"
     )
-    out = S.tail_split(rows).orderBy("rank").collect()
+    out = S.tail_split(rows).orderBy("stock_id", "time_id", "dup").collect()
     n = len(out)
-    assert [r["rank"] for r in out] == list(range(1, n + 1))
+    assert [r["is_validation"] for r in out] == [i > math.floor(0.7 * n) for i in range(1, n + 1)]
     assert sum(r["is_validation"] for r in out) == n - math.floor(0.7 * n)
     assert all(r["stock_id"] == 3 for r in out if r["is_validation"])
     assert (out[0]["stock_id"], out[0]["time_id"]) == (1, 5)
 
 
+@pytest.mark.parametrize("fraction", [0.0, 0.01, 0.3, 0.5, 0.995, 1.0])
+def test_tail_split_cuts_inside_a_bucket(spark, fraction):
+    # Made-up buckets of very uneven size, so that most cuts fall inside one.
+    sizes = {(s, t): 1 + (7 * s + t) % 90 for s in (5, -2, 11) for t in range(-9000, 9000, 2999)}
+    rows = [(s, t, d) for (s, t), n in sizes.items() for d in range(1, n + 1)]
+    out = S.tail_split(spark.createDataFrame(rows, "stock_id int, time_id int, dup int"), fraction)
+    kept = math.floor((1 - Decimal(str(fraction))) * len(rows))
+    assert {tuple(r)[:3] for r in out.where("is_validation").collect()} == set(sorted(rows)[kept:])
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()  # the split moves no row
+
+
 def test_bucket_split_keeps_copies_together(spark):
     rows = spark.createDataFrame([(1, t, d) for t in range(200) for d in (1, 2, 3)], "stock_id int, time_id int, dup int")
     b = S.bucket_holdout_split(rows.select("stock_id", "time_id").distinct())

@@ -1,6 +1,7 @@
 """Training table, metrics and score summaries on hand-worked inputs."""
 
 import math
+import statistics
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,16 @@ from pyspark.sql import functions as F
 
 from tickvol.functions import metrics as M
 from tickvol.operators import labels as L
-from tickvol.operators.scoring import best_trial, cv_summary, early_stopping, mark_best, regression_report, trial_objective
+from tickvol.operators.scoring import (
+    best_trial,
+    cv_summary,
+    early_stopping,
+    exact_median,
+    mark_best,
+    regression_report,
+    trial_objective,
+    value_range,
+)
 
 
 def test_training_table_repeats_buckets_per_trade(spark):
@@ -166,3 +176,38 @@ def test_metrics_match_plain_formulas(spark, pairs):
             assert got[k] == v, k
         else:
             assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12), k
+
+
+# Made-up scores for the test: odd, even, equal, tiny, infinite and missing ones.
+MEDIANS = {
+    1: [3.0, 1.0, 2.0], 2: [4.0, 1.0, 2.0, 3.5], 3: [0.5] * 7 + [9.0] * 6, 4: [math.inf, math.inf, 1.0], 5: [math.inf, 1.0],
+    6: [-2.0, -1.0, -4.0, 0.0], 7: [5e-324, 0.0, -5e-324], 8: [7.25], 9: [None, 2.0, None], 10: [1e308, 1.0, -1e308, -math.inf], 11: [None],
+    12: [1 + i / 1e6 for i in range(500)], 13: [math.nan, 1.0, 2.0], 14: [-0.0, 0.0, 1.0, -1.0],
+}
+
+
+def test_medians_equal_those_of_sorted_lists(spark):
+    rows = [(g, v) for g, values in MEDIANS.items() for v in values]
+    got = {r["g"]: (r["n"], r["median"]) for r in exact_median(spark.createDataFrame(rows, "g int, v double").repartition(5), "g", "v").collect()}
+    known = {g: [v for v in values if v is not None] for g, values in MEDIANS.items()}
+    order = lambda v: (math.isnan(v), v)
+    want = {g: (len(v), statistics.median(sorted(v, key=order)) if g != 13 else 2.0) for g, v in known.items() if v}
+    assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.floats(allow_nan=False) | st.sampled_from([0.1, 0.3])), min_size=1, max_size=60))
+def test_median_of_any_scores(spark, rows):
+    got = {r["g"]: r["median"] for r in exact_median(spark.createDataFrame(rows, "g int, v double"), "g", "v").collect()}
+    for g in got:
+        values = sorted(v for h, v in rows if h == g)
+        lower, upper = values[(len(values) - 1) // 2], values[len(values) // 2]
+        want = (lower + upper) / 2
+        assert got[g] == want or math.isnan(got[g]) and math.isnan(want)
+
+
+def test_value_ranges_ascend_with_the_values(spark):
+    values = sorted([0.0, 5e-324, 1e-300, 1.0, 1.0 + 1e-15, 1.5, 1e300, math.inf, *(x / 977 for x in range(1, 4000))])
+    frame = spark.createDataFrame([(v,) for v in [-v for v in reversed(values)] + values], "v double").coalesce(1)
+    ranges = [r[0] for r in frame.select(value_range(F.col("v"))).collect()]
+    assert ranges == sorted(ranges) and len(set(ranges)) > 4000

@@ -19,19 +19,20 @@ and RMSPE per round and stop at the first metric that has not improved for
 ``patience`` rounds, keeping that metric's best round. MLlib has no patience
 setting, so the model is fitted for a number of rounds, the validation curves
 are read with ``evaluateEachIteration`` (one pass for all rounds), and if no
-stop shows, the model is fitted again with more rounds; the kept model is
-then refitted with exactly the kept number of rounds.
+stop shows, boosting goes on from the fitted trees; the kept model is its
+first trees.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.ml.rows import WEIGHT
@@ -106,20 +107,62 @@ def gbt_estimator(params: BoostingParams, rounds: int, total_weight: float, labe
     )
 
 
+def of_trees(like: GBTRegressionModel, trees: list[tuple]) -> GBTRegressionModel:
+    """A model with the settings of ``like`` and the given ``(tree, weight)`` pairs, in order."""
+    spark = SparkSession.active()
+    gateway, ml = spark.sparkContext._gateway, spark.sparkContext._jvm.org.apache.spark.ml
+    stored = gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for i, (tree, weight) in enumerate(trees):
+        stored[i], weights[i] = tree, float(weight)
+    model = GBTRegressionModel(ml.regression.GBTRegressionModel(f"GBTRegressor_{uuid.uuid4().hex[:12]}", stored, weights))
+    like._copyValues(model)
+    model._transfer_params_to_java()
+    return model
+
+
+def trees_of(model: GBTRegressionModel) -> list[tuple]:
+    """The trees of a model with their weights."""
+    return list(zip(model._call_java("trees"), model.treeWeights))
+
+
 def fit_rounds(
-    train: DataFrame, params: BoostingParams, rounds: int, label: str = "target", features: list[str] | None = None
+    train: DataFrame, params: BoostingParams, rounds: int, label: str = "target", features: list[str] | None = None,
+    after: PipelineModel | None = None,
 ) -> PipelineModel:
-    """Fits exactly ``rounds`` trees on weighted rows (see :func:`tickvol.ml.rows.collapse_rows`)."""
+    """Fits ``rounds`` trees on weighted rows (see :func:`tickvol.ml.rows.collapse_rows`).
+
+    With ``after``, a model fitted earlier to the same rows at learning rate 1, the new trees are
+    fitted to what it leaves over and follow its own. The result equals one long fit, except that
+    ``min_split_gain`` holds for the first new tree as for the first tree of a fit.
+    """
     features = features or FEATURE_COLUMNS
-    collapsed = _assembler(features).transform(train).persist()
+    rows, target, earlier = _assembler(features).transform(train), label, []
+    if after is not None:
+        if params.learning_rate != 1.0:
+            raise ValueError("only a fit at learning rate 1 can be continued")
+        earlier, target = trees_of(after.stages[-1]), "_left_over"
+        scored = after.stages[-1].copy().setPredictionCol("_so_far").transform(rows)
+        rows = scored.withColumn(target, F.col(label) - F.col("_so_far"))
+    rows = rows.persist()
     try:
-        total = collapsed.agg(F.sum(WEIGHT)).first()[0] or 0.0
-        model = gbt_estimator(params, rounds, total, label).fit(collapsed)
+        total = rows.agg(F.sum(WEIGHT)).first()[0] or 0.0
+        model = gbt_estimator(params, rounds, total, target).fit(rows)
     finally:
-        collapsed.unpersist()
+        rows.unpersist()
+    if earlier:
+        model = of_trees(after.stages[-1], earlier + trees_of(model))
     return PipelineModel(stages=[_assembler(features), model])
 
 
+def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
+    """``model`` as it was after its first ``rounds`` trees."""
+    gbt = model.stages[-1]
+    if rounds >= gbt.getNumTrees:
+        return model
+    return PipelineModel(stages=[*model.stages[:-1], of_trees(gbt, trees_of(gbt)[:rounds])])
+
+
 def validation_curves(
     model: PipelineModel, valid: DataFrame, label: str = "target", features: list[str] | None = None
 ) -> list[tuple[int, float, float]]:
@@ -203,26 +246,29 @@ def fit_early_stopping(
     patience: int,
     label: str = "target",
     features: list[str] | None = None,
-    first_rounds: int | None = None,
+    start_rounds: int | None = None,
     metrics: tuple[str, ...] = STOP_METRICS,
 ) -> BoostingFit:
     """Fits weighted rows with early stopping on ``valid`` (default: the training rows themselves).
 
     A first fit of ``patience + 1`` rounds, the fewest that can reveal a stop,
-    settles the common short cases cheaply. MLlib cannot continue a fit, so if
-    it shows no stop, a new one gets five times the rounds, up to ``max_rounds``;
-    the last fit is cut to the kept number of rounds by fitting those again.
-    ``metrics`` are the validation metrics that may stop the fit.
+    settles the common short cases cheaply. If it shows no stop, the fit goes on
+    from its trees until it has twice as many, and so on up to ``max_rounds``. The
+    kept rounds are the model's first trees, so no round is fitted twice. (At a
+    learning rate other than 1, MLlib weighs the first tree differently, and a
+    longer fit starts again.) ``metrics`` are the validation metrics that may stop the fit.
     """
     valid = train if valid is None else valid
-    rounds = min(params.max_rounds, first_rounds or patience + 1)
+    rounds, fitted, model = min(params.max_rounds, start_rounds or patience + 1), 0, None
     while True:
-        model = fit_rounds(train, params, rounds, label, features)
+        if params.learning_rate != 1.0:
+            fitted, model = 0, None
+        model = fit_rounds(train, params, rounds - fitted, label, features, after=model)
+        fitted = rounds
         curves = validation_curves(model, valid, label, features)
         stop, kept = choose_rounds(curves, patience, metrics)
         if stop is not None or rounds >= params.max_rounds:
             break
-        rounds = min(params.max_rounds, 5 * rounds)
+        rounds = min(params.max_rounds, 2 * rounds)
     stop = stop if stop is not None else rounds
-    final = model if kept == rounds else fit_rounds(train, params, kept, label, features)
-    return BoostingFit(final, kept, stop, rounds, curves)
+    return BoostingFit(first_rounds(model, kept), kept, stop, rounds, curves)

@@ -295,6 +295,7 @@ def rank_by_stock_and_time(
     with_total: str | None = None,
     within_stock: bool = False,
     block_width: int = DEFAULT_BLOCK_WIDTH,
+    weight: str | None = None,
 ) -> DataFrame:
     """Adds ``name``: the 1-based rank of each row ordered by ``stock_id``, ``time_id``, then ``tiebreak``.
 
@@ -305,12 +306,17 @@ def rank_by_stock_and_time(
     window ever orders more than one stock's blocks or the short stock list.
     With ``within_stock`` the rank restarts at 1 for every stock.
     ``with_total`` names an optional column holding the total row count.
+    With ``weight`` a row stands for that many rows, and its rank is that of the last of them.
     """
     order = ["time_id", *(tiebreak or [])]
     blk = F.floor(F.col("time_id") / F.lit(block_width)).cast("long")
     f = df.withColumn("_blk", blk)
-    f = f.withColumn("_rank_in_block", F.row_number().over(Window.partitionBy("stock_id", "_blk").orderBy(*order)))
-    sizes = f.groupBy("stock_id", "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    in_block = Window.partitionBy("stock_id", "_blk").orderBy(*order)
+    if weight:
+        f = f.withColumn("_rank_in_block", F.sum(weight).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    else:
+        f = f.withColumn("_rank_in_block", F.row_number().over(in_block))
+    sizes = f.groupBy("stock_id", "_blk").agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_n"))
     earlier_blocks = Window.partitionBy("stock_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier_blocks), F.lit(0)))
     if not within_stock or with_total:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvol.functions import metrics as M
@@ -53,11 +53,44 @@ def cv_summary(scores: DataFrame, order_col: str, score_col: str = "rmspe") -> D
     )
 
 
+def value_range(value: Column, per_octave: int = 1024) -> Column:
+    """Numbers narrow ranges of doubles in ascending order; each doubling of a value spans ``per_octave`` of them."""
+    size = F.abs(value)
+    end = 2200 * per_octave  # beyond the exponents of finite doubles
+    number = F.when(size == float("inf"), end).otherwise(F.floor((F.log2(size) + 1100) * per_octave))
+    return F.when(F.isnan(value), end + 1).when(value == 0, 0).otherwise(F.signum(value) * number).cast("long")
+
+
+def exact_median(df: DataFrame, by: str, value_col: str) -> DataFrame:
+    """Per group the number of its values (``n``) and their exact ``median``; NULLs are left out.
+
+    Equal values are counted first, then values by narrow range. A running sum over the ranges
+    tells which of them hold the one or two middle values, and only the values there are put in
+    order, so no task ever holds or sorts a whole group. The median of an even count is the mean
+    of the two middle values, infinite if one of them is; NaN counts as the largest value.
+    """
+    value = F.col(value_col).cast("double")
+    values = df.where(value.isNotNull()).groupBy(by, value.alias("_value")).agg(F.count(F.lit(1)).alias("_copies"))
+    values = values.withColumn("_range", value_range(F.col("_value")))
+    ranges = values.groupBy(by, "_range").agg(F.sum("_copies").alias("_in_range"))
+    group = Window.partitionBy(by)
+    so_far = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = ranges.withColumns({"n": F.sum("_in_range").over(group), "_end": F.sum("_in_range").over(so_far)})
+    lower, upper = F.expr("(n + 1) div 2"), F.expr("n div 2 + 1")
+    middle = ranges.where((F.col("_end") >= lower) & (F.col("_end") - F.col("_in_range") < upper))
+    middle = middle.select(by, "_range", "n", (F.col("_end") - F.col("_in_range")).alias("_before"))
+    in_order = Window.partitionBy(by, "_range").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
+    placed = values.join(middle, [by, "_range"]).withColumn("_last", F.col("_before") + F.sum("_copies").over(in_order))
+    holds = lambda place: (F.col("_last") >= place) & (F.col("_last") - F.col("_copies") < place)
+    return placed.groupBy(by).agg(
+        F.first("n").alias("n"),
+        ((F.max(F.when(holds(lower), F.col("_value"))) + F.max(F.when(holds(upper), F.col("_value")))) / 2).alias("median"),
+    )
+
+
 def trial_objective(scores: DataFrame, trial_col: str = "trial_id", score_col: str = "rmspe") -> DataFrame:
     """Per trial the number of split scores and their median, the search objective."""
-    return scores.where(F.col(score_col).isNotNull()).groupBy(trial_col).agg(
-        F.count(F.lit(1)).alias("splits"), F.median(score_col).alias("objective")
-    )
+    return exact_median(scores, trial_col, score_col).select(trial_col, F.col("n").alias("splits"), F.col("median").alias("objective"))
 
 
 def best_trial(objectives: DataFrame, trial_col: str = "trial_id", objective_col: str = "objective") -> DataFrame:

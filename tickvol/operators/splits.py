@@ -84,14 +84,47 @@ def select_fold(folds: DataFrame, k: int) -> DataFrame:
 
 
 def tail_split(df: DataFrame, valid_fraction: float = 0.3) -> DataFrame:
-    """Adds ``rank`` and ``is_validation``: the last share of rows in stock then bucket order.
+    """Adds ``is_validation``: the last share of rows in stock then bucket order.
 
-    Rows are ranked 1..n by ``stock_id``, ``time_id`` and ``dup``; rows with
-    rank above ``floor((1 - valid_fraction) * n)`` validate, so mostly whole
-    stocks with the highest ids are held out, as a split taken before any
-    shuffling does.
+    Rows are ordered by ``stock_id``, ``time_id`` and ``dup``; those behind the first
+    ``floor((1 - valid_fraction) * n)`` validate, so mostly whole stocks with the highest ids
+    are held out, as a split taken before any shuffling does.
+
+    Only buckets are ranked, by a running sum of their row counts. The cut splits at most one
+    of them, and only that one's rows are put in order. The split itself is a comparison with
+    the first row behind the cut and moves no row. The cut is found at once; pass a stored
+    table to avoid computing ``df`` again.
+    """
+    buckets = df.groupBy(*BUCKET_KEY).agg(F.count(F.lit(1)).alias("_rows"))
+    ends = rank_by_stock_and_time(buckets, name="_end", with_total="_n_rows", weight="_rows")
+    kept = F.floor(F.lit(Decimal(1) - Decimal(str(valid_fraction))) * F.col("_n_rows"))  # exact, unlike 1.0 - 0.3
+    behind = ends.where(F.col("_end") > kept).select(*BUCKET_KEY, (kept - F.col("_end") + F.col("_rows")).cast("long").alias("kept"))
+    cut = behind.agg(F.min(F.struct(*behind.columns)).alias("cut")).first()["cut"]
+    if cut is None:
+        return df.withColumn("is_validation", F.lit(False))
+    stock, time = (F.col(c) for c in BUCKET_KEY)
+    bucket = (stock == cut["stock_id"]) & (time == cut["time_id"])
+    first = df.where(bucket).select("dup").orderBy("dup").offset(cut["kept"]).first()["dup"]
+    later = (stock > cut["stock_id"]) | ((stock == cut["stock_id"]) & (time > cut["time_id"]))
+    return df.withColumn("is_validation", later | (bucket & (F.col("dup") >= first)))
+
+
+def time_blocks(df: DataFrame, n_blocks: int) -> dict[int, int]:
+    """Cuts the time windows of ``df`` into blocks of equal number: each block's first ``time_id``.
+
+    Window ``i`` of ``T``, counted from 0 in order of time, belongs to block ``floor(n_blocks * i / T)``;
+    with fewer windows than blocks some blocks are missing.
     """
-    ranked = rank_by_stock_and_time(df, ["dup"], name="rank", with_total="_n_rows")
-    kept = Decimal(1) - Decimal(str(valid_fraction))  # exact, unlike 1.0 - 0.3
-    cut = F.floor(F.lit(kept) * F.col("_n_rows"))
-    return ranked.withColumn("is_validation", F.col("rank") > cut).drop("_n_rows")
+    windows = df.select(F.lit(0).alias("stock_id"), "time_id").distinct()
+    ranked = rank_by_stock_and_time(windows, name="_rank", with_total="_total")
+    block = F.expr(f"int((_rank - 1) * {int(n_blocks)} div _total)")
+    firsts = ranked.groupBy(block.alias("block")).agg(F.min("time_id").alias("first")).collect()
+    return {r["block"]: r["first"] for r in sorted(firsts)}
+
+
+def block_of(time_id: Column, firsts: dict[int, int]) -> Column:
+    """The block of a window, given the blocks' first windows (see :func:`time_blocks`)."""
+    block = F.lit(None).cast("int")
+    for number, first in firsts.items():
+        block = F.when(time_id >= first, number).otherwise(block)
+    return block

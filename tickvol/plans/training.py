@@ -109,7 +109,7 @@ def select_fold(spark: SparkSession, data_dir: str, k: int = 0) -> DataFrame:
 
 def tail_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation on the last 30% of training rows in stock then bucket order."""
-    out = S.tail_split(_table(spark, data_dir))
+    out = S.tail_split(shared_training_table(spark, data_dir))
     return out.select("stock_id", "time_id", "dup", "is_validation")
 
 

@@ -80,6 +80,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def create_mark(spark: SparkSession, path: str) -> None:
+    """Creates an empty file, with its folders, in one step; an existing one stays."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(p)
+
+
 def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the names, sizes and modification times of every file under ``paths``.
 

@@ -21,20 +21,29 @@ Each micro-batch (``foreachBatch``) does, with batch id ``N``:
    (and, with a scorer, their predictions under ``outputs/batch_id=N``).
 
 The stores are append-only and versioned by batch id; reading takes the latest
-version of each key, which is an upsert by key. :meth:`BucketFeatureStream.compact`
-folds all versions into a base (``<table>_base/upto=N``); later reads take the
-newest base plus the batches after it, so their work stops growing with the
-number of batches. Structured Streaming's
-checkpoint records which files each batch read; after a stop, the restarted
-query replays an unfinished batch with the same id and files. A batch write
-whose folder is already complete is skipped, so a replay neither loses nor
+version of each key, which is an upsert by key.
+
+:meth:`BucketFeatureStream.compact` writes a base: all tables together, snapshots
+included, with one version of each key and one copy of each snapshot. Every attempt
+writes a folder of its own, and the base counts from the moment its ``_COMPLETE``
+mark exists, so all tables switch at once and an interrupted attempt is never read.
+From then on readers and later batches take the newest base plus the batches after
+it, so neither their work nor the files they open grow with the number of batches.
+What a base replaces is no longer read; it can be deleted once no reader that
+started earlier is running.
+
+Structured Streaming's checkpoint records which files each batch read; after a stop,
+the restarted query replays an unfinished batch with the same id and files. A batch
+write whose folder is already complete is skipped, so a replay neither loses nor
 doubles rows, and the result does not depend on how rows were grouped into
 files or batches.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,11 +51,14 @@ from pyspark.sql import functions as F
 
 from tickvol import schemas
 from tickvol.operators import book as B
-from tickvol.session import path_exists
+from tickvol.session import create_mark, matching_paths, path_exists
 from tickvol.sources.tables import normalise_nan
 
 KEYS = ["stock_id", "time_id"]
 BLOCK = "_tblk"
+TABLES = ("snapshots", "summaries", "blocks", "features", "outputs")
+#: Marks a base as complete.
+COMPLETE = "_COMPLETE"
 
 
 def _block(width: int):
@@ -73,7 +85,7 @@ def model_scorer(model_path: str, target: str = "target") -> Callable[[DataFrame
 class BucketFeatureStream:
     """Keeps bucket features (and predictions) current while snapshot files arrive.
 
-    ``compact_every`` compacts the stored versions after every that many
+    ``compact_every`` compacts the stored tables after every that many
     batches; without it, call :meth:`compact` now and then.
     """
 
@@ -100,53 +112,58 @@ class BucketFeatureStream:
     def _path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
-    def _latest_base(self, name: str) -> int | None:
-        """The batch id covered by the newest complete base of a versioned table, if any."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self._path(f"{name}_base"))
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return None
-        covered = []
-        for st in fs.listStatus(root):
-            folder = st.getPath().getName()
-            if folder.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                covered.append(int(folder.removeprefix("upto=")))
-        return max(covered) if covered else None
+    def _batches(self, name: str, mark: str = "/_SUCCESS") -> list[int]:
+        """Ids of the completely stored batches of a table, in order."""
+        marks = matching_paths(self.spark, f"{self._path(name)}/batch_id=*{mark}")
+        return sorted(int(m.removesuffix(mark).rsplit("batch_id=", 1)[1]) for m in marks)
+
+    def _base(self) -> tuple[str | None, int]:
+        """The newest complete base and the last batch that it covers."""
+        marks = matching_paths(self.spark, f"{self._path('base')}/upto=*/*/{COMPLETE}")
+        found = max(((int(m.rsplit("/", 3)[1].removeprefix("upto=")), m.removesuffix(f"/{COMPLETE}")) for m in marks), default=None)
+        return (found[1], found[0]) if found else (None, -1)
 
     def versions(self, name: str) -> DataFrame:
-        """Every stored version of a table: its newest compacted base plus the batches after it."""
-        deltas = self.spark.read.parquet(self._path(name))
-        base_upto = self._latest_base(name)
-        if base_upto is None:
-            return deltas
-        base = self.spark.read.parquet(f"{self._path(name + '_base')}/upto={base_upto}")
-        return base.unionByName(deltas.where(F.col("batch_id") > base_upto), allowMissingColumns=True)
-
-    def compact(self, names: tuple[str, ...] = ("summaries", "features", "outputs", "blocks")) -> None:
-        """Folds every stored version of each table into one base version per key.
-
-        The base covers all batches up to the newest one stored; later reads
-        take it plus the batches after it, so their work stops growing with the
-        number of batches. Nothing is removed.
+        """Every stored version of a table: the newest base plus the batches after it."""
+        base, upto = self._base()
+        root = self._path(name)
+        folders = [f"{root}/batch_id={n}" for n in self._batches(name) if n > upto]
+        parts = [self.spark.read.option("basePath", root).parquet(*folders)] if folders else []
+        if base and path_exists(self.spark, f"{base}/{name}"):
+            parts.insert(0, self.spark.read.parquet(f"{base}/{name}"))
+        if not parts:
+            raise ValueError(f"no {name} are stored under {self.state_dir}")
+        return reduce(lambda a, b: a.unionByName(b), parts)
+
+    def _current(self, name: str, upto: int) -> DataFrame:
+        """One row per key of a table, as of batch ``upto``."""
+        stored = self.versions(name).where(F.col("batch_id") <= upto)
+        keys = {"snapshots": [*KEYS, "seq"], "blocks": ["stock_id", BLOCK], "outputs": self.output_keys}.get(name, KEYS)
+        if name in ("snapshots", "blocks"):  # rows with equal keys are copies
+            current = stored.drop("batch_id").dropDuplicates(keys)
+        else:
+            current = latest_by_key(stored, keys)
+        return current.withColumn("batch_id", F.lit(upto))
+
+    def compact(self) -> None:
+        """Stores all tables anew as one base, up to the last batch that is complete in all of them.
+
+        It can run between batches or beside the stream. Without a new batch it does nothing.
         """
-        keys = {"summaries": KEYS, "features": KEYS, "outputs": self.output_keys}
-        for name in names:
-            if not path_exists(self.spark, self._path(name)):
-                continue
-            stored = self.versions(name)
-            upto = stored.agg(F.max("batch_id")).first()[0]
-            if upto is None or upto == self._latest_base(name):
+        upto = max(self._batches("done", mark=""), default=-1)
+        if upto <= self._base()[1]:
+            return
+        folder = f"{self._path('base')}/upto={upto}/{uuid.uuid4().hex[:12]}"
+        for name in TABLES:
+            if not self._batches(name):
                 continue
-            if name == "blocks":
-                current = stored.select("stock_id", BLOCK).distinct().withColumn("batch_id", F.lit(upto))
+            current = self._current(name, upto)
+            if name in ("snapshots", "summaries"):
+                # Files by size within each time block, also where one block holds most rows.
+                current.hint("rebalance", F.col(BLOCK)).write.partitionBy(BLOCK).parquet(f"{folder}/{name}")
             else:
-                current = latest_by_key(stored, keys[name]).withColumn("batch_id", F.lit(upto))
-            writer = current.write.mode("append")
-            if BLOCK in current.columns and name != "blocks":
-                writer = writer.partitionBy(BLOCK)
-            writer.parquet(f"{self._path(name + '_base')}/upto={upto}")
+                current.write.parquet(f"{folder}/{name}")
+        create_mark(self.spark, f"{folder}/{COMPLETE}")
 
     def _write_once(self, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
         """Writes a batch folder unless a complete one is already there."""
@@ -173,7 +190,7 @@ class BucketFeatureStream:
             .distinct()
         )
         blocks = [r[BLOCK] for r in touched.select(BLOCK).distinct().collect()]  # few: a block spans many windows
-        stored = spark.read.parquet(self._path("snapshots")).where(F.col(BLOCK).isin(blocks)).drop("batch_id")
+        stored = self.versions("snapshots").where(F.col(BLOCK).isin(blocks)).drop("batch_id")
         bucket_rows = stored.join(touched, [*KEYS, BLOCK], "left_semi").drop(BLOCK)
         summaries = B.bucket_summaries(bucket_rows).withColumn(BLOCK, _block(self.block_width))
         self._write_once(summaries, f"{self._path('summaries')}/batch_id={batch_id}", [BLOCK])
@@ -219,6 +236,7 @@ class BucketFeatureStream:
         if self.scorer is not None:
             stored_features = spark.read.parquet(f"{self._path('features')}/batch_id={batch_id}")
             self._write_once(self.scorer(stored_features), f"{self._path('outputs')}/batch_id={batch_id}")
+        create_mark(spark, f"{self._path('done')}/batch_id={batch_id}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
 
