@@ -114,3 +114,18 @@ def test_narrow_type_matches_the_rule(spark, values, as_double):
     _, plan, _ = _plan(spark, cast, ddl)
     assert plan["spark_type"] == _expected_type(values)
     assert plan["flagged"] == (None in values)
+
+
+def test_large_whole_numbers_stay_exact(spark):
+    # Made-up columns: values that doubles cannot tell apart, the full range of BIGINT, and no room for a sentinel.
+    top = 2**63 - 1
+    rows = [(2**53 + 1, top, -top - 1, -top, 2.0**63), (None, -top - 1, None, None, 1.0), (2**53 + 3, 0, 5, 7, 0.0)]
+    df = spark.createDataFrame(rows, "close bigint, whole bigint, no_room bigint, last_room bigint, beyond double")
+    plan = {r["column"]: r.asDict() for r in P.narrow_plan(P.column_profile(df)).collect()}
+    assert {c: r["spark_type"] for c, r in plan.items()} == {
+        "close": "BIGINT", "whole": "BIGINT", "no_room": "FLOAT", "last_room": "BIGINT", "beyond": "FLOAT"
+    }
+    kept = df.select("close", "whole", "last_room")
+    want = [(2**53 + 1, top, -top), (2**53, -top - 1, -top - 1), (2**53 + 3, 0, 7)]
+    assert P.sentinel_fill(kept, [plan[c] for c in kept.columns]).collect() == want
+    assert P.compact(kept, [plan[c] for c in kept.columns]).collect() == want

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tickvol.operators import book as B
+from tickvol.plans.features import stacked_stock_features
 from tickvol.sources.sinks import (
     read_book_by_stock,
     read_predictions,
@@ -213,3 +214,17 @@ def test_compaction_stopped_midway_loses_nothing(spark, ds, tmp_path, monkeypatc
     assert stream.versions("snapshots").count() == book.select("seq").distinct().count()
     expected = sorted((r["stock_id"], r["time_id"], r["row_id"], round(r["vol"], 12), round(r["vol2"], 12)) for r in B.book_features(book).collect())
     assert _features(stream) == before == expected
+
+
+def test_stacked_stocks_equal_the_whole_book_by_a_plan_of_fixed_size(spark, ds, tmp_path):
+    write_book_by_stock(ds.book_train(), f"{tmp_path}/book")
+    got = stacked_stock_features(spark, f"{tmp_path}/book", branches=3)
+    rounded = lambda df: sorted((r["stock_id"], r["time_id"], r["row_id"], round(r["vol"], 12), round(r["vol2"], 12)) for r in df.collect())
+    assert rounded(got) == rounded(B.book_features(ds.book_train()))
+    # Ten times the stocks, made up by numbering copies anew.
+    copies = ds.book_train().withColumn("stock_id", F.explode(F.expr("transform(sequence(0, 9), i -> int(stock_id + 1000 * i))")))
+    write_book_by_stock(copies, f"{tmp_path}/copies")
+    size = lambda df: len(df._jdf.queryExecution().optimizedPlan().toString().splitlines())
+    assert size(stacked_stock_features(spark, f"{tmp_path}/copies", branches=3)) == size(got)
+    with pytest.raises(ValueError, match="no stock tables"):
+        stacked_stock_features(spark, f"{tmp_path}/nothing")

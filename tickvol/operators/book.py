@@ -30,6 +30,7 @@ other, so a copy contributes a zero return and changes no volatility.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -362,11 +363,7 @@ def book_validation(book: DataFrame) -> DataFrame:
 
 
 def union_stocks(per_stock_features: list[DataFrame]) -> DataFrame:
-    """Stacks per-stock feature tables by column name, keeping duplicates."""
+    """Stacks feature tables of different stocks by column name, keeping duplicates."""
     if not per_stock_features:
         raise ValueError("no stock tables to stack")
-    # Pairwise stacking keeps the union tree shallow, so analysing many stocks stays cheap.
-    level = list(per_stock_features)
-    while len(level) > 1:
-        level = [level[i].unionByName(level[i + 1]) if i + 1 < len(level) else level[i] for i in range(0, len(level), 2)]
-    return level[0]
+    return reduce(DataFrame.unionByName, per_stock_features)

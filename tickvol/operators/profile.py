@@ -17,6 +17,8 @@ data) reaches the driver:
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,10 @@ INTEGER_RANGES = [
 ]
 
 
+#: Holds every BIGINT, and one less.
+WHOLE = "decimal(20,0)"
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
@@ -50,7 +56,10 @@ def _missing(df: DataFrame, c: str) -> Column:
 
 
 def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per numeric column: ``column, data_type, min, max, n_missing, n_infinite, n_fractional``.
+    """One row per numeric column: ``column, data_type, min, max, whole_min, whole_max, n_missing, n_infinite, n_fractional``.
+
+    ``min`` and ``max`` are doubles; integer-typed columns also have the exact ``whole_min``
+    and ``whole_max``, as doubles round whole numbers above 2^53.
 
     A single aggregate over the table (partial aggregation on every task),
     then the one wide row is turned into one row per column.
@@ -68,6 +77,8 @@ def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame
                 F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
                 F.min(v).alias("min"),
                 F.max(v).alias("max"),
+                (F.lit(None) if is_float else F.min(c)).cast(WHOLE).alias("whole_min"),
+                (F.lit(None) if is_float else F.max(c)).cast(WHOLE).alias("whole_max"),
                 F.count_if(_missing(df, c)).alias("n_missing"),
                 F.count_if(infinite).alias("n_infinite"),
                 F.count_if(fractional).alias("n_fractional"),
@@ -95,30 +106,38 @@ def detect_integral(profile: DataFrame) -> DataFrame:
 
 
 def narrow_plan(profile: DataFrame) -> DataFrame:
-    """Per column: ``flagged``, the sentinel ``fill`` value, ``integral`` and the chosen ``spark_type``."""
+    """Per column: ``flagged``, the sentinel ``fill`` value (exact as ``whole_fill`` for integers), ``integral`` and the chosen ``spark_type``."""
     flagged = F.col("n_missing") > 0
-    fill = F.when(flagged, F.col("min") - 1)
-    lo = F.when(flagged, F.least(F.col("min"), F.col("min") - 1)).otherwise(F.col("min"))
-    hi = F.col("max")
+    lo, whole_lo = (F.when(flagged, F.col(c) - 1).otherwise(F.col(c)) for c in ("min", "whole_min"))
     integral = detect_integral(profile).select("column", "integral")
     ladder = F.when(~F.col("integral"), F.lit("FLOAT"))
     for name, low, high in INTEGER_RANGES:
-        ladder = ladder.when(lo.isNull() | ((lo >= F.lit(float(low))) & (hi <= F.lit(float(high)))), F.lit(name))
+        whole = (whole_lo >= F.lit(Decimal(low))) & (F.col("whole_max") <= F.lit(Decimal(high)))
+        fits = F.coalesce(whole, (lo >= float(low)) & (F.col("max") < float(high + 1)))
+        ladder = ladder.when(lo.isNull() | fits, F.lit(name))
     ladder = ladder.otherwise(F.lit("FLOAT"))
     return profile.join(integral, "column").select(
         "column",
         "data_type",
         flagged.alias("flagged"),
-        fill.alias("fill"),
+        F.when(flagged, lo).alias("fill"),
+        F.when(flagged, whole_lo).alias("whole_fill"),
         F.col("n_missing").cast("long").alias("n_filled"),
         "integral",
         ladder.alias("spark_type"),
     )
 
 
+def _sentinel(row: dict) -> float | Decimal | None:
+    """What a column's missing values become, exact for integer-typed columns; None if nothing is missing or known."""
+    if not row["flagged"]:
+        return None
+    return row["fill"] if row["whole_fill"] is None else row["whole_fill"]
+
+
 def sentinel_fill(df: DataFrame, plan_rows: list[dict]) -> DataFrame:
     """Replaces missing values (NULL or NaN) by the column's sentinel, keeping types and rows."""
-    fills = {r["column"]: r["fill"] for r in plan_rows if r["flagged"] and r["fill"] is not None}
+    fills = {r["column"]: _sentinel(r) for r in plan_rows if _sentinel(r) is not None}
     cols = []
     for f in df.schema.fields:
         if f.name in fills:
@@ -140,8 +159,8 @@ def compact(df: DataFrame, plan_rows: list[dict]) -> DataFrame:
     def narrow(name: str) -> Column:
         row = plan[name]
         kind = spark_names[row["spark_type"]]
-        if not row["flagged"] or row["fill"] is None:
+        if _sentinel(row) is None:
             return F.col(name).cast(kind)
-        return F.when(_missing(df, name), F.lit(row["fill"]).cast(kind)).otherwise(F.col(name).cast(kind))
+        return F.when(_missing(df, name), F.lit(_sentinel(row)).cast(kind)).otherwise(F.col(name).cast(kind))
 
     return df.select(*[narrow(c).alias(c) if c in plan else F.col(c) for c in df.columns])

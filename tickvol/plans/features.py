@@ -7,11 +7,13 @@ tables ``book_train``, ``book_test``, ``trade_train`` and ``targets``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvol.functions.prices import row_id as bucket_name
 from tickvol.operators import book as B
 from tickvol.operators import drift
-from tickvol.session import new_work_dir
+from tickvol.session import matching_paths, new_work_dir
+from tickvol.sources.sinks import read_book_by_stock
 from tickvol.sources.tables import Dataset
 
 
@@ -140,3 +142,16 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the test buckets' volatilities have moved from the training buckets', per stock and overall."""
     ds = Dataset(spark, data_dir)
     return drift.feature_drift(B.book_features(ds.book_train()), B.book_features(ds.book_test()))
+
+
+def stacked_stock_features(spark: SparkSession, root: str, branches: int = 8) -> DataFrame:
+    """Features of a book in per-stock folders, computed for one range of stocks at a time and stacked.
+
+    The plan has the same size for any number of stocks: each of its ``branches`` reads the
+    folders of one range of stock ids, and every stock falls into one of them.
+    """
+    stocks = sorted(int(path.rsplit("=", 1)[1]) for path in matching_paths(spark, f"{root}/stock_id=*"))
+    book = read_book_by_stock(spark, root) if stocks else None
+    starts = sorted({len(stocks) * i // branches for i in range(branches)}) if stocks else []
+    ranges = [(stocks[a], stocks[b - 1]) for a, b in zip(starts, [*starts[1:], len(stocks)])]
+    return B.union_stocks([B.book_features(book.where(F.col("stock_id").between(*r)), materialize=False) for r in ranges])
