@@ -101,8 +101,9 @@ def with_next(
 
     Documents are dealt out by ranges of ids. The highest document of each range also
     visits the range above it, where it follows the lowest one, so texts are shuffled
-    once and no task needs more than its own range. Null ids come last; equal ids are
-    ordered by their texts.
+    once and no task needs more than its own range. Ids are numbers of any size: ranges are
+    cut by their value as doubles, and rows within a range are ordered by the id itself. Null
+    ids come last; equal ids are ordered by their texts.
     """
     spark, texts = docs.sparkSession, select_texts(docs, id_col, text_col)
     texts = texts.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))))
@@ -116,7 +117,7 @@ def with_next(
     dealt = texts.withColumn("visits", F.lit(False)).unionByName(
         visitors.withColumn("area", F.col("above")).drop("above").withColumn("visits", F.lit(True))
     )
-    ordered = dealt.repartitionByRange(parts, "area").sortWithinPartitions("area", "visits", F.desc("place"), "text")
+    ordered = dealt.repartitionByRange(parts, "area").sortWithinPartitions("area", "visits", F.desc("doc_id"), "text")
 
     def pairs(batches):
         held = None
