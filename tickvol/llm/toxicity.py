@@ -1,16 +1,18 @@
 """Score texts for toxicity by their maximum-scoring passages.
 
 From labelled texts, each word gets the log-odds of occurring in toxic rather than
-clean text, under a Dirichlet prior that follows the corpus, so that rare words
-cannot score high by chance. Words without a clear lean count as one kind of word
-with a slightly negative score. A linear scan then finds all maximal passages of
+clean text, under a Dirichlet prior that gives both kinds of text the same share of
+every word. It draws rare words towards zero, so they cannot score high by chance, while
+a few dozen toxic texts suffice to learn from. Words without a clear lean count as one
+kind of word with a slightly negative score. A linear scan then finds all maximal passages of
 positive total. How high such passages reach in clean text follows an extreme-value
 law in the passage's score and the text's length; its scale is fitted on the clean
 labelled texts. The sum of the best passages gives the chance that a clean text
 looks so, and with the share of toxic texts the score.
 
-A null or empty text scores as a text without any passage. Labels that are null or
-whose document is missing teach nothing; without any toxic label all scores are 0.
+A null or empty text scores as a text without any passage, and equal texts score alike.
+Labels that are null or whose document is missing teach nothing; without any toxic label
+all scores are 0. An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -28,12 +30,10 @@ from tickvol.llm.rows import map_rows, select_texts, stored, text_key
 WORD = re.compile(r"[^\W\d_]+")
 #: Labelled texts learned from; more are thinned out by a hash of their id.
 LABELLED_TEXTS = 40_000
-#: Weight of the prior, as a share of all words counted.
-PRIOR_SHARE = 0.05
-#: Standard errors by which a word's log-odds must exceed zero, and texts it must occur in.
-CLEAR_LEAN, LEAST_TEXTS = 4.0, 3
-#: Log-odds below which a word says more about its language or topic than about toxicity.
-LEAST_LEAN = 2.5
+#: Weight of the prior: each word starts as if seen in so many texts, toxic ones in their usual share.
+PRIOR_TEXTS = 3.0
+#: Log-odds below which a word says more about its language or topic than about toxicity, and toxic texts it must occur in.
+LEAST_LEAN, LEAST_TEXTS = 2.25, 2
 #: The extreme-value law is fitted to passages from this score on; lower ones prove nothing.
 CALIBRATED_FROM = 4.0
 
@@ -121,11 +121,9 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_TEXTS, label_c
     if not n_toxic or not n_clean:
         return ToxicityModel({}, 0.0, (toxic_texts or 0) / max(1, n_texts))
 
-    prior = (F.col("toxic") + F.col("clean")) * PRIOR_SHARE
-    log_odds = lambda n, total: F.log((n + prior) / (total + PRIOR_SHARE * (n_toxic + n_clean) - n - prior))
-    lean = log_odds(F.col("toxic"), n_toxic) - log_odds(F.col("clean"), n_clean)
-    error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
-    clear = words.where(F.col("toxic") >= LEAST_TEXTS).where((lean > CLEAR_LEAN * error) & (lean > LEAST_LEAN)).select("word", "toxic", "clean", lean.alias("lean")).collect()
+    usual = n_toxic / (n_toxic + n_clean)
+    lean = F.log((F.col("toxic") + PRIOR_TEXTS * usual) / n_toxic) - F.log((F.col("clean") + PRIOR_TEXTS * (1 - usual)) / n_clean)
+    clear = words.where((F.col("toxic") >= LEAST_TEXTS) & (lean > LEAST_LEAN)).select("word", "toxic", "clean", lean.alias("lean")).collect()
     rest = [(n - sum(r[c] for r in clear)) / n for c, n in (("toxic", n_toxic), ("clean", n_clean))]
     model = ToxicityModel({r["word"]: r["lean"] for r in clear}, max(1e-4, math.log(rest[1] / rest[0])), toxic_texts / n_texts)
 
@@ -160,5 +158,5 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text scores below ``threshold``, whole and unchanged."""
-    toxic = F.udf(lambda text: score_words(WORD.findall((text or "").lower()), model)[0] >= threshold, "boolean")
+    toxic = F.udf(lambda text: score_words(WORD.findall((text or "").lower()), model)[0] >= threshold, "boolean", useArrow=True)
     return docs.where(~toxic(docs[text_col]))
