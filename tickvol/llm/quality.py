@@ -6,10 +6,15 @@ distance to the nearest language tells junk from prose without trusting the text
 own language label. Plain counts catch what repeats itself. Short texts have unsteady
 histograms, so each comparison has a minimum length.
 
-Everything is a DataFrame expression inside one row. Texts are read once, into a small
-table of counts; the references are sums over that table. Null and empty texts have no
+Common words are those that make up at least ``COMMON_SHARE`` of a language's words in the
+corpus. Every language with ``LEAST_REFERENCE`` words becomes a reference, however small its
+share of the texts. Texts in rarer languages are judged by all but their words.
+
+Everything is a DataFrame expression. Texts are read twice: for the common words, and into
+a small table of counts; the references are sums over that table. Null and empty texts have no
 words and fail. Texts without a language are judged like all others but shape no
-reference; without any reference the base rules decide alone.
+reference; without any reference the base rules decide alone. Repeated rows are judged
+each; an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -23,25 +28,12 @@ from tickvol.llm.rows import BLANK, stored
 
 #: A text fails below so many words, or if a larger share of them repeats.
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
-#: Share of texts that makes a language a reference.
-LANGUAGE_SHARE = 0.005
+#: Words that make a language a reference, and the share of them that makes a word common (so 200 at most are).
+LEAST_REFERENCE, COMMON_SHARE = 1_000, 0.005
 #: Lengths from which the histograms are compared, and the distances that a text may have.
 LEAST_CHARS_COMPARED, LEAST_WORDS_COMPARED = 200, 100
-CHARACTER_DISTANCE, WORD_DISTANCE = 0.25, 0.31
+CHARACTER_DISTANCE, WORD_DISTANCE = 0.25, 0.24
 CLASSES = ("n_letters", "n_blanks", "n_symbols", "n_others")
-#: The most common words of some languages, as they are written inside a sentence.
-COMMON_WORDS = (
-    "the of and to in a is that for was on with as be at by it are this from or an have not "  # English
-    "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es "  # German
-    "de la le et les des en un du une que est pour qui dans par sur pas au plus ce il "  # French
-    "de la que el en y a los del se las por un para con no una su al lo "  # Spanish
-    "di che il per non si della sono e da "  # Italian
-    "het een van en dat op te zijn niet "  # Dutch
-    "o do da em um os não uma com"  # Portuguese
-)
-
-
-VOCABULARY = sorted(set(COMMON_WORDS.split()))
 #: Repeated windows looked up one by one; more are found by sorting all windows.
 FEW_WINDOWS = 40
 
@@ -82,16 +74,29 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > 3, F.coalesce(counted, F.lit(0))).otherwise(0).cast("long")
 
 
-def measured(texts: DataFrame) -> DataFrame:
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{BLANK}]+"), "")
+
+
+def common_words(texts: DataFrame) -> list[str]:
+    """The words, made of letters, that are common in some language of the corpus."""
+    each = texts.where("lang IS NOT NULL").select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    counts = each.groupBy("lang", "word").agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("n_words")).where(F.col("n_words") >= LEAST_REFERENCE)
+    common = counts.join(sizes, "lang").where((F.col("n") >= COMMON_SHARE * F.col("n_words")) & F.col("word").rlike(r"^\p{L}+$"))
+    return sorted(r["word"] for r in common.select("word").distinct().collect())
+
+
+def measured(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Every text's counts, and how often it uses each common word (``common``: place in the vocabulary and number)."""
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-    vocabulary = F.array(*map(F.lit, VOCABULARY))
-    split = texts.withColumn("words", F.array_remove(F.split(text, f"[{BLANK}]+"), "")).withColumn(
+    places = F.array(*map(F.lit, vocabulary)).cast("array<string>")
+    split = texts.withColumn("words", words_of(text)).withColumn(
         "lines", F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{BLANK}]"))
     )
-    used = F.transform(F.array(F.filter(words, lambda w: w.isin(VOCABULARY))), lambda own: F.transform(
+    used = F.transform(F.array(F.filter(words, lambda w: w.isin(vocabulary))), lambda own: F.transform(
         F.array_distinct(own), lambda w: F.struct(
-            (F.array_position(vocabulary, w) - 1).cast("int").alias("place"), (F.size(own) - F.size(F.array_remove(own, w))).alias("n"))))
+            (F.array_position(places, w) - 1).cast("int").alias("place"), (F.size(own) - F.size(F.array_remove(own, w))).alias("n"))))
     counted = split.select(
         *(c for c in texts.columns if c != "text"),
         F.size(words).cast("long").alias("n_words"),
@@ -109,15 +114,14 @@ def measured(texts: DataFrame) -> DataFrame:
     })
 
 
-def references(counts: DataFrame) -> References:
-    """Histograms of each language that holds a fair share of the texts."""
+def references(counts: DataFrame, vocabulary: list[str]) -> References:
+    """Histograms of each language with enough words."""
     known = counts.where("lang IS NOT NULL")
-    sums = known.groupBy("lang").agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in (*CLASSES, "n_words")))
-    texts = sums.agg(F.sum("n")).first()[0] or 0
-    rows = sums.where(F.col("n") >= LANGUAGE_SHARE * texts).collect()
-    words = {r["lang"]: [0.0] * len(VOCABULARY) for r in rows}
+    sums = known.groupBy("lang").agg(*(F.sum(c).alias(c) for c in (*CLASSES, "n_words")))
+    rows = sums.where(F.col("n_words") >= LEAST_REFERENCE).collect()
+    words = {r["lang"]: [0.0] * len(vocabulary) for r in rows}
     common = known.where(F.col("lang").isin(list(words))).select("lang", F.explode("common").alias("c"))
-    totals = {r["lang"]: max(1, r["n_words"]) for r in rows}
+    totals = {r["lang"]: r["n_words"] for r in rows}
     for r in common.groupBy("lang", "c.place").agg(F.sum("c.n").alias("n")).collect():
         words[r["lang"]][r["place"]] = r["n"] / totals[r["lang"]]
     return References(
@@ -159,18 +163,20 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     texts = docs.select(
         docs[id_col].alias("doc_id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"), docs[lang_col].cast("string").alias("lang")
     )
-    counts = stored(measured(texts), "text-counts")
-    known = references(counts)
+    vocabulary = common_words(texts)
+    counts = stored(measured(texts, vocabulary), "text-counts")
+    known = references(counts, vocabulary)
     size = F.greatest(F.col("n_words"), F.lit(1))
     used = F.aggregate("common", F.lit(0), lambda a, c: a + c["n"])
-    rest = F.struct(F.lit(len(VOCABULARY)).alias("place"), ((F.col("n_words") - used) / size).alias("share"))
+    rest = F.struct(F.lit(len(vocabulary)).alias("place"), ((F.col("n_words") - used) / size).alias("share"))
     bins = F.transform("common", lambda c: F.struct(c["place"].alias("place"), (c["n"] / size).alias("share")))
     compared = counts.withColumn("bins", F.concat(bins, F.array(rest))).withColumns(
         {"character_distance": character_distance(known), "word_distance": word_distance(known)}
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     odd = (F.col("n_chars") >= LEAST_CHARS_COMPARED) & (F.col("character_distance") > CHARACTER_DISTANCE)
-    odd |= (F.col("n_words") >= LEAST_WORDS_COMPARED) & (F.col("word_distance") > WORD_DISTANCE)
+    comparable = F.col("lang").isNull() | F.col("lang").isin(list(known.words))
+    odd |= comparable & (F.col("n_words") >= LEAST_WORDS_COMPARED) & (F.col("word_distance") > WORD_DISTANCE)
     return compared.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & (~odd if known.words else F.lit(True))).alias("kept"), "character_distance", "word_distance",
