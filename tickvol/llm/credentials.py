@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 import re
 import string
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -100,6 +101,17 @@ def surprise(token: str, alphabet: str, log_share: np.ndarray) -> float:
     return float((-math.log(len(alphabet)) - log_share[codes] + within).sum())
 
 
+def outside(matches: Iterator[re.Match], spans: list[tuple[str, int, int]]) -> Iterator[re.Match]:
+    """The matches that overlap none of the spans, both in order of their starts."""
+    i = reached = 0
+    for m in matches:
+        while i < len(spans) and spans[i][1] < m.end():
+            reached = max(reached, spans[i][2])
+            i += 1
+        if reached <= m.start():
+            yield m
+
+
 def find_candidates(texts: DataFrame) -> DataFrame:
     """Known patterns of every text, and the other strings worth testing."""
 
@@ -109,10 +121,7 @@ def find_candidates(texts: DataFrame) -> DataFrame:
             for text in batch["text"]:
                 own = secret_spans(text)
                 spans.append([dict(zip(("kind", "start", "end"), s)) for s in own])
-                strings.append([
-                    {"start": m.start(), "end": m.end(), "token": m[0]} for m in CANDIDATE.finditer(text)
-                    if not any(a < m.end() and m.start() < b for _, a, b in own)
-                ])
+                strings.append([{"start": m.start(), "end": m.end(), "token": m[0]} for m in outside(CANDIDATE.finditer(text), own)])
             yield {"doc_id": batch["doc_id"], "spans": spans, "strings": strings}
 
     kind = texts.schema["doc_id"].dataType.simpleString()
