@@ -246,6 +246,6 @@ def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = find_personal_data(docs, text_col, text_col).where("size(spans) > 0")
     changes = found.groupBy("key").agg(F.first(F.struct("spans", "added")).alias("changes"))
     key = text_key(F.coalesce(docs[text_col], F.lit("")))
-    replace = F.udf(lambda text, c: text if c is None or text is None else replace_spans(text, c["spans"], c["added"]), "string")
+    replace = F.udf(lambda text, c: text if c is None or text is None else replace_spans(text, c["spans"], c["added"]), "string", useArrow=True)
     marked = docs.join(changes, key == changes["key"], "left")
     return marked.select(*(replace(docs[c], changes["changes"]).alias(c) if c == text_col else docs[c] for c in docs.columns))

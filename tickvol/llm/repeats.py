@@ -9,7 +9,8 @@ hold. Phrases met once in the corpus are done with. The others are brought toget
 by that hash, and their windows are ordered and compared.
 
 Copies of a whole text take part once. Null and empty texts, and texts shorter than
-``length``, have nothing to remove. Matches never cross documents.
+``length``, have nothing to remove. Matches never cross documents. An empty table gives
+an empty table.
 """
 
 from __future__ import annotations
@@ -167,8 +168,18 @@ def repeated_windows(pieces: DataFrame, length: int) -> DataFrame:
                 yield {"window": hashes.view(np.int64), "key": [key] * n, "start": list(range(first, first + n))}
 
     windows = map_rows(pieces.where("crowded").select("key", "first", "piece"), "window long, key binary, start int", run)
-    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    return windows.join(again, "window").select("key", "start", (F.col("start") + length).alias("end"))
+    again = stored(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"), "repeated-windows")
+    return windows.join(small_side(again), "window").select("key", "start", (F.col("start") + length).alias("end"))
+
+
+def with_frequency(each: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The phrases whose hash is frequent. Crowded hashes are few and never meet in one task."""
+    crowded = stored(frequent.where("crowded"), "crowded-hashes")
+    if crowded.isEmpty():
+        return each.join(frequent, "hash")
+    crowded = small_side(crowded)
+    others = each.join(crowded, "hash", "left_anti").join(frequent.where("NOT crowded"), "hash")
+    return each.join(crowded, "hash").unionByName(others)
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, text_col: str = "text", largest_group: int = LARGEST_GROUP) -> DataFrame:
@@ -179,8 +190,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, text_col: str = "text", l
     copied = distinct.where("copies > 1").select("key", F.lit(0).alias("start"), F.col("n_bytes").cast("int").alias("end"))
     each = distinct.select("key", F.explode("phrases").alias("phrase")).select("key", "phrase.*")
     frequent = each.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash", (F.col("n") > largest_group).alias("crowded"))
-    frequent = stored(frequent, "frequent-hashes")  # a join on a stored table can split a hash that many phrases share
-    wanted = each.join(frequent, "hash").groupBy("key").agg(F.collect_list(F.struct("hash", "first", "last", "crowded")).alias("phrases"))
+    wanted = with_frequency(each, stored(frequent, "frequent-hashes")).groupBy("key").agg(F.collect_list(F.struct("hash", "first", "last", "crowded")).alias("phrases"))
     pieces = stored(cut_pieces(texts, stored(wanted, "repeated-phrases"), length).dropDuplicates(["key", "first"]), "pieces")
     spans = repeated_in_groups(pieces, length).unionByName(copied)
     if not pieces.where("crowded").isEmpty():
@@ -224,6 +234,6 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 def strip_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages taken out of its text; characters cut in two go as well."""
     spans = repeated_spans(docs, length, text_col)
-    cut = F.udf(lambda text, own: text if own is None else without(text.encode(), merged(own)).decode(errors="ignore"), "string")
+    cut = F.udf(lambda text, own: text if own is None else without(text.encode(), merged(own)).decode(errors="ignore"), "string", useArrow=True)
     marked = docs.join(small_side(spans), text_key(F.coalesce(docs[text_col], F.lit(""))) == spans["key"], "left")
     return marked.select(*(cut(docs[c], spans["spans"]).alias(c) if c == text_col else docs[c] for c in docs.columns))

@@ -77,6 +77,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def small_side(df: DataFrame, rows: int = 200_000) -> DataFrame:
-    """A stored table marked for broadcast if it has few rows; larger ones are joined by a shuffle."""
-    return F.broadcast(df) if df.count() <= rows else df
+def small_side(df: DataFrame, rows: int = 200_000, size: int = 64_000_000) -> DataFrame:
+    """A stored table marked for broadcast if it is small in rows and in bytes, written as JSON; larger ones are left to Spark."""
+    if df.count() > rows:
+        return df
+    held = df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if held <= size else df
