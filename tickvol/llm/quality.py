@@ -83,8 +83,8 @@ def common_words(texts: DataFrame) -> list[str]:
     each = texts.where("lang IS NOT NULL").select("lang", F.explode(words_of(F.col("text"))).alias("word"))
     counts = each.groupBy("lang", "word").agg(F.count("*").alias("n"))
     sizes = counts.groupBy("lang").agg(F.sum("n").alias("n_words")).where(F.col("n_words") >= LEAST_REFERENCE)
-    common = counts.join(sizes, "lang").where((F.col("n") >= COMMON_SHARE * F.col("n_words")) & F.col("word").rlike(r"^\p{L}+$"))
-    return sorted(r["word"] for r in common.select("word").distinct().collect())
+    common = counts.join(sizes, "lang").where(F.col("n") >= COMMON_SHARE * F.col("n_words"))
+    return sorted({r["word"] for r in common.select("word").collect() if r["word"].isalpha()})
 
 
 def measured(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
