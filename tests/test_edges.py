@@ -88,3 +88,17 @@ def test_interrupted_search_goes_on_where_it_stopped(spark, data_root, monkeypat
         boosting.run_search(spark, f"{data_root}/sf0.001", n_trials=3, seed=11)
     assert boosting.run_search(spark, f"{data_root}/sf0.001", n_trials=3, seed=11).scores.select("trial_id").distinct().count() == 3
     assert len(calls) == 4
+
+
+def test_stored_results_of_another_version_or_input_are_not_reused(spark, tmp_path, monkeypatch):
+    from tickvol import session
+
+    (tmp_path / "part").write_text("1")
+    paths = [str(tmp_path)]
+    own = session.files_fingerprint(spark, paths)
+    assert session.files_fingerprint(spark, paths) == own
+    monkeypatch.setattr(session, "RESULTS_VERSION", session.RESULTS_VERSION + 1)
+    assert session.files_fingerprint(spark, paths) != own
+    monkeypatch.undo()
+    (tmp_path / "part").write_text("12")
+    assert session.files_fingerprint(spark, paths) != own

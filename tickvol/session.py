@@ -15,6 +15,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Version of the stored tables and searches; raise it with every change to how they are computed.
+RESULTS_VERSION = 1
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
@@ -87,15 +91,15 @@ def create_mark(spark: SparkSession, path: str) -> None:
 
 
 def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the names, sizes and modification times of every file under ``paths``.
+    """A digest of the results' version and of the names, sizes and modification times of every file under ``paths``.
 
-    Stored results keyed by it are reused only while their inputs are unchanged.
+    Stored results keyed by it are reused only while their inputs and the way they are computed are unchanged.
     """
     import hashlib
 
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha1()
+    digest = hashlib.sha1(f"version {RESULTS_VERSION}".encode())
     for path in sorted(paths):
         p = jvm.org.apache.hadoop.fs.Path(path)
         fs = p.getFileSystem(conf)
