@@ -190,3 +190,42 @@ def test_tuned_parameters_round_trip(spark, tmp_path):
     stored = spark.read.parquet(path).first()
     assert stored["boosting"] == "gbdt" and stored["n_estimators"] == row["n_estimators"]
     assert read_best_params(spark, path) == trial_params(row)
+
+
+def _grid(spark, copies):
+    # Made-up rows for the test: a 5 x 3 grid of feature values, each with several labels, some of them 0.
+    rows = [(0, i, float(i % 5), float(i % 3), float((i * i) % 7 + i % 5), 1.0 + i % 4) for i in range(15 * copies)]
+    return spark.createDataFrame(rows, f"stock_id int, time_id int, vol double, vol2 double, target double, {WEIGHT} double")
+
+
+def test_summed_rows_give_the_trees_and_curves_of_single_rows(spark):
+    from tickvol.ml.boosting import fit_early_stopping, tree_rows, validation_curves
+
+    train = _grid(spark, 12)
+    for valid in (train.where("time_id % 2 = 0"), train.where("target != 0")):
+        # 180 rows: more than the combinations of 8 ranges, fewer than those of 255.
+        few, many = (
+            fit_early_stopping(train, valid, BoostingParams(max_bins=b, max_depth=2, num_leaves=4, max_rounds=9), 3, metrics=("rmse",))
+            for b in (8, 255)
+        )
+        assert tree_rows(few.model.stages[:-1], train, "target").count() <= 2 * 15
+        assert tree_rows(many.model.stages[:-1], train, "target").count() == 180
+        assert [c[1:] for c in few.curves] == [pytest.approx(c[1:], rel=1e-9) for c in many.curves]
+        assert validation_curves(few.model, valid)[-1] == pytest.approx(validation_curves(many.model, valid)[-1], rel=1e-9)
+        a, b = ([r["prediction"] for r in f.model.transform(valid).orderBy("time_id").collect()] for f in (few, many))
+        assert a == pytest.approx(b, rel=1e-9)
+
+
+def test_rows_scanned_per_round_do_not_grow_with_the_table(spark):
+    from tickvol.ml.boosting import input_stages, tree_rows
+
+    # Made-up features, no two alike; a third of the rows share one value, which gets a range of its own.
+    rows = spark.range(20_000).selectExpr(
+        "IF(id % 3 = 0, 0D, rand(1)) AS vol", "rand(2) AS vol2", "rand(3) + 1 AS target", f"1D AS {WEIGHT}"
+    ).localCheckpoint()
+    inputs = input_stages(rows, ["vol", "vol2"], 10)
+    assert all(len(s) - 1 <= 10 for s in inputs[0].getSplitsArray())
+    summed = tree_rows(inputs, rows, "target").collect()
+    assert len(summed) <= 10 * 10 and sum(r[WEIGHT] for r in summed) == 20_000
+    zeros = inputs[0].transform(rows).groupBy("_range_vol").agg(F.min("vol").alias("low"), F.max("vol").alias("high")).where("low = 0").first()
+    assert zeros["high"] == 0

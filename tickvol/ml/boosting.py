@@ -11,6 +11,9 @@ leaves, leaf minimum, rounds) and mapped onto ``GBTRegressor``:
   weighted row per bucket and side (a bucket repeats once per trade), so the
   minimum becomes a minimum weight fraction; the fit is the same as on the
   repeated rows but scans ten to a hundred times fewer rows per round.
+* Trees see a feature only as one of ``max_bins`` ranges. On large tables the rows
+  of each combination of ranges are summed up before the fit (:func:`tree_rows`),
+  so rounds do not slow down as the table grows.
 * L1/L2 leaf penalties have no MLlib counterpart; they are kept in the trial
   table and reported as not applied.
 
@@ -27,10 +30,11 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections import Counter
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +44,10 @@ from tickvol.schemas import FEATURE_COLUMNS
 
 #: Validation metrics that can stop a fit, in the order of their curves.
 STOP_METRICS = ("rmse", "rmspe")
+#: Prefix of the columns that number the ranges of a feature.
+RANGE = "_range_"
+#: Partitions of summed rows: few, as they are bounded in number and every round is a chain of short jobs.
+TREE_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -126,6 +134,81 @@ def trees_of(model: GBTRegressionModel) -> list[tuple]:
     return list(zip(model._call_java("trees"), model.treeWeights))
 
 
+def input_stages(train: DataFrame, features: list[str], bins: int) -> list:
+    """The stages that make the trees' input from feature columns.
+
+    Trees only split between at most ``bins`` ranges of a feature. Where there are more rows than
+    combinations of ranges, the ranges are set here, from all rows, and their numbers are the input:
+    :func:`tree_rows` can then sum up the rows of each combination, and a round costs the same
+    however many rows there are. On fewer rows the input is the values themselves.
+    """
+    if train.count() <= bins ** len(features):
+        return [_assembler(features)]
+    shares = [i / bins for i in range(1, bins)]
+    cuts = train.agg(*[F.percentile_approx(c, shares, 100 * bins).alias(c) for c in features]).first()
+    splits = []
+    for c in features:
+        times = Counter(cuts[c] or [])
+        # A range ends with its cut; a value that fills a whole range has one of its own.
+        edges = {math.nextafter(v, math.inf) for v in times} | {v for v, n in times.items() if n > 1}
+        inner = sorted(e for e in edges if math.isfinite(e))
+        splits.append([-math.inf, *(inner or [0.0]), math.inf])
+    numbers = [f"{RANGE}{c}" for c in features]
+    return [Bucketizer(splitsArray=splits, inputCols=features, outputCols=numbers), _assembler(numbers)]
+
+
+def tree_rows(inputs: list, rows: DataFrame, label: str) -> DataFrame:
+    """Weighted rows with the trees' input, and what squared losses need besides.
+
+    Rows of the same ranges become one of their mean label. Squared errors around it and the labels'
+    own spread (``_spread``) add up to the squared errors of the single rows. The ``_pct`` columns are
+    the same for squared percentage errors, whose weights are ``copies / y^2``; zero labels have none
+    and stay apart.
+    """
+    y, w = F.col(label), F.col(WEIGHT)
+    share = F.when(y != 0, w / F.pow(y, 2))
+    *ranges, assembler = inputs
+    if not ranges:
+        whole = {"_spread": F.lit(0.0), "_pct_label": y, "_pct_weight": share, "_pct_spread": F.lit(0.0)}
+        found = rows.withColumns({"_is_zero": y == 0, **whole})
+    else:
+        sums = ranges[0].transform(rows).groupBy(*assembler.getInputCols(), (y == 0).alias("_is_zero")).agg(
+            F.sum(w).alias(WEIGHT),
+            F.sum(w * y).alias("_wy"),
+            F.sum(w * y * y).alias("_wyy"),
+            F.sum(share).alias("_pct_weight"),
+            F.sum(share * y).alias("_pct_wy"),
+        )
+        found = sums.where(w > 0).withColumns(
+            {
+                label: F.col("_wy") / w,
+                "_spread": F.greatest(F.col("_wyy") - F.col("_wy") * F.col("_wy") / w, F.lit(0.0)),
+                "_pct_label": F.col("_pct_wy") / F.col("_pct_weight"),
+                "_pct_spread": F.greatest(w - F.col("_pct_wy") * F.col("_pct_wy") / F.col("_pct_weight"), F.lit(0.0)),
+            }
+        )
+    # Range numbers are marked as categories; without the mark, trees split them by their order.
+    vector = F.col("features").alias("features", metadata={})
+    kept = assembler.transform(found).select(vector, label, WEIGHT, "_is_zero", "_spread", "_pct_label", "_pct_weight", "_pct_spread")
+    return kept.coalesce(TREE_PARTITIONS) if ranges else kept
+
+
+def _fit_trees(rows: DataFrame, params: BoostingParams, rounds: int, label: str, after: GBTRegressionModel | None) -> GBTRegressionModel:
+    """``rounds`` trees on :func:`tree_rows`, behind those of ``after``."""
+    total = rows.agg(F.sum(WEIGHT)).first()[0] or 0.0
+    if after is None:
+        return gbt_estimator(params, rounds, total, label).fit(rows)
+    if params.learning_rate != 1.0:
+        raise ValueError("only a fit at learning rate 1 can be continued")
+    scored = after.copy().setPredictionCol("_so_far").transform(rows)
+    left = scored.select("features", WEIGHT, (F.col(label) - F.col("_so_far")).alias("_left_over")).persist()
+    try:
+        model = gbt_estimator(params, rounds, total, "_left_over").fit(left)
+    finally:
+        left.unpersist()
+    return of_trees(after, trees_of(after) + trees_of(model))
+
+
 def fit_rounds(
     train: DataFrame, params: BoostingParams, rounds: int, label: str = "target", features: list[str] | None = None,
     after: PipelineModel | None = None,
@@ -136,23 +219,13 @@ def fit_rounds(
     fitted to what it leaves over and follow its own. The result equals one long fit, except that
     ``min_split_gain`` holds for the first new tree as for the first tree of a fit.
     """
-    features = features or FEATURE_COLUMNS
-    rows, target, earlier = _assembler(features).transform(train), label, []
-    if after is not None:
-        if params.learning_rate != 1.0:
-            raise ValueError("only a fit at learning rate 1 can be continued")
-        earlier, target = trees_of(after.stages[-1]), "_left_over"
-        scored = after.stages[-1].copy().setPredictionCol("_so_far").transform(rows)
-        rows = scored.withColumn(target, F.col(label) - F.col("_so_far"))
-    rows = rows.persist()
+    inputs = after.stages[:-1] if after else input_stages(train, features or FEATURE_COLUMNS, params.max_bins)
+    rows = tree_rows(inputs, train, label).persist()
     try:
-        total = rows.agg(F.sum(WEIGHT)).first()[0] or 0.0
-        model = gbt_estimator(params, rounds, total, target).fit(rows)
+        model = _fit_trees(rows, params, rounds, label, after.stages[-1] if after else None)
     finally:
         rows.unpersist()
-    if earlier:
-        model = of_trees(after.stages[-1], earlier + trees_of(model))
-    return PipelineModel(stages=[_assembler(features), model])
+    return PipelineModel(stages=[*inputs, model])
 
 
 def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
@@ -163,9 +236,7 @@ def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
     return PipelineModel(stages=[*model.stages[:-1], of_trees(gbt, trees_of(gbt)[:rounds])])
 
 
-def validation_curves(
-    model: PipelineModel, valid: DataFrame, label: str = "target", features: list[str] | None = None
-) -> list[tuple[int, float, float]]:
+def validation_curves(model: PipelineModel, valid: DataFrame, label: str = "target") -> list[tuple[int, float, float]]:
     """Per round ``(round, rmse, rmspe)`` of the model truncated to its first ``round`` trees.
 
     ``valid`` holds weighted rows. RMSE is the weighted loss over the collapsed rows. RMSPE is the same loss
@@ -173,29 +244,35 @@ def validation_curves(
     over those rows; any row with ``y = 0`` and a non-zero prediction at a
     round makes that round's RMSPE infinite.
     """
-    features = features or FEATURE_COLUMNS
-    gbt: GBTRegressionModel = model.stages[-1]
-    rows = _assembler(features).transform(valid).persist()
+    rows = tree_rows(model.stages[:-1], valid, label).persist()
     try:
-        n_rounds = gbt.getNumTrees
-        mse = gbt.evaluateEachIteration(rows, "squared")
-        nonzero = rows.where(F.col(label) != 0).withColumn(WEIGHT, F.col(WEIGHT) / F.pow(F.col(label), 2))
-        stats = rows.agg(
-            F.sum(F.when(F.col(label) != 0, F.col(WEIGHT))).alias("copies_nonzero"),
-            F.count_if(F.col(label) == 0).alias("zero_rows"),
-        ).first()
-        w_sum = nonzero.agg(F.sum(WEIGHT)).first()[0]
-        if stats["copies_nonzero"]:
-            pct = gbt.evaluateEachIteration(nonzero, "squared")
-            scale = w_sum / stats["copies_nonzero"]
-            rmspe = [math.sqrt(max(v * scale, 0.0)) for v in pct]
-        else:
-            rmspe = [float("nan")] * n_rounds
-        if stats["zero_rows"]:
-            zero_loss = gbt.evaluateEachIteration(rows.where(F.col(label) == 0), "squared")
-            rmspe = [float("inf") if z > 0 else r for r, z in zip(rmspe, zero_loss)]
+        return _curves(model.stages[-1], rows, label)
     finally:
         rows.unpersist()
+
+
+def _curves(gbt: GBTRegressionModel, rows: DataFrame, label: str) -> list[tuple[int, float, float]]:
+    """:func:`validation_curves` of trees on :func:`tree_rows`."""
+    nonzero = ~F.col("_is_zero")
+    stats = rows.agg(
+        F.sum(WEIGHT).alias("copies"),
+        F.sum("_spread").alias("spread"),
+        F.sum(F.when(nonzero, F.col(WEIGHT))).alias("copies_nonzero"),
+        F.sum("_pct_weight").alias("pct_weight"),
+        F.sum(F.when(nonzero, F.col("_pct_spread"))).alias("pct_spread"),
+        F.count_if("_is_zero").alias("zero_rows"),
+    ).first()
+    own = stats["spread"] / stats["copies"] if stats["copies"] else 0.0
+    mse = [v + own for v in gbt.evaluateEachIteration(rows, "squared")]
+    if stats["copies_nonzero"]:
+        by_share = rows.where(nonzero).withColumns({label: F.col("_pct_label"), WEIGHT: F.col("_pct_weight")})
+        scale, own = stats["pct_weight"] / stats["copies_nonzero"], stats["pct_spread"] / stats["copies_nonzero"]
+        rmspe = [math.sqrt(max(v * scale + own, 0.0)) for v in gbt.evaluateEachIteration(by_share, "squared")]
+    else:
+        rmspe = [float("nan")] * len(mse)
+    if stats["zero_rows"]:
+        zero_loss = gbt.evaluateEachIteration(rows.where("_is_zero"), "squared")
+        rmspe = [float("inf") if z > 0 else r for r, z in zip(rmspe, zero_loss)]
     return [(i + 1, math.sqrt(max(m, 0.0)), r) for i, (m, r) in enumerate(zip(mse, rmspe))]
 
 
@@ -258,17 +335,23 @@ def fit_early_stopping(
     learning rate other than 1, MLlib weighs the first tree differently, and a
     longer fit starts again.) ``metrics`` are the validation metrics that may stop the fit.
     """
-    valid = train if valid is None else valid
-    rounds, fitted, model = min(params.max_rounds, start_rounds or patience + 1), 0, None
-    while True:
-        if params.learning_rate != 1.0:
-            fitted, model = 0, None
-        model = fit_rounds(train, params, rounds - fitted, label, features, after=model)
-        fitted = rounds
-        curves = validation_curves(model, valid, label, features)
-        stop, kept = choose_rounds(curves, patience, metrics)
-        if stop is not None or rounds >= params.max_rounds:
-            break
-        rounds = min(params.max_rounds, 2 * rounds)
+    inputs = input_stages(train, features or FEATURE_COLUMNS, params.max_bins)
+    rows = tree_rows(inputs, train, label).persist()
+    checked = rows if valid is None or valid is train else tree_rows(inputs, valid, label).persist()
+    rounds, fitted, trees = min(params.max_rounds, start_rounds or patience + 1), 0, None
+    try:
+        while True:
+            if params.learning_rate != 1.0:
+                fitted, trees = 0, None
+            trees = _fit_trees(rows, params, rounds - fitted, label, after=trees)
+            fitted = rounds
+            curves = _curves(trees, checked, label)
+            stop, kept = choose_rounds(curves, patience, metrics)
+            if stop is not None or rounds >= params.max_rounds:
+                break
+            rounds = min(params.max_rounds, 2 * rounds)
+    finally:
+        rows.unpersist()
+        checked.unpersist()
     stop = stop if stop is not None else rounds
-    return BoostingFit(first_rounds(model, kept), kept, stop, rounds, curves)
+    return BoostingFit(first_rounds(PipelineModel(stages=[*inputs, trees]), kept), kept, stop, rounds, curves)

@@ -53,7 +53,7 @@ def forecast_blocks(rows: DataFrame, firsts: dict[int, int], params: BoostingPar
 
     def boosted(number: int) -> DataFrame:
         model = fit_rounds(rows.where(F.col("block") < number), params, rounds)
-        return model.transform(rows.where(F.col("block") == number)).withColumnRenamed("prediction", "boosted").drop("features")
+        return model.transform(rows.where(F.col("block") == number)).select(*rows.columns, F.col("prediction").alias("boosted"))
 
     with ThreadPoolExecutor(max_workers=len(tested)) as pool:
         scored = reduce(DataFrame.unionByName, pool.map(boosted, tested))

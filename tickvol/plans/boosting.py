@@ -426,10 +426,10 @@ def score_with_folds(spark: SparkSession, book: DataFrame, models_dir: str, out_
     models = [PipelineModel.load(path) for path in matching_paths(spark, f"{models_dir}/model_*")]
     if not models:
         raise ValueError(f"no fold models under {models_dir}")
-    scored = models[0].stages[0].transform(B.book_features(book))
+    scored = B.book_features(book)
     names = [f"_fold{i}" for i in range(len(models))]
     for name, model in zip(names, models):
-        scored = model.stages[-1].setPredictionCol(name).transform(scored)
+        scored = model.transform(scored).select(*scored.columns, F.col("prediction").alias(name))
     mean = sum(map(F.col, names), F.lit(0.0)) / len(names)
     out = write_table(
         scored.select("row_id", mean.alias("target"), F.least(*names).alias("lowest"), F.greatest(*names).alias("highest")),

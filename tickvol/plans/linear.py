@@ -100,7 +100,7 @@ def forecast_with_saved(spark: SparkSession, book: DataFrame, models: dict[str,
     """
     scored = B.book_features(book)
     for name, path in models.items():
-        scored = PipelineModel.load(path).transform(scored).withColumnRenamed("prediction", name).drop("features")
+        scored = PipelineModel.load(path).transform(scored).select(*scored.columns, F.col("prediction").alias(name))
     out = write_table(scored.select("row_id", *models), f"{new_work_dir(spark, 'forecast')}/forecast.parquet")
     write_predictions(out, out_path)
     return out
