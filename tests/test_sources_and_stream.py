@@ -161,6 +161,17 @@ def _features(stream):
     return sorted((r["stock_id"], r["time_id"], r["row_id"], round(r["vol"], 12), round(r["vol2"], 12)) for r in stream.features().collect())
 
 
+def test_compaction_moves_snapshots_once(spark, ds, tmp_path):
+    incoming, book = f"{tmp_path}/incoming", ds.book_train()
+    book.unionByName(book.where("seq % 5 = 0")).write.parquet(incoming)  # some of them twice
+    stream = BucketFeatureStream(spark, incoming, f"{tmp_path}/state", block_width=300)
+    stream.run_available()
+    plan = stream._current("snapshots", 0)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    stream.compact()
+    assert stream.versions("snapshots").count() == book.select("seq").distinct().count()
+
+
 def test_compaction_stopped_midway_loses_nothing(spark, ds, tmp_path, monkeypatch):
     """Stops a compaction before each of its writes, goes on with later files, and compacts twice at the end."""
     book = ds.book_train()

@@ -138,7 +138,10 @@ class BucketFeatureStream:
     def _current(self, name: str, upto: int) -> DataFrame:
         """One row per key of a table, as of batch ``upto``."""
         stored = self.versions(name).where(F.col("batch_id") <= upto)
-        keys = {"snapshots": [*KEYS, "seq"], "blocks": ["stock_id", BLOCK], "outputs": self.output_keys}.get(name, KEYS)
+        if name == "snapshots":
+            # The largest table moves once: ordered by time block and bucket, copies meet and a block's rows lie together.
+            stored = stored.repartitionByRange(BLOCK, *KEYS)
+        keys = {"snapshots": [BLOCK, *KEYS, "seq"], "blocks": ["stock_id", BLOCK], "outputs": self.output_keys}.get(name, KEYS)
         if name in ("snapshots", "blocks"):  # rows with equal keys are copies
             current = stored.drop("batch_id").dropDuplicates(keys)
         else:
@@ -158,7 +161,9 @@ class BucketFeatureStream:
             if not self._batches(name):
                 continue
             current = self._current(name, upto)
-            if name in ("snapshots", "summaries"):
+            if name == "snapshots":
+                current.write.partitionBy(BLOCK).parquet(f"{folder}/{name}")
+            elif name == "summaries":
                 # Files by size within each time block, also where one block holds most rows.
                 current.hint("rebalance", F.col(BLOCK)).write.partitionBy(BLOCK).parquet(f"{folder}/{name}")
             else:
