@@ -34,6 +34,14 @@ def test_holdout_sizes_and_curve(spark, data_dir, table):
     assert preds.groupBy("vol", "vol2").count().where("count > 1").count() == 0
 
 
+def test_stopping_on_test_rows_reads_their_error_from_sums(spark, data_dir):
+    # With 4 ranges for each feature, even the smallest table has more rows than combinations of ranges.
+    params = BoostingParams(max_bins=4, max_rounds=6)
+    run = PB.run_train_holdout(spark, data_dir, params=params, patience=3, validate_on="test", metrics=("rmse",))
+    assert len(run.fit.model.stages) == 3
+    assert run.fit.curves[run.fit.kept_rounds - 1][1] == pytest.approx(math.sqrt(run.metrics.first()["mse"]), rel=1e-9)
+
+
 def test_fit_beats_the_mean(spark, table):
     rows = collapse_rows(table)
     model = fit_rounds(rows, BoostingParams(), 20)
