@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tickvol.ml import boosting
 from tickvol.ml.boosting import BoostingParams, fit_rounds
 from tickvol.ml.rows import collapse_rows
 from tickvol.operators import splits as S
@@ -42,6 +43,13 @@ def test_stopping_on_test_rows_reads_their_error_from_sums(spark, data_dir):
     assert run.fit.curves[run.fit.kept_rounds - 1][1] == pytest.approx(math.sqrt(run.metrics.first()["mse"]), rel=1e-9)
 
 
+def test_trials_share_the_summed_rows_of_a_split(spark, data_dir, monkeypatch):
+    read, stages = [], boosting.input_stages
+    monkeypatch.setattr(boosting, "input_stages", lambda *args: read.append(1) or stages(*args))
+    search = PB.run_search(spark, data_dir, n_trials=2)
+    assert search.scores.count() == 10 and len(read) == 5
+
+
 def test_fit_beats_the_mean(spark, table):
     rows = collapse_rows(table)
     model = fit_rounds(rows, BoostingParams(), 20)

@@ -307,6 +307,27 @@ def choose_rounds(
     return stop, best
 
 
+@dataclass
+class FitInput:
+    """What all fits to the same rows share: input stages, training rows and the rows that stop a fit, both cached."""
+
+    stages: list
+    rows: DataFrame
+    checked: DataFrame
+
+    def release(self) -> None:
+        self.rows.unpersist()
+        self.checked.unpersist()
+
+
+def fit_input(train: DataFrame, valid: DataFrame | None, bins: int, label: str = "target", features: list[str] | None = None) -> FitInput:
+    """Reads weighted rows once for any number of fits with ``bins`` ranges; see :func:`fit_early_stopping`."""
+    stages = input_stages(train, features or FEATURE_COLUMNS, bins)
+    rows = tree_rows(stages, train, label).persist()
+    checked = rows if valid is None or valid is train else tree_rows(stages, valid, label).persist()
+    return FitInput(stages, rows, checked)
+
+
 @dataclass
 class BoostingFit:
     model: PipelineModel
@@ -325,6 +346,7 @@ def fit_early_stopping(
     features: list[str] | None = None,
     start_rounds: int | None = None,
     metrics: tuple[str, ...] = STOP_METRICS,
+    ready: FitInput | None = None,
 ) -> BoostingFit:
     """Fits weighted rows with early stopping on ``valid`` (default: the training rows themselves).
 
@@ -334,24 +356,23 @@ def fit_early_stopping(
     kept rounds are the model's first trees, so no round is fitted twice. (At a
     learning rate other than 1, MLlib weighs the first tree differently, and a
     longer fit starts again.) ``metrics`` are the validation metrics that may stop the fit.
+    ``ready`` is the :func:`fit_input` of the same rows, if several fits share it.
     """
-    inputs = input_stages(train, features or FEATURE_COLUMNS, params.max_bins)
-    rows = tree_rows(inputs, train, label).persist()
-    checked = rows if valid is None or valid is train else tree_rows(inputs, valid, label).persist()
+    own = ready or fit_input(train, valid, params.max_bins, label, features)
     rounds, fitted, trees = min(params.max_rounds, start_rounds or patience + 1), 0, None
     try:
         while True:
             if params.learning_rate != 1.0:
                 fitted, trees = 0, None
-            trees = _fit_trees(rows, params, rounds - fitted, label, after=trees)
+            trees = _fit_trees(own.rows, params, rounds - fitted, label, after=trees)
             fitted = rounds
-            curves = _curves(trees, checked, label)
+            curves = _curves(trees, own.checked, label)
             stop, kept = choose_rounds(curves, patience, metrics)
             if stop is not None or rounds >= params.max_rounds:
                 break
             rounds = min(params.max_rounds, 2 * rounds)
     finally:
-        rows.unpersist()
-        checked.unpersist()
+        if ready is None:
+            own.release()
     stop = stop if stop is not None else rounds
-    return BoostingFit(first_rounds(PipelineModel(stages=[*inputs, trees]), kept), kept, stop, rounds, curves)
+    return BoostingFit(first_rounds(PipelineModel(stages=[*own.stages, trees]), kept), kept, stop, rounds, curves)

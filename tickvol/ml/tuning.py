@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvol.functions.metrics import rmspe
-from tickvol.ml.boosting import STOP_METRICS, BoostingFit, BoostingParams, fit_early_stopping
+from tickvol.ml.boosting import STOP_METRICS, BoostingFit, BoostingParams, FitInput, fit_early_stopping, fit_input
 from tickvol.ml.rows import WEIGHT
 from tickvol.operators.splits import unit_hash
 
@@ -118,6 +118,12 @@ def score_fold(fit: BoostingFit, test: DataFrame) -> float:
     return scored.agg(rmspe("target", "prediction", WEIGHT)).first()[0]
 
 
+def fold_inputs(parts, splits: list[int], bins: int = BoostingParams().max_bins) -> dict[int, FitInput]:
+    """The input of each split's fits, for :func:`run_folds` with many settings; release it afterwards."""
+    with ThreadPoolExecutor(max_workers=max(1, len(splits))) as pool:
+        return dict(zip(splits, pool.map(lambda s: fit_input(*parts(s), bins), splits)))
+
+
 def run_folds(
     parts,
     splits: list[int],
@@ -125,17 +131,24 @@ def run_folds(
     patience: int,
     threads: int = 4,
     metrics: tuple[str, ...] = STOP_METRICS,
+    ready: dict[int, FitInput] | None = None,
 ) -> list[FoldResult]:
     """For each split: fit on its train rows, stop early on its test rows, score the test rows.
 
-    ``parts(s)`` returns the weighted ``(train, test)`` rows of split ``s``.
+    ``parts(s)`` returns the weighted ``(train, test)`` rows of split ``s``, and ``ready``
+    may hold what :func:`fold_inputs` made of them.
     """
 
     def one(s: int) -> FoldResult:
         train, test = parts(s)
-        fit = fit_early_stopping(train, test, params, patience, metrics=metrics)
-        n_train = train.agg(F.sum(WEIGHT)).first()[0] or 0
-        n_test = test.agg(F.sum(WEIGHT)).first()[0] or 0
+        own = ready[s] if ready else fit_input(train, test, params.max_bins)
+        try:
+            fit = fit_early_stopping(train, test, params, patience, metrics=metrics, ready=own)
+            n_train = own.rows.agg(F.sum(WEIGHT)).first()[0] or 0
+            n_test = own.checked.agg(F.sum(WEIGHT)).first()[0] or 0
+        finally:
+            if not ready:
+                own.release()
         return FoldResult(s, int(n_train), int(n_test), score_fold(fit, test), fit)
 
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:

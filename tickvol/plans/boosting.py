@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from tickvol.ml.boosting import STOP_METRICS, BoostingFit, BoostingParams, fit_early_stopping, fit_rounds
 from tickvol.ml.rows import WEIGHT, collapse_rows
-from tickvol.ml.tuning import FIXED, SEARCH_SPACE, fold_table, run_folds, sample_trials, trial_params, weighted_split_rows
+from tickvol.ml.tuning import FIXED, SEARCH_SPACE, fold_inputs, fold_table, run_folds, sample_trials, trial_params, weighted_split_rows
 from tickvol.operators import book as B
 from tickvol.operators import splits as S
 from tickvol.operators.scoring import cv_summary, mark_best, regression_report, trial_objective
@@ -201,7 +201,8 @@ def run_search(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS, see
     Each finished trial's split scores are stored in the trial table; a
     restarted search reads it and fits only the trials still missing. Four
     trials (each with its five fits) run at a time: each fit is a chain of
-    short jobs, so concurrent fits keep the cluster busy.
+    short jobs, so concurrent fits keep the cluster busy. The rows of a split
+    are read and summed up once for the fits of all trials.
     """
     store = _store_for(spark, data_dir, n_trials, seed)
     run = new_run(store)
@@ -213,6 +214,10 @@ def run_search(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS, see
         trials_path = f"{run}/trials.parquet"
         sample_trials(spark, n_trials, seed).write.parquet(trials_path)
     trials = spark.read.parquet(trials_path)
+    drawn = trials.orderBy("trial_id").collect()
+    parts, splits = _shuffle_parts(rows), list(range(N_SPLITS))
+    missing = [r for r in drawn if not complete_table(spark, store, f"trial_scores/{int(r['trial_id'])}")]
+    ready = fold_inputs(parts, splits) if missing else {}
 
     def score_trial(row) -> str:
         # Each trial writes its own folder, so concurrent trials never share an output path,
@@ -222,7 +227,7 @@ def run_search(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS, see
         if finished:
             return finished
         params = trial_params(row.asDict())
-        results = run_folds(_shuffle_parts(rows), list(range(N_SPLITS)), params, CV_PATIENCE, threads=N_SPLITS)
+        results = run_folds(parts, splits, params, CV_PATIENCE, threads=N_SPLITS, ready=ready)
         scored = spark.createDataFrame(
             [(int(row["trial_id"]), r.split, None if r.rmspe is None else float(r.rmspe), int(r.fit.kept_rounds)) for r in results],
             TRIAL_SCHEMA,
@@ -230,8 +235,12 @@ def run_search(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS, see
         scored.write.parquet(f"{run}/{name}")
         return f"{run}/{name}"
 
-    with ThreadPoolExecutor(max_workers=TRIAL_THREADS) as pool:
-        scored = list(pool.map(score_trial, trials.orderBy("trial_id").collect()))
+    try:
+        with ThreadPoolExecutor(max_workers=TRIAL_THREADS) as pool:
+            scored = list(pool.map(score_trial, drawn))
+    finally:
+        for own in ready.values():
+            own.release()
     scores = spark.read.schema(TRIAL_SCHEMA).parquet(*scored)
     objectives = mark_best(trial_objective(scores))
     best_id = objectives.where("is_best").first()["trial_id"]
