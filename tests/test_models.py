@@ -225,7 +225,10 @@ def test_rows_scanned_per_round_do_not_grow_with_the_table(spark):
     ).localCheckpoint()
     inputs = input_stages(rows, ["vol", "vol2"], 10)
     assert all(len(s) - 1 <= 10 for s in inputs[0].getSplitsArray())
-    summed = tree_rows(inputs, rows, "target").collect()
+    made = tree_rows(inputs, rows, "target")
+    # So few sums are one partition: more of them would only be more tasks in each round.
+    assert made.rdd.getNumPartitions() == 1
+    summed = made.collect()
     assert len(summed) <= 10 * 10 and sum(r[WEIGHT] for r in summed) == 20_000
     zeros = inputs[0].transform(rows).groupBy("_range_vol").agg(F.min("vol").alias("low"), F.max("vol").alias("high")).where("low = 0").first()
     assert zeros["high"] == 0

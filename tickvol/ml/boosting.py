@@ -46,8 +46,8 @@ from tickvol.schemas import FEATURE_COLUMNS
 STOP_METRICS = ("rmse", "rmspe")
 #: Prefix of the columns that number the ranges of a feature.
 RANGE = "_range_"
-#: Partitions of summed rows: few, as they are bounded in number and every round is a chain of short jobs.
-TREE_PARTITIONS = 4
+#: Summed rows in a partition. Every round is a chain of short jobs, whose time is mostly that of starting tasks.
+ROWS_PER_PARTITION = 200_000
 
 
 @dataclass(frozen=True)
@@ -190,7 +190,11 @@ def tree_rows(inputs: list, rows: DataFrame, label: str) -> DataFrame:
     # Range numbers are marked as categories; without the mark, trees split them by their order.
     vector = F.col("features").alias("features", metadata={})
     kept = assembler.transform(found).select(vector, label, WEIGHT, "_is_zero", "_spread", "_pct_label", "_pct_weight", "_pct_spread")
-    return kept.coalesce(TREE_PARTITIONS) if ranges else kept
+    if not ranges:
+        return kept
+    # The sums are made in parallel and brought together afterwards; zero labels have sums of their own.
+    most = 2 * math.prod(len(splits) - 1 for splits in ranges[0].getSplitsArray())
+    return kept.repartition(math.ceil(most / ROWS_PER_PARTITION))
 
 
 def _fit_trees(rows: DataFrame, params: BoostingParams, rounds: int, label: str, after: GBTRegressionModel | None) -> GBTRegressionModel:

@@ -432,9 +432,11 @@ def score_with_folds(spark: SparkSession, book: DataFrame, models_dir: str, out_
     CSV to ``out_path``; ``lowest`` and ``highest`` show how far the models disagree. Nothing is
     fitted and no training data is read.
     """
-    models = [PipelineModel.load(path) for path in matching_paths(spark, f"{models_dir}/model_*")]
-    if not models:
+    paths = matching_paths(spark, f"{models_dir}/model_*")
+    if not paths:
         raise ValueError(f"no fold models under {models_dir}")
+    with ThreadPoolExecutor(max_workers=N_SPLITS) as pool:
+        models = list(pool.map(PipelineModel.load, paths))
     scored = B.book_features(book)
     names = [f"_fold{i}" for i in range(len(models))]
     for name, model in zip(names, models):
