@@ -43,6 +43,19 @@ def test_stopping_on_test_rows_reads_their_error_from_sums(spark, data_dir):
     assert run.fit.curves[run.fit.kept_rounds - 1][1] == pytest.approx(math.sqrt(run.metrics.first()["mse"]), rel=1e-9)
 
 
+def test_stopping_rules_share_one_chain_of_rounds(spark, data_dir, monkeypatch):
+    asked, fit_trees = [], boosting._fit_trees
+
+    def few_trees(rows, params, rounds, label, after):  # two trees stand for all rounds asked for, so nothing stops early
+        asked.append(rounds)
+        return fit_trees(rows, params, 2, label, after)
+
+    monkeypatch.setattr(boosting, "_fit_trees", few_trees)
+    either, rmse = PB.holdout_test_stopping(spark, data_dir).orderBy("stop_metric").collect()
+    assert (either["stop_metric"], rmse["stop_metric"]) == ("either", "rmse") and either[1:] == rmse[1:]
+    assert sum(asked) == PB.HOLDOUT_PARAMS.max_rounds
+
+
 def test_trials_share_the_summed_rows_of_a_split(spark, data_dir, monkeypatch):
     read, stages = [], boosting.input_stages
     monkeypatch.setattr(boosting, "input_stages", lambda *args: read.append(1) or stages(*args))

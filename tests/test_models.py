@@ -216,6 +216,18 @@ def test_summed_rows_give_the_trees_and_curves_of_single_rows(spark):
         assert a == pytest.approx(b, rel=1e-9)
 
 
+def test_rules_that_share_a_fit_keep_what_each_alone_would(spark):
+    from tickvol.ml.boosting import fit_early_stopping, fit_stopping_rules
+
+    train, params = _grid(spark, 4), BoostingParams(min_data_in_leaf=1, max_rounds=12)
+    valid, rules = train.where("time_id % 3 = 0"), [("rmse", "rmspe"), ("rmse",)]
+    for fit, metrics in zip(fit_stopping_rules(train, valid, params, 3, rules), rules):
+        alone = fit_early_stopping(train, valid, params, 3, metrics=metrics)
+        assert (fit.kept_rounds, fit.model.stages[-1].getNumTrees) == (alone.kept_rounds, alone.kept_rounds)
+        a, b = ([r["prediction"] for r in f.model.transform(valid).orderBy("time_id").collect()] for f in (fit, alone))
+        assert a == pytest.approx(b, rel=1e-12)
+
+
 def test_rows_scanned_per_round_do_not_grow_with_the_table(spark):
     from tickvol.ml.boosting import input_stages, tree_rows
 

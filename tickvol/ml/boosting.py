@@ -362,6 +362,25 @@ def fit_early_stopping(
     longer fit starts again.) ``metrics`` are the validation metrics that may stop the fit.
     ``ready`` is the :func:`fit_input` of the same rows, if several fits share it.
     """
+    return fit_stopping_rules(train, valid, params, patience, [metrics], label, features, start_rounds, ready)[0]
+
+
+def fit_stopping_rules(
+    train: DataFrame,
+    valid: DataFrame | None,
+    params: BoostingParams,
+    patience: int,
+    rules: list[tuple[str, ...]],
+    label: str = "target",
+    features: list[str] | None = None,
+    start_rounds: int | None = None,
+    ready: FitInput | None = None,
+) -> list[BoostingFit]:
+    """:func:`fit_early_stopping` for each of ``rules``, sets of metrics that may stop the fit.
+
+    The rules only choose how many rounds are kept, so all take the first trees of one
+    fit, which goes on until the last of them has stopped.
+    """
     own = ready or fit_input(train, valid, params.max_bins, label, features)
     rounds, fitted, trees = min(params.max_rounds, start_rounds or patience + 1), 0, None
     try:
@@ -371,12 +390,12 @@ def fit_early_stopping(
             trees = _fit_trees(own.rows, params, rounds - fitted, label, after=trees)
             fitted = rounds
             curves = _curves(trees, own.checked, label)
-            stop, kept = choose_rounds(curves, patience, metrics)
-            if stop is not None or rounds >= params.max_rounds:
+            chosen = [choose_rounds(curves, patience, metrics) for metrics in rules]
+            if all(stop is not None for stop, _ in chosen) or rounds >= params.max_rounds:
                 break
             rounds = min(params.max_rounds, 2 * rounds)
     finally:
         if ready is None:
             own.release()
-    stop = stop if stop is not None else rounds
-    return BoostingFit(first_rounds(PipelineModel(stages=[*own.stages, trees]), kept), kept, stop, rounds, curves)
+    whole = PipelineModel(stages=[*own.stages, trees])
+    return [BoostingFit(first_rounds(whole, kept), kept, rounds if stop is None else stop, rounds, curves) for stop, kept in chosen]

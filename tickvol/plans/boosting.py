@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickvol.ml.boosting import STOP_METRICS, BoostingFit, BoostingParams, fit_early_stopping, fit_rounds
+from tickvol.ml.boosting import STOP_METRICS, BoostingFit, BoostingParams, fit_rounds, fit_stopping_rules
 from tickvol.ml.rows import WEIGHT, collapse_rows
 from tickvol.ml.tuning import FIXED, SEARCH_SPACE, fold_inputs, fold_table, run_folds, sample_trials, trial_params, weighted_split_rows
 from tickvol.operators import book as B
@@ -72,13 +72,33 @@ def run_train_holdout(
     are the validation metrics that may stop the fit.
     """
     out_dir = out_dir or new_work_dir(spark, "holdout")
+    return run_holdout_rules(spark, data_dir, {out_dir: metrics}, params, patience, validate_on, test_size, leak_free, scope)[0]
+
+
+def run_holdout_rules(
+    spark: SparkSession,
+    data_dir: str,
+    rules: dict[str, tuple[str, ...]],
+    params: BoostingParams = HOLDOUT_PARAMS,
+    patience: int = HOLDOUT_PATIENCE,
+    validate_on: str = "train",
+    test_size: float = 0.3,
+    leak_free: bool = False,
+    scope: str = "stock",
+) -> list[HoldoutRun]:
+    """:func:`run_train_holdout` for several stopping rules, by output folder, on one split and one chain of rounds."""
     table = shared_training_table(spark, data_dir, scope)
     keys = S.BUCKET_KEY if leak_free else S.ROW_KEY
     split = S.holdout_split(table, test_size, key_cols=keys)
-    rows = write_table(collapse_rows(split, by=["is_test"]), f"{out_dir}/weighted_rows.parquet")
+    rows = write_table(collapse_rows(split, by=["is_test"]), f"{next(iter(rules))}/weighted_rows.parquet")
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
     valid = train if validate_on == "train" else test
-    fit = fit_early_stopping(train, valid, params, patience, metrics=metrics)
+    fits = fit_stopping_rules(train, valid, params, patience, list(rules.values()))
+    return [_holdout_run(fit, split, rows, out_dir) for out_dir, fit in zip(rules, fits)]
+
+
+def _holdout_run(fit: BoostingFit, split: DataFrame, rows: DataFrame, out_dir: str) -> HoldoutRun:
+    """Saves the model and scores the test rows of ``split``; ``rows`` are its weighted rows."""
     model_path = f"{out_dir}/model"
     fit.model.write().save(model_path)
     preds = fit.model.transform(split.where(F.col("is_test")))
@@ -455,10 +475,9 @@ def holdout_test_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The test rows choose the rounds, so the metrics are optimistic.
     """
-    runs = {
-        name: run_train_holdout(spark, data_dir, validate_on="test", metrics=metrics)
-        for name, metrics in (("either", STOP_METRICS), ("rmse", ("rmse",)))
-    }
+    names = {"either": STOP_METRICS, "rmse": ("rmse",)}
+    rules = {new_work_dir(spark, f"holdout-{name}"): metrics for name, metrics in names.items()}
+    runs = dict(zip(names, run_holdout_rules(spark, data_dir, rules, validate_on="test")))
     rows = [
         run.metrics.select(F.lit(name).alias("stop_metric"), F.col("rounds").cast("int"), "mae", "mse", "r2", "rmspe", "n_train", "n_test")
         for name, run in runs.items()
